@@ -38,3 +38,27 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it below ``limit`` rows."""
     return F.broadcast(df) if df.count() <= limit else df
+
+
+def positions_in_groups(df: DataFrame, keys: list[str], order: list[str], pos_col: str = "_pos") -> DataFrame:
+    """0-based position of each row inside its ``keys`` group under the total order ``order``.
+
+    Rows are range-sorted globally, so a hot group spans many tasks; each task
+    numbers its rows, and a small (task, group) count table turned into
+    running sums gives every task its starting position.  The sorted table is
+    checkpointed first so that both uses see one numbering.
+    """
+    from driftline.session import work_root
+
+    work_root(df.sparkSession)
+    numbered = (df.orderBy(*keys, *order)
+                .withColumn("_task", F.spark_partition_id())
+                .withColumn("_row", F.monotonically_increasing_id())
+                .checkpoint())
+    per_task = numbered.groupBy(*keys, "_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("_task") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_task.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    out = numbered.join(broadcast_if_small(starts), [*keys, "_task"])
+    return (out.withColumn(pos_col, F.col("_before") + F.col("_row") - F.col("_first"))
+            .drop("_task", "_row", "_first", "_before"))

@@ -61,3 +61,31 @@ def fold_full_width(text: Column) -> Column:
     src = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "　"
     dst = "".join(chr(c) for c in range(0x21, 0x7F)) + " "
     return F.translate(text, src, dst)
+
+
+_ESCAPE_TOKEN = (r"(\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+                 r"|\\u[0-9a-fA-F]{4}|\\[ntr]|[\s\S])")
+
+
+def decode_escapes(text: Column) -> Column:
+    """Decode literal ``\\uXXXX`` escapes (a surrogate pair gives one character) and ``\\n \\t \\r``."""
+    tokens = F.regexp_extract_all(text, F.lit(_ESCAPE_TOKEN), 1)
+
+    def one(t):
+        hexes = F.regexp_replace(t, r"\\u", "")
+        return (F.when(t == F.lit("\\n"), F.lit("\n")).when(t == F.lit("\\t"), F.lit("\t"))
+                .when(t == F.lit("\\r"), F.lit("\r"))
+                .when(t.startswith("\\u") & (F.length(t) >= 6), F.decode(F.unhex(hexes), "UTF-16BE"))
+                .otherwise(t))
+
+    return F.when(text.isNotNull(), F.array_join(F.transform(tokens, one), ""))
+
+
+def characters(text: Column) -> Column:
+    """The code points of a text as an array of one-character strings."""
+    return F.regexp_extract_all(text, F.lit(r"([\s\S])"), 1)
+
+
+def han_characters(text: Column) -> Column:
+    """Characters in U+4E00..U+9FA5 only."""
+    return F.regexp_extract_all(text, F.lit("([一-龥])"), 1)

@@ -7,13 +7,12 @@ three outcome levels cost one shuffle of partial counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.plans.profiles import by_service, services_where
-from driftline.functions.grouping import broadcast_if_small
+from driftline.functions.grouping import positions_in_groups
 from driftline.operators.requests import event_time
-from driftline.session import work_root
 
 BAND_EDGES = (1000.0, 5000.0)
 DEFAULT_HOST_SUFFIX = ".node.example.internal"
@@ -133,26 +132,13 @@ def call_timing_stats(requests: DataFrame, block: int = 10_000) -> DataFrame:
 
     Positions inside a (service, worker) group need a total order, and one
     worker may carry a large share of all calls.  So the calls are globally
-    range-sorted (a hot group spans many tasks), each task numbers its rows,
-    a small per-(task, group) count table gives every task its starting
-    position by a running sum, and the blocks are then ordinary partial
-    aggregates.  The sorted, numbered table is checkpointed so both uses read
-    the same numbering.
+    numbered without sending a whole group to one task (see
+    :func:`positions_in_groups`), and blocks are then ordinary partial
+    aggregates.
     """
-    work_root(requests.sparkSession)
-    order = ["service", "worker", "_t", "topic", "partition", "offset"]
     calls = requests.select("service", "worker", "topic", "partition", "offset", "latency_ms",
                             event_time().alias("_t"))
-    numbered = (calls.orderBy(*order)
-                .withColumn("_task", F.spark_partition_id())
-                .withColumn("_row", F.monotonically_increasing_id())
-                .checkpoint())
-    per_task = numbered.groupBy("service", "worker", "_task").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"))
-    w = Window.partitionBy("service", "worker").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_task.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    pos = (numbered.join(broadcast_if_small(starts), ["service", "worker", "_task"])
-           .withColumn("_pos", F.col("_before") + (F.col("_row") - F.col("_first_row"))))
+    pos = positions_in_groups(calls, ["service", "worker"], ["_t", "topic", "partition", "offset"])
     blocks = pos.withColumn("block_no", F.floor(F.col("_pos") / block).cast("bigint"))
     agg = blocks.groupBy("service", "worker", "block_no").agg(
         F.count(F.lit(1)).alias("calls"), F.min("latency_ms").alias("min_ms"), F.max("latency_ms").alias("max_ms"),
