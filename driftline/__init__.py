@@ -9,3 +9,11 @@ Streaming.
 """
 
 __all__ = ["functions", "plans", "sources", "operators", "sinks", "streaming", "jobs"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions shipped to executors (pandas UDFs, partition senders) travel
+# by value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
