@@ -61,8 +61,8 @@ def _windowed_counts(df: DataFrame, keys: list[str], hit: Column, seconds: int,
     return agg.withColumn("end_time", plus_seconds(F.col("from_time"), seconds))
 
 
-def alarm_slow_requests(requests: DataFrame, seconds: int = 300) -> DataFrame:
-    """Windows in which a service's alarm key made at least its threshold of slow calls."""
+def slow_alarm_counts(requests: DataFrame, seconds: int = 300) -> DataFrame:
+    """Slow-call counts per service, alarm key and window, with each service's threshold (mergeable)."""
     profiles = [p for p in PROFILES.values() if p.alarm and p.alarm.rule in ("slow", "slow_strict")]
     svc, lat = F.col("service"), F.col("latency_ms")
     hit, key, threshold = None, None, None
@@ -86,12 +86,22 @@ def alarm_slow_requests(requests: DataFrame, seconds: int = 300) -> DataFrame:
     scoped = requests.where(svc.isin(*[p.name for p in profiles])).withColumn("alarm_key", key)
     counts = _windowed_counts(scoped.withColumn("_hit", hit), ["service", "alarm_key"], F.col("_hit"),
                               seconds, "slow_count")
-    return (counts.where(F.col("slow_count") >= threshold)
-            .select("service", "alarm_key", "from_time", "end_time", "slow_count"))
+    return counts.withColumn("threshold", threshold)
 
 
-def alarm_failed_requests(requests: DataFrame, seconds: int = 300) -> DataFrame:
-    """Windows in which failures per worker, or per caller and worker, reach the service threshold."""
+def alarm_slow_requests(requests: DataFrame, seconds: int = 300) -> DataFrame:
+    """Windows in which a service's alarm key made at least its threshold of slow calls."""
+    return fire(slow_alarm_counts(requests, seconds), "slow_count").select(
+        "service", "alarm_key", "from_time", "end_time", "slow_count")
+
+
+def fire(counts: DataFrame, count_col: str) -> DataFrame:
+    """Alarm rows: every window whose count reaches its threshold (no suppression)."""
+    return counts.where(F.col(count_col) >= F.col("threshold"))
+
+
+def failed_alarm_counts(requests: DataFrame, seconds: int = 300) -> DataFrame:
+    """Failure counts per service, key and window, with each service's threshold (mergeable)."""
     profiles = [p for p in PROFILES.values() if p.alarm and p.alarm.rule == "failed"]
     svc = F.col("service")
     caller, threshold = None, None
@@ -103,19 +113,29 @@ def alarm_failed_requests(requests: DataFrame, seconds: int = 300) -> DataFrame:
         threshold = F.when(cond, t) if threshold is None else threshold.when(cond, t)
     scoped = requests.where(svc.isin(*[p.name for p in profiles])).withColumn("caller", caller)
     counts = _windowed_counts(scoped, ["service", "caller", "worker"], F.col("failed"), seconds, "failed_count")
-    return (counts.where(F.col("failed_count") >= threshold)
-            .select("service", "caller", "worker", "from_time", "end_time", "failed_count"))
+    return counts.withColumn("threshold", threshold)
 
 
-def alarm_slow_or_failed(requests: DataFrame, service: str = "crop_tag", seconds: int = 300) -> DataFrame:
-    """Windows where calls that are slow or failed, each counted once, reach the threshold."""
+def alarm_failed_requests(requests: DataFrame, seconds: int = 300) -> DataFrame:
+    """Windows in which failures per worker, or per caller and worker, reach the service threshold."""
+    return fire(failed_alarm_counts(requests, seconds), "failed_count").select(
+        "service", "caller", "worker", "from_time", "end_time", "failed_count")
+
+
+def bad_alarm_counts(requests: DataFrame, service: str = "crop_tag", seconds: int = 300) -> DataFrame:
+    """Counts of calls that are slow or failed (each once) per caller, worker and window (mergeable)."""
     p = PROFILES[service]
     scoped = requests.where(F.col("service") == F.lit(service))
     hit = (F.col("latency_ms") >= F.lit(float(p.slow_limit_ms))) | F.coalesce(
         F.col("status") == F.lit(p.failure_status), F.lit(False))
     counts = _windowed_counts(scoped, list(p.alarm.key), hit, seconds, "bad_count")
-    return (counts.where(F.col("bad_count") >= p.alarm.threshold)
-            .select("caller", "worker", "from_time", "end_time", "bad_count"))
+    return counts.withColumn("threshold", F.lit(p.alarm.threshold))
+
+
+def alarm_slow_or_failed(requests: DataFrame, service: str = "crop_tag", seconds: int = 300) -> DataFrame:
+    """Windows where calls that are slow or failed, each counted once, reach the threshold."""
+    return fire(bad_alarm_counts(requests, service, seconds), "bad_count").select(
+        "caller", "worker", "from_time", "end_time", "bad_count")
 
 
 def alarm_slow_per_minute(requests: DataFrame) -> DataFrame:
@@ -147,19 +167,24 @@ def alert_failure_with_detail(requests: DataFrame, service: str = DETAIL_ALERT_S
         braced_detail(F.col("value")).alias("detail"))
 
 
-DEFAULT_SUBJECT = "[{service}] alarm for {alarm_key}"
 
+def html_table(rows: DataFrame, label_columns, title: str) -> Column:
+    """An HTML label/value table over ``label_columns``; every value is HTML-escaped."""
+    types = dict(rows.dtypes)
 
-def render_alerts(alarms: DataFrame, label_columns=("service", "alarm_key", "from_time", "end_time", "slow_count"),
-                  title: str = "Alarm") -> DataFrame:
-    """Mail-ready messages: a subject and an HTML label/value table, every value escaped."""
     def text(c):
         col = F.col(c)
-        dtype = dict(alarms.dtypes)[c]
-        return utc_text(col) if dtype == "timestamp" else col.cast("string")
-
-    rows = [F.concat(F.lit(f"<tr><th>{c}</th><td>"), html_escape(F.coalesce(text(c), F.lit(""))), F.lit("</td></tr>"))
-            for c in label_columns]
-    html = F.concat(F.lit(f"<html><body><h3>{title}</h3><table>"), *rows, F.lit("</table></body></html>"))
-    subject = F.concat(F.lit("["), F.col("service"), F.lit("] alarm for "), F.coalesce(F.col("alarm_key"), F.lit("")))
-    return alarms.select("service", "alarm_key", "from_time", subject.alias("subject"), html.alias("html"))
+        return utc_text(col) if types[c] == "timestamp" else col.cast("string")
+
+    cells = [F.concat(F.lit(f"<tr><th>{c}</th><td>"), html_escape(F.coalesce(text(c), F.lit(""))),
+                      F.lit("</td></tr>")) for c in label_columns]
+    return F.concat(F.lit(f"<html><body><h3>{title}</h3><table>"), *cells, F.lit("</table></body></html>"))
+
+
+def render_alerts(alarms: DataFrame, label_columns=("service", "alarm_key", "from_time", "end_time", "slow_count"),
+                  title: str = "Alarm") -> DataFrame:
+    """Mail-ready messages: a subject naming service and alarm key, and an escaped HTML table."""
+    subject = F.concat(F.lit("["), html_escape(F.col("service")), F.lit("] alarm for "),
+                       html_escape(F.coalesce(F.col("alarm_key"), F.lit(""))))
+    return alarms.select("service", "alarm_key", "from_time", subject.alias("subject"),
+                         html_table(alarms, label_columns, title).alias("html"))

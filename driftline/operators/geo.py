@@ -174,13 +174,18 @@ def upsert(current: DataFrame, updates: DataFrame, key: list[str], order: list[s
     return latest_per_key(both, key, order)
 
 
-def position_address_updates(changed: DataFrame, matched: DataFrame) -> DataFrame:
-    """Latest known-address change per position: (position_id, address_id, corporation_id)."""
+def position_address_updates(changed: DataFrame, matched: DataFrame, keep_order: bool = False) -> DataFrame:
+    """Latest known-address change per position: (position_id, address_id, corporation_id).
+
+    With ``keep_order`` the event order ``_order`` is kept, so later upserts
+    of snapshots still let the latest event win.
+    """
     known = matched.where(F.col("known")).select("address", "address_id")
     rows = changed.join(known, "address", "inner").select(
-        "position_id", "address_id", "corporation_id", "arrival_ts", "partition", "offset")
-    latest = latest_per_key(rows, ["position_id"], ["arrival_ts", "partition", "offset"])
-    return latest.select("position_id", "address_id", "corporation_id")
+        "position_id", "address_id", "corporation_id", F.struct("arrival_ts", "partition", "offset").alias("_order"))
+    latest = latest_per_key(rows, ["position_id"], ["_order"])
+    cols = ["position_id", "address_id", "corporation_id"] + (["_order"] if keep_order else [])
+    return latest.select(*cols)
 
 
 def extend_dictionary(book: DataFrame, geocoded: DataFrame, regions: DataFrame) -> DataFrame:

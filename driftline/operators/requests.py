@@ -60,13 +60,15 @@ def has_fields(fields: Column) -> Column:
     return F.coalesce(F.size(fields), F.lit(0)) > 0
 
 
-def parse_request_fields(messages: DataFrame) -> DataFrame:
+def parse_request_fields(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per monitored message whose guard and parse yield a non-empty field map."""
     lines = parsed_lines(messages).select("service", "topic", "partition", "offset", "fields")
-    return lines.dropDuplicates(MESSAGE_KEY).where(has_fields(F.col("fields")))
+    if dedupe:
+        lines = lines.dropDuplicates(MESSAGE_KEY)
+    return lines.where(has_fields(F.col("fields")))
 
 
-def reject_split(messages: DataFrame) -> DataFrame:
+def reject_split(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Monitored messages that cannot become requests, with ``guard`` or ``no_fields`` as reason.
 
     Together with :func:`parse_request_fields` it partitions the distinct
@@ -76,7 +78,9 @@ def reject_split(messages: DataFrame) -> DataFrame:
     reason = F.when(F.col("guard_ok"), F.lit("no_fields")).otherwise(F.lit("guard"))
     rejected = lines.select("service", "topic", "partition", "offset", "value",
                             F.when(~has_fields(F.col("fields")), reason).alias("reject_reason"))
-    return rejected.dropDuplicates(MESSAGE_KEY).where(F.col("reject_reason").isNotNull())
+    if dedupe:
+        rejected = rejected.dropDuplicates(MESSAGE_KEY)
+    return rejected.where(F.col("reject_reason").isNotNull())
 
 
 def type_fields(lines: DataFrame) -> DataFrame:
@@ -122,7 +126,7 @@ def type_fields(lines: DataFrame) -> DataFrame:
         "fields", "value", F.coalesce(F.size(fl), F.lit(0)).alias("n_fields"))
 
 
-def requests(messages: DataFrame) -> DataFrame:
+def requests(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed requests plus the parsed map, raw line and per-service extras.
 
     The map is computed once per line; typing happens before the redelivery
@@ -131,7 +135,9 @@ def requests(messages: DataFrame) -> DataFrame:
     the dedup, where it cannot be pushed down and re-evaluate the parse.
     """
     typed = type_fields(parsed_lines(messages))
-    return typed.dropDuplicates(MESSAGE_KEY).where(F.col("n_fields") > 0).drop("n_fields")
+    if dedupe:
+        typed = typed.dropDuplicates(MESSAGE_KEY)
+    return typed.where(F.col("n_fields") > 0).drop("n_fields")
 
 
 def typed_requests(messages: DataFrame) -> DataFrame:
