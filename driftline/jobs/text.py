@@ -30,3 +30,11 @@ def edit_similarity_join(spark: SparkSession, root: str) -> DataFrame:
 def char_cosine_join(spark: SparkSession, root: str) -> DataFrame:
     gaz = read_table(spark, root, "gazetteer").select(F.col("address").alias("gazetteer_address")).distinct()
     return text.cosine_join(_position_addresses(spark, root), "address", gaz, "gazetteer_address", 0.95)
+
+
+def enrich_with_provider(spark: SparkSession, root: str) -> DataFrame:
+    """Every position row through a provider (here the province-prefix model), failures kept as errors."""
+    from driftline.operators import providers
+
+    rows = read_table(spark, root, "position_rows").select("id", "address")
+    return providers.apply_provider(rows, providers.province_prefix_model, "address")

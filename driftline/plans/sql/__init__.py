@@ -1,0 +1,73 @@
+"""Reference SQL (DuckDB dialect) that states what some jobs return, for cross-checking them."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def over_typed_requests(select: str) -> str:
+    """A query over the reference typed request table, exposed as CTE ``tr``."""
+    return f"WITH tr AS (\n{load('typed_requests')}\n)\n{select}"
+
+
+WINDOW_CALLER_WORKER_STATS = """
+SELECT service, caller, worker,
+    to_timestamp(floor(epoch(coalesce(event_ts, arrival_ts)) / 300) * 300) AS from_time,
+    to_timestamp(floor(epoch(coalesce(event_ts, arrival_ts)) / 300) * 300 + 300) AS end_time,
+    count(*) AS total_num, sum(latency_ms) / count(*) AS avg_response_time,
+    count(*) FILTER (WHERE failed) / count(*) AS fail_rate
+FROM tr GROUP BY ALL
+"""
+
+WINDOW_TRAFFIC = """
+SELECT service,
+    to_timestamp(floor(epoch(coalesce(event_ts, arrival_ts)) / 300) * 300) AS from_time,
+    to_timestamp(floor(epoch(coalesce(event_ts, arrival_ts)) / 300) * 300 + 300) AS end_time,
+    count(*) AS total_num, sum(latency_ms) AS total_use_time
+FROM tr GROUP BY ALL
+"""
+
+DAILY_SERVICE_OUTCOMES = """
+SELECT service, day,
+    count(*) FILTER (WHERE status = '1') AS success_num,
+    count(*) FILTER (WHERE CASE
+        WHEN service = 'gsystem' THEN status = '0'
+        WHEN service IN ('icdc', 'relation') THEN status IS NULL OR status = '0'
+        ELSE status IS NULL OR status <> '1' END) AS fail_num
+FROM tr WHERE event_ts IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_LATENCY_BANDS = """
+SELECT service, day, worker, controller, method,
+    count(*) FILTER (WHERE latency_ms >= 0 AND latency_ms < 1000) AS band_fast,
+    count(*) FILTER (WHERE latency_ms >= 1000 AND latency_ms < 5000) AS band_mid,
+    count(*) FILTER (WHERE NOT (latency_ms >= 0 AND latency_ms < 5000)) AS band_slow
+FROM tr WHERE event_ts IS NOT NULL GROUP BY ALL
+"""
+
+INCIDENT_LOG = """
+SELECT service, topic, "partition", "offset", event_ts,
+    service || '_' || coalesce(log_id, topic || '-' || "partition" || '-' || "offset") AS function_mark,
+    status, latency_ms, worker, CASE WHEN slow THEN 'slow' ELSE 'failed' END AS alarm_reason, caller,
+    controller, method
+FROM tr
+WHERE service NOT IN ('crop_tag', 'tob')
+  AND (slow OR CASE WHEN service = 'gsystem' THEN coalesce(status = '0', false) ELSE failed END)
+"""
+
+
+def oracle(name: str) -> str:
+    """Reference SQL of a job by name."""
+    bodies = {
+        "typed_requests": load("typed_requests"),
+        "window_caller_worker_stats": over_typed_requests(WINDOW_CALLER_WORKER_STATS),
+        "window_traffic": over_typed_requests(WINDOW_TRAFFIC),
+        "daily_service_outcomes": over_typed_requests(DAILY_SERVICE_OUTCOMES),
+        "daily_latency_bands": over_typed_requests(DAILY_LATENCY_BANDS),
+        "incident_log": over_typed_requests(INCIDENT_LOG),
+    }
+    return bodies[name]

@@ -1,0 +1,84 @@
+-- The typed request table computed independently of the Spark parser (DuckDB dialect).
+-- Guard, envelope, key-value parsing with last-token-wins, defaults and per-service flags.
+WITH msg AS (
+    SELECT DISTINCT service, value, topic, "partition", "offset", arrival_ts
+    FROM log_messages
+    WHERE service IN ('cv_title', 'cv_education', 'cv_entity', 'cv_workyear', 'edps', 'es_servers', 'uniq_server',
+                      'mainpage_recommendation', 'search_digest', 'user_act', 'jd_feature', 'crop_tag', 'jd_bi',
+                      'position', 'gsystem', 'icdc', 'relation', 'tag_predict', 'tag_predict_for_edps',
+                      'resume_parse', 'tob')
+), guarded AS (
+    SELECT *,
+        CASE
+            WHEN service IN ('cv_title', 'cv_education', 'cv_entity', 'cv_workyear', 'edps', 'es_servers',
+                             'uniq_server', 'mainpage_recommendation', 'search_digest', 'user_act', 'jd_feature',
+                             'crop_tag', 'resume_parse')
+                THEN coalesce(contains(value, 't=') AND contains(value, '&f='), false)
+            WHEN service = 'icdc' THEN coalesce(regexp_matches(value, '\S'), false)
+            ELSE true
+        END AS ok
+    FROM msg
+), payloads AS (
+    SELECT *,
+        CASE
+            WHEN service IN ('cv_title', 'cv_education', 'cv_entity', 'cv_workyear', 'edps', 'es_servers',
+                             'uniq_server', 'mainpage_recommendation', 'search_digest', 'user_act')
+                THEN CASE WHEN len(string_split(value, chr(9))) >= 5 THEN string_split(value, chr(9))[5] END
+            WHEN service IN ('jd_feature', 'crop_tag', 'position')
+                THEN CASE WHEN strpos(value, 't=') > 0 THEN substr(value, strpos(value, 't=')) END
+            WHEN service = 'jd_bi'
+                THEN CASE WHEN strpos(value, 'f=') > 0 THEN substr(value, strpos(value, 'f=')) END
+            ELSE value
+        END AS payload
+    FROM guarded WHERE ok
+), tokens AS (
+    SELECT service, topic, "partition", "offset", arrival_ts,
+        list_filter(list_transform(string_split(payload, '&'),
+                                   lambda x: string_split(regexp_replace(x, '=+$', ''), '=')),
+                    lambda p: len(p) <= 2 AND p[1] <> '') AS toks
+    FROM payloads WHERE payload IS NOT NULL
+), pairs AS (
+    SELECT service, topic, "partition", "offset", arrival_ts,
+        unnest(toks) AS tok, unnest(generate_series(1, len(toks))) AS idx
+    FROM tokens WHERE len(toks) > 0
+), last_pairs AS (
+    SELECT service, topic, "partition", "offset", arrival_ts, tok[1] AS k,
+        arg_max(coalesce(tok[2], ''), idx) AS v
+    FROM pairs GROUP BY ALL
+), fields AS (
+    SELECT service, topic, "partition", "offset", arrival_ts,
+        max(v) FILTER (WHERE k = 't') AS t, max(v) FILTER (WHERE k = 'f') AS f,
+        max(v) FILTER (WHERE k = 'w') AS w, max(v) FILTER (WHERE k = 'c') AS c,
+        max(v) FILTER (WHERE k = 'm') AS m, max(v) FILTER (WHERE k = 's') AS s,
+        max(v) FILTER (WHERE k = 'r') AS r, max(v) FILTER (WHERE k = 'logid') AS logid,
+        max(v) FILTER (WHERE k = 'hostname') AS hostname, max(v) FILTER (WHERE k = 'err_no') AS err_no,
+        max(v) FILTER (WHERE k = 'err_msg') AS err_msg, max(v) FILTER (WHERE k = 'product_name') AS product_name
+    FROM last_pairs WHERE v <> '' GROUP BY ALL
+), typed AS (
+    SELECT service, topic, "partition", "offset", arrival_ts,
+        CASE WHEN regexp_matches(t, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
+             THEN try_strptime(t || '+0000', '%Y-%m-%d %H:%M:%S%z') END AS event_ts,
+        coalesce(CASE WHEN service IN ('gsystem', 'tob') THEN split_part(f, '_', 1) ELSE f END, 'f') AS caller,
+        CASE WHEN w IS NULL OR w = 'null' THEN 'w' ELSE w END AS worker,
+        c AS controller, m AS method, s AS status,
+        CASE WHEN s IS NULL THEN service <> 'crop_tag'
+             ELSE s = CASE WHEN service = 'crop_tag' THEN '1' ELSE '0' END END AS failed,
+        CASE WHEN TRY_CAST(r AS DOUBLE) IS NULL OR isnan(TRY_CAST(r AS DOUBLE)) THEN 0.0
+             ELSE TRY_CAST(r AS DOUBLE) END * CASE WHEN service = 'jd_feature' THEN 1000.0 ELSE 1.0 END AS latency_ms,
+        CASE WHEN service = 'tob' THEN coalesce(logid, nullif(split_part(f, '_', 2), '')) ELSE logid END AS log_id,
+        hostname AS host, err_no, err_msg, product_name
+    FROM fields
+)
+SELECT service, topic, "partition", "offset", arrival_ts, event_ts, CAST(event_ts AS DATE) AS day, caller, worker,
+    controller, method, status, failed, latency_ms,
+    coalesce(latency_ms >= CASE
+        WHEN service = 'cv_title' THEN 100
+        WHEN service IN ('cv_education', 'cv_workyear') THEN 500
+        WHEN service IN ('cv_entity', 'es_servers', 'mainpage_recommendation', 'search_digest', 'user_act',
+                         'jd_feature', 'crop_tag') THEN 1000
+        WHEN service IN ('uniq_server', 'gsystem', 'icdc') THEN 5000
+        WHEN service = 'edps' THEN 10000
+        WHEN service = 'relation' THEN CASE WHEN product_name = 'recommend' THEN 2000 ELSE 500 END
+    END, false) AS slow,
+    log_id, host, err_no, err_msg
+FROM typed
