@@ -96,3 +96,9 @@ def resume_enrichment(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*key, "arrival_ts", "times_deliver", "times_update", "history", "declared_degree", "degree",
                       "status", "corpnames", "funcids", "ranktitleid", "schoolid", "workexpyears", "degreeid",
                       "company_tags", "tags")
+
+
+def resume_archive_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Stored resumes whose compressed document cannot be decoded, with the reason, for review."""
+    decoded = rs.decode_archive(read_table(spark, root, "resume_store"))
+    return decoded.where("decode_status = 'failed'").select("id", F.lit("undecodable_document").alias("reject_reason"))

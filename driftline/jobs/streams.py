@@ -191,3 +191,9 @@ def position_address_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
+
+
+def counter_export(spark: SparkSession, root: str) -> DataFrame:
+    """The monitor's daily counters exported as ``(key, value, expires_at)`` rows for a key-value store."""
+    work = new_work_dir(spark, "counter_export")
+    return mon.export_counters(spark, run_service_monitor(spark, table_path(root, "log_messages"), work))
