@@ -37,8 +37,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Archived messages of any number of topics, read with the declared schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    """Archived messages of any number of topics, read with the declared schema.
+
+    A small archive that yields fewer scan tasks than the cluster has cores
+    is hash-partitioned by message key, which the redelivery dedup then
+    reuses instead of shuffling again; a large one is left as scanned.
+    """
+    return spread_small(spark.read.schema(MESSAGE_SCHEMA).parquet(path), MESSAGE_KEY)
+
+
+def spread_small(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over all cores when its scan has fewer tasks than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
 
 
 def stream_path(path: str) -> str:
