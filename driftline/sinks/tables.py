@@ -98,3 +98,8 @@ def write_snapshot(df: DataFrame, target_root: str, version: int) -> str:
     path = posixpath.join(target_root, f"snapshot={int(version)}")
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_shards(df: DataFrame, target: str, shard_col: str) -> None:
+    """Write rows into one folder per shard (``shard_col=N``), so each shard database loads its own part."""
+    df.repartition(shard_col).write.mode("overwrite").partitionBy(shard_col).parquet(target)

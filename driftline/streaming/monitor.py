@@ -56,16 +56,18 @@ def monitor_handler(tables: MonitorTables, fail_at_batch: int | None = None):
         if fail_at_batch is not None and batch_id == fail_at_batch and not state["failed"]:
             state["failed"] = True
             raise RuntimeError(f"injected failure while writing batch {batch_id}")
-        sinks.write_batch(daily.daily_latency_bands(req), tables.band_deltas, batch_id)
-        sinks.write_batch(daily.daily_host_load(req), tables.host_deltas, batch_id)
         slow_batch = alerts.slow_alarm_counts(req).persist()
-        sinks.write_batch(slow_batch, tables.slow_alarm_deltas, batch_id)
-        sinks.write_batch(alerts.failed_alarm_counts(req), tables.failed_alarm_deltas, batch_id)
-        sinks.write_batch(alerts.bad_alarm_counts(req), tables.bad_alarm_deltas, batch_id)
         inc = alerts.incidents(req)
-        sinks.write_batch(inc.select(*alerts.INCIDENT_COLUMNS), tables.incidents, batch_id)
-        sinks.write_batch(archive.incident_cells(inc), tables.cells, batch_id)
-        sinks.write_batch(rq.reject_split(batch, dedupe=False), tables.rejects, batch_id)
+        write_all([
+            (daily.daily_latency_bands(req), tables.band_deltas),
+            (daily.daily_host_load(req), tables.host_deltas),
+            (slow_batch, tables.slow_alarm_deltas),
+            (alerts.failed_alarm_counts(req), tables.failed_alarm_deltas),
+            (alerts.bad_alarm_counts(req), tables.bad_alarm_deltas),
+            (inc.select(*alerts.INCIDENT_COLUMNS), tables.incidents),
+            (archive.incident_cells(inc), tables.cells),
+            (rq.reject_split(batch, dedupe=False), tables.rejects),
+        ], batch_id)
         touched = slow_batch.where(F.col("slow_count") > 0).select("service", "alarm_key", "from_time")
         alarms = slow_alarms(spark, tables).join(touched, ["service", "alarm_key", "from_time"], "left_semi")
         sinks.write_outbox(alarms.select(*sinks.outbox_rows("alarm", sinks.alarm_key(),
@@ -78,6 +80,15 @@ def monitor_handler(tables: MonitorTables, fail_at_batch: int | None = None):
     return handle
 
 
+def write_all(outputs, batch_id: int, threads: int = 8) -> None:
+    """Write independent side tables of one batch as concurrent Spark jobs sharing the cached input."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for f in [pool.submit(sinks.write_batch, df, path, batch_id) for df, path in outputs]:
+            f.result()
+
+
 def _merge(spark, path, keys, values, agg=F.sum):
     deltas = sinks.read_batches(spark, path)
     return deltas.groupBy(*keys).agg(*[agg(v).alias(v) for v in values])
