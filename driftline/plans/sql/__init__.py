@@ -60,6 +60,108 @@ WHERE service NOT IN ('crop_tag', 'tob')
 """
 
 
+PARSE_EXPOSURES = """
+WITH m AS (
+    SELECT DISTINCT topic, "partition", "offset", arrival_ts, value FROM feed_messages WHERE topic = 'jc_exposure'
+), j AS (
+    SELECT topic, "partition", "offset", arrival_ts,
+        CASE WHEN json_valid(value) THEN json_extract_string(value, '$.ts') END AS ts,
+        CASE WHEN json_valid(value) THEN json_extract_string(value, '$.data.jid') END AS job_id,
+        CASE WHEN json_valid(value) THEN json_extract_string(value, '$.data.cvid') END AS resume_id
+    FROM m
+), t AS (
+    SELECT *, CASE WHEN regexp_matches(ts, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$')
+                   THEN try_strptime(ts || '+0000', '%Y-%m-%d %H:%M:%S%z') END AS event_ts
+    FROM j
+)
+SELECT topic, "partition", "offset", arrival_ts, event_ts, CAST(timezone('UTC', event_ts) AS DATE) AS day,
+    job_id, resume_id
+FROM t
+WHERE event_ts IS NOT NULL AND NOT regexp_matches(coalesce(job_id, ''), '^\\s*$')
+  AND NOT regexp_matches(coalesce(resume_id, ''), '^\\s*$')
+"""
+
+DAILY_PAIR_EXPOSURES = f"""
+WITH e AS ({PARSE_EXPOSURES}), g AS (
+    SELECT job_id, resume_id, day, count(*) AS exposures, min(arrival_ts) AS first_seen
+    FROM e WHERE arrival_ts <= TIMESTAMPTZ '2025-03-10 12:00:00+00' GROUP BY ALL
+)
+SELECT job_id, resume_id, day, exposures, first_seen,
+    to_timestamp((floor(epoch(first_seen) / 86400) + 1) * 86400 + 7200) AS expires_at
+FROM g WHERE to_timestamp((floor(epoch(first_seen) / 86400) + 1) * 86400 + 7200) > TIMESTAMPTZ '2025-03-10 12:00:00+00'
+"""
+
+PARSE_CHANGE_EVENTS = """
+WITH m AS (
+    SELECT DISTINCT topic, "partition", "offset", arrival_ts, value FROM feed_messages WHERE topic = 'position_change'
+), j AS (
+    SELECT topic, "partition", "offset", arrival_ts,
+        CASE WHEN json_valid(value) THEN json_extract_string(value, '$.database') END AS db,
+        CASE WHEN json_valid(value) THEN json_extract_string(value, '$.data.id') END AS id_text,
+        CASE WHEN json_valid(value) THEN json_extract_string(value, '$.ts') END AS ts
+    FROM m
+), p AS (
+    SELECT topic, "partition", "offset", arrival_ts,
+        CASE WHEN regexp_matches(ts, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$')
+             THEN try_strptime(ts || '+0000', '%Y-%m-%d %H:%M:%S%z') END AS event_ts,
+        CASE WHEN strpos(db, '_') > 0 AND regexp_matches(regexp_extract(db, '_([^_]*)$', 1), '^-?[0-9]+$')
+             THEN TRY_CAST(regexp_extract(db, '_([^_]*)$', 1) AS INTEGER) END AS shard,
+        CASE WHEN regexp_matches(id_text, '^-?[0-9]+$') THEN TRY_CAST(id_text AS BIGINT) END AS position_id
+    FROM j
+)
+SELECT * FROM p WHERE shard IS NOT NULL AND position_id IS NOT NULL
+"""
+
+CHANGED_POSITION_ADDRESSES = f"""
+WITH c AS ({PARSE_CHANGE_EVENTS})
+SELECT c.topic, c."partition", c."offset", c.arrival_ts, c.position_id, c.shard,
+    coalesce(r.corporation_id, 0) AS corporation_id,
+    regexp_replace(r.address, '[\\s\\x{{3000}}]', '', 'g') AS address
+FROM c JOIN position_rows r ON r.shard = c.shard AND r.id = c.position_id
+WHERE r.address IS NOT NULL AND regexp_replace(r.address, '[\\s\\x{{3000}}]', '', 'g') <> ''
+"""
+
+RESOLVE_CITY = """
+SELECT b.id AS address_id, b.region_id,
+    CAST(CASE WHEN a.level = 2 THEN b.region_id WHEN a.level = 3 THEN a.parent_id ELSE 0 END AS INTEGER) AS city_id
+FROM address_book b LEFT JOIN areas a ON a.id = b.region_id
+"""
+
+MATCH_ADDRESS_DICTIONARY = f"""
+WITH c AS ({CHANGED_POSITION_ADDRESSES}), d AS (
+    SELECT name, arg_max(id, id) AS id, arg_max(region_id, id) AS region_id FROM address_book GROUP BY name
+)
+SELECT a.address, d.id IS NOT NULL AS known, d.id AS address_id, d.region_id,
+    CASE WHEN d.id IS NOT NULL THEN r.level END AS region_level
+FROM (SELECT DISTINCT address FROM c) a LEFT JOIN d ON d.name = a.address LEFT JOIN areas r ON r.id = d.region_id
+"""
+
+OFFSET_AUDIT = """
+SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+    count(DISTINCT "offset") AS messages
+FROM log_messages GROUP BY ALL
+"""
+
+REPLAY_FROM_OFFSETS = """
+WITH e AS (SELECT topic, "partition", min("offset") AS earliest FROM log_messages GROUP BY ALL),
+s AS (SELECT topic, "partition", max("offset") AS saved FROM topic_offsets WHERE group_id = 'monitor_replay' GROUP BY ALL),
+st AS (
+    SELECT e.topic, e."partition", CASE WHEN s.saved IS NOT NULL AND s.saved >= e.earliest THEN s.saved
+                                        ELSE e.earliest END AS start
+    FROM e LEFT JOIN s ON s.topic = e.topic AND s."partition" = e."partition"
+)
+SELECT DISTINCT m.topic, m."partition", m."offset", m.service, m.value, m.arrival_ts
+FROM log_messages m JOIN st ON st.topic = m.topic AND st."partition" = m."partition"
+WHERE m."offset" >= st.start
+"""
+
+SHARD_ASSIGNMENT = """
+SELECT id, CAST(floor(id / 5000000) AS BIGINT) AS range_shard,
+    CAST(id % 8 + CASE WHEN id > 80000000 THEN 16 WHEN id > 40000000 THEN 8 ELSE 0 END AS INTEGER) AS banded_shard
+FROM resume_store
+"""
+
+
 def oracle(name: str) -> str:
     """Reference SQL of a job by name."""
     bodies = {
@@ -69,5 +171,21 @@ def oracle(name: str) -> str:
         "daily_service_outcomes": over_typed_requests(DAILY_SERVICE_OUTCOMES),
         "daily_latency_bands": over_typed_requests(DAILY_LATENCY_BANDS),
         "incident_log": over_typed_requests(INCIDENT_LOG),
+        "parse_exposures": PARSE_EXPOSURES,
+        "daily_pair_exposures": DAILY_PAIR_EXPOSURES,
+        "parse_change_events": PARSE_CHANGE_EVENTS,
+        "changed_position_addresses": CHANGED_POSITION_ADDRESSES,
+        "resolve_city": RESOLVE_CITY,
+        "match_address_dictionary": MATCH_ADDRESS_DICTIONARY,
+        "offset_audit": OFFSET_AUDIT,
+        "replay_from_offsets": REPLAY_FROM_OFFSETS,
+        "shard_assignment": SHARD_ASSIGNMENT,
     }
+
     return bodies[name]
+
+
+ORACLE_NAMES = ("typed_requests", "window_caller_worker_stats", "window_traffic", "daily_service_outcomes",
+                "daily_latency_bands", "incident_log", "parse_exposures", "daily_pair_exposures",
+                "parse_change_events", "changed_position_addresses", "resolve_city", "match_address_dictionary",
+                "offset_audit", "replay_from_offsets", "shard_assignment")

@@ -69,7 +69,7 @@ WITH msg AS (
         hostname AS host, err_no, err_msg, product_name
     FROM fields
 )
-SELECT service, topic, "partition", "offset", arrival_ts, event_ts, CAST(event_ts AS DATE) AS day, caller, worker,
+SELECT service, topic, "partition", "offset", arrival_ts, event_ts, CAST(timezone('UTC', event_ts) AS DATE) AS day, caller, worker,
     controller, method, status, failed, latency_ms,
     coalesce(latency_ms >= CASE
         WHEN service = 'cv_title' THEN 100
