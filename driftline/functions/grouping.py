@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of a side that may be broadcast; a larger side is joined by shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest estimated size of a join side that is broadcast; larger sides are joined by shuffle
+# (and adaptive execution may still broadcast them once their real size is known).
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -35,9 +36,18 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
     return pre.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it below ``limit`` rows."""
-    return F.broadcast(df) if df.count() <= limit else df
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its estimated size is at most ``max_bytes``.
+
+    Otherwise the join stays a shuffle join, which adaptive execution can
+    still turn into a broadcast join once the real size of the side is known.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def positions_in_groups(df: DataFrame, keys: list[str], order: list[str], pos_col: str = "_pos") -> DataFrame:

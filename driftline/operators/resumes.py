@@ -205,11 +205,15 @@ def tagger_results(replies: DataFrame) -> DataFrame:
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     ok = is_object & F.coalesce(F.try_variant_get(v, "$.err_no", "bigint") == 0, F.lit(False)) \
         & F.try_variant_get(v, "$.results", "variant").isNotNull()
-    results = F.when(F.col("ok"), F.get_json_object(r, "$.results"))
+    member = F.try_variant_get(v, "$.results", "variant")
+    text = F.when(F.schema_of_variant(member) == F.lit("STRING"), F.to_json(member)) \
+        .otherwise(F.get_json_object(r, "$.results"))
+    results = F.when(F.col("ok"), text)
     tagger = F.col("tagger")
     return (latest.withColumn("ok", ok).select(
         "resume_id", "tagger", "ok",
-        F.when(tagger == "cv_workyear", results.try_cast("int")).alias("workyear_months"),
+        F.when(F.col("ok") & (tagger == "cv_workyear"), F.try_variant_get(member, "$", "int"))
+        .alias("workyear_months"),
         F.when(tagger == "cv_title", F.from_json(results, TITLE_TAGS)).alias("title_tags"),
         F.when(tagger == "cv_quality", F.get_json_object(results, "$.score").try_cast("double")).alias("quality_score"),
         results.alias("results_json")))

@@ -69,7 +69,9 @@ def monitor_handler(tables: MonitorTables, fail_at_batch: int | None = None):
             (rq.reject_split(batch, dedupe=False), tables.rejects),
         ], batch_id)
         touched = slow_batch.where(F.col("slow_count") > 0).select("service", "alarm_key", "from_time")
-        alarms = slow_alarms(spark, tables).join(touched, ["service", "alarm_key", "from_time"], "left_semi")
+        span = touched.agg(F.min("from_time").alias("lo"), F.max("from_time").alias("hi")).first()
+        alarms = slow_alarms(spark, tables, span["lo"], span["hi"]).join(
+            touched, ["service", "alarm_key", "from_time"], "left_semi")
         sinks.write_outbox(alarms.select(*sinks.outbox_rows("alarm", sinks.alarm_key(),
                                                              F.to_json(F.struct(*alarms.columns)))),
                            tables.outbox, batch_id)
@@ -110,15 +112,18 @@ def traffic(spark: SparkSession, tables: MonitorTables) -> DataFrame:
                        "total_num", "total_use_time")
 
 
-def _alarms(spark, path, keys, count_col):
+def _alarms(spark, path, keys, count_col, lo=None, hi=None):
     deltas = sinks.read_batches(spark, path)
+    if lo is not None:
+        deltas = deltas.where(F.col("from_time").between(lo, hi))
     merged = deltas.groupBy(*keys, "from_time", "end_time").agg(
         F.sum(count_col).alias(count_col), F.max("threshold").alias("threshold"))
     return alerts.fire(merged, count_col)
 
 
-def slow_alarms(spark, tables):
-    return _alarms(spark, tables.slow_alarm_deltas, ["service", "alarm_key"], "slow_count").select(
+def slow_alarms(spark, tables, lo=None, hi=None):
+    """Slow-call alarms from the merged deltas; ``lo``/``hi`` restrict the windows read (pruned by file statistics)."""
+    return _alarms(spark, tables.slow_alarm_deltas, ["service", "alarm_key"], "slow_count", lo, hi).select(
         "service", "alarm_key", "from_time", "end_time", "slow_count")
 
 
