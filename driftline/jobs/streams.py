@@ -85,35 +85,46 @@ def stream_tumbling_metrics(spark: SparkSession, root: str) -> DataFrame:
     return mon.windowed_result(spark, out, ck, flush=True)
 
 
-def failure_alert_monitor(spark: SparkSession, root: str) -> DataFrame:
+def failure_alert_monitor(spark: SparkSession, root: str, source: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """One alert per explicit failure of tob, gsystem and resume_parse; each becomes one outbox message."""
     work = new_work_dir(spark, "failure_alert_monitor")
     rows, box = sub(work, "alerts"), sub(work, "outbox")
-    run_batches(dedupe_stream(_log_stream(spark, root)), mon.failure_alert_handler(box, rows), sub(work, "checkpoint"))
+    run_batches(dedupe_stream(_log_stream(spark, root, source, max_files)), mon.failure_alert_handler(box, rows),
+                sub(work, "checkpoint"))
     return sinks.read_batches(spark, rows).drop("batch_id")
 
 
-def bi_latency_monitor(spark: SparkSession, root: str) -> DataFrame:
+def bi_latency_monitor(spark: SparkSession, root: str, source: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
+    """Daily BI totals and endpoint bands kept as per-batch deltas, summed on read."""
     work = new_work_dir(spark, "bi_latency_monitor")
     deltas = sub(work, "bi_deltas")
-    run_batches(dedupe_stream(_log_stream(spark, root)), mon.bi_handler(deltas), sub(work, "checkpoint"))
+    run_batches(dedupe_stream(_log_stream(spark, root, source, max_files)), mon.bi_handler(deltas),
+                sub(work, "checkpoint"))
     return mon.bi_summary(spark, deltas)
 
 
-def exposure_pair_counter(spark: SparkSession, root: str, as_of: str = EXPOSURE_AS_OF) -> DataFrame:
+def exposure_pair_counter(spark: SparkSession, root: str, as_of: str = EXPOSURE_AS_OF, source: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Live pair counters at ``as_of`` from the exposure stream (arrivals up to ``as_of``)."""
     work = new_work_dir(spark, "exposure_pair_counter")
     deltas = sub(work, "pair_deltas")
     cutoff = utc_literal(as_of)
-    stream = dedupe_stream(_feed_stream(spark, root)).where(F.col("arrival_ts") <= cutoff)
+    stream = dedupe_stream(_feed_stream(spark, root, source, max_files)).where(F.col("arrival_ts") <= cutoff)
     run_batches(stream, mon.exposure_handler(deltas), sub(work, "checkpoint"))
     return feeds.live_pair_counters(mon.exposure_counters(spark, deltas), cutoff)
 
 
-def api_traffic_replay(spark: SparkSession, root: str, sender=None) -> DataFrame:
-    """Replay payloads with stable message ids; ``sender`` (optional) posts them from the executors."""
-    work = new_work_dir(spark, "api_traffic_replay")
+def api_traffic_replay(spark: SparkSession, root: str, sender=None, source: str | None = None,
+                       max_files: int | None = None, work: str | None = None) -> DataFrame:
+    """Replay payloads with stable message ids; ``sender`` (optional) posts them from the executors.
+
+    Passing the ``work`` folder of an earlier run resumes it from its checkpoint.
+    """
+    work = work or new_work_dir(spark, "api_traffic_replay")
     rows, box, sent = sub(work, "replays"), sub(work, "outbox"), sub(work, "delivered")
-    run_batches(dedupe_stream(_log_stream(spark, root)), mon.replay_handler(box, rows, sender, sent),
+    run_batches(dedupe_stream(_log_stream(spark, root, source, max_files)), mon.replay_handler(box, rows, sender, sent),
                 sub(work, "checkpoint"))
     return sinks.read_batches(spark, rows).drop("batch_id").select(
         "topic", "partition", "offset", "payload", "message_id")
