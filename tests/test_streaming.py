@@ -38,10 +38,31 @@ def test_monitor_equals_batch_across_restart(spark, sf001, scratch):
 
 
 def test_windowed_stream_flushes_open_windows(spark, sf001, scratch):
+    """Windows whose rows all arrived on time equal the batch result; only windows with late rows may differ."""
+    import datetime as dt
+
+    from driftline.operators import requests as rq
+    from driftline.sources.tables import read_messages
+
     src = _split_by_arrival(os.path.join(sf001, "log_messages.parquet"), os.path.join(scratch, "in"), 3)
     out, ck = os.path.join(scratch, "win"), os.path.join(scratch, "ck")
     mon.run_windowed(streams.stream_messages(spark, src, 1), out, ck)
-    got = as_set(mon.windowed_result(spark, out, ck))
-    batch = as_set(logs.window_caller_worker_stats(spark, sf001))
-    assert got <= batch or len(got - batch) < len(batch) * 0.05
-    assert len(got) > 0
+    got = {(r.service, r.caller, r.worker, r.from_time): r for r in mon.windowed_result(spark, out, ck).collect()}
+    batch = {(r.service, r.caller, r.worker, r.from_time): r
+             for r in logs.window_caller_worker_stats(spark, sf001).collect()}
+    late_windows, wm = set(), None
+    for f in sorted(os.listdir(src)):
+        req = rq.requests(read_messages(spark, os.path.join(src, f))).selectExpr(
+            "service", "caller", "worker", "coalesce(event_ts, arrival_ts) AS t").collect()
+        for r in req:
+            if wm is not None and r.t <= wm + dt.timedelta(seconds=1):
+                start = r.t.timestamp() // 300 * 300
+                late_windows.add((r.service, r.caller, r.worker,
+                                  dt.datetime.fromtimestamp(start, dt.timezone.utc).replace(tzinfo=None)))
+        newest = max(r.t for r in req)
+        wm = newest - dt.timedelta(minutes=10) if wm is None else max(wm, newest - dt.timedelta(minutes=10))
+    on_time = [k for k in batch if (k[0], k[1], k[2], k[3].replace(tzinfo=None)) not in late_windows]
+    assert len(on_time) > 0.9 * len(batch)
+    for k in on_time:
+        assert k in got and got[k].total_num == batch[k].total_num
+        assert abs(got[k].avg_response_time - batch[k].avg_response_time) < 1e-9
