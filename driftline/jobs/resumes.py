@@ -102,3 +102,17 @@ def resume_archive_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Stored resumes whose compressed document cannot be decoded, with the reason, for review."""
     decoded = rs.decode_archive(read_table(spark, root, "resume_store"))
     return decoded.where("decode_status = 'failed'").select("id", F.lit("undecodable_document").alias("reject_reason"))
+
+
+def resume_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Typed results of all eleven taggers per resume, from their latest ok replies."""
+    return rs.resume_tags(_results(spark, root))
+
+
+def tagger_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The request each tagger is sent for each incoming resume, in tagger order."""
+    ing = _ingest(spark, root)
+    res = _results(spark, root)
+    behavior = rs.attach_behavior(ing, read_table(spark, root, "resume_activity"), read_table(spark, root, "resume_store"))
+    quality = rs.quality_features(ing, rs.merge_degree(ing, res), res)
+    return rs.tagger_requests(ing, behavior, quality)

@@ -364,3 +364,93 @@ def export_resumes(store: DataFrame, decoded: DataFrame) -> DataFrame:
         F.col("id").alias("resume_id"), F.col("document").alias("resume_data"),
         F.coalesce(utc_text(F.col("resume_updated_at")), F.lit("0")).alias("resume_updated_at"), "work_experience",
         *[F.get_json_object(tags, f"$.{t}").alias(t) for t in EXPORTED_TAGS])
+
+
+# Result types of the eleven taggers, read from their stored replies.
+TAG_TYPES = {
+    "cv_trade": ("array<struct<work_id:string,company_id:bigint,company_name:string,"
+                 "company_info:struct<company_type:array<string>,internal_name:string,internal_id:bigint,"
+                 "region:array<string>,keyword:array<string>>,corp_cluster:string,first_trade_list:array<string>,"
+                 "norm_parent_corp_id:bigint,second_trade_list:array<string>,norm_corp_id:bigint>>"),
+    "cv_title": TITLE_TAGS,
+    "cv_tag": TAG_RESULTS,
+    "cv_entity": ("map<string,struct<must:array<string>,category:array<string>,"
+                  "title:struct<major:array<string>,skill:array<string>>,"
+                  "desc:struct<major:array<string>,skill:array<string>>,version:double>>"),
+    "cv_education": ("struct<features:struct<degree:string>,units:map<string,struct<major:string,school_id:bigint,"
+                     "major_explain:string,school:string,degree:int,major_id:bigint,school_explain:string>>>"),
+    "cv_feature": ("struct<work:array<struct<work_id:string,start_time:string,end_time:string,vector:array<string>,"
+                   "title:map<string,string>,title_entity:array<string>,desc_entity:array<string>,"
+                   "desc:map<string,string>>>>"),
+    "cv_workyear": "int",
+    "cv_quality": "struct<totalcount:int,score:double,score_detail:string>",
+    "cv_language": "struct<cvs:array<struct<id:bigint,language:array<struct<level:string,name:string,detail:string>>>>>",
+    "cv_resign": ("map<string,struct<resign_features:map<string,struct<name:string,weight:decimal(38,20)>>,"
+                  "resign_intention:string,history:string>>"),
+    "cv_certificate": "map<string,string>",
+}
+
+
+def resume_tags(results: DataFrame) -> DataFrame:
+    """One row per resume with a typed column for each tagger's latest ok result (null when none)."""
+    ok = results.where(F.col("ok"))
+    packed = ok.groupBy("resume_id").agg(*[
+        F.max(F.when(F.col("tagger") == t, F.col("results_json"))).alias(t) for t in TAG_TYPES])
+    return packed.select("resume_id", *[F.from_json(F.col(t), typ, {"allowUnquotedFieldNames": "true"}).alias(t)
+                                        if typ != "int" else F.col(t).try_cast("int").alias(t)
+                                        for t, typ in TAG_TYPES.items()])
+
+
+def tagger_requests(resumes: DataFrame, behavior: DataFrame, quality: DataFrame) -> DataFrame:
+    """The request body each of the eleven taggers is sent for a resume, as JSON text.
+
+    Per-entry inputs are lists in entry-key order with '' for blank fields;
+    resumes lacking the section a tagger reads get no request for it.
+    """
+    key = ["topic", "partition", "offset", "resume_id"]
+
+    def blank(c):
+        return F.coalesce(c, F.lit(""))
+
+    def entries(col, fields):
+        return F.transform(F.array_sort(F.map_entries(F.col(col))), lambda e: F.struct(
+            e["key"].alias("id"), *[blank(e["value"][src]).alias(dst) for dst, src in fields]))
+
+    works_of = {
+        "cv_trade": [("position", "position_name"), ("company", "corporation_name"),
+                     ("company_desc", "corporation_desc"), ("industry", "industry_name")],
+        "cv_title": [("position", "position_name")],
+        "cv_tag": [("title", "title_name"), ("duties", "responsibilities"), ("company", "corporation_name"),
+                   ("industry", "industry_name")],
+    }
+    base = resumes.join(behavior.select(*key, "times_deliver", "times_update", "history"), key, "left") \
+        .join(quality.drop("topic", "partition", "offset").withColumnRenamed("resume_id", "_rid"),
+              F.col("resume_id") == F.col("_rid"), "left")
+    has_work = F.coalesce(F.size("work") > 0, F.lit(False))
+    bodies = {t: (has_work, F.to_json(F.struct(entries("work", f).alias("works")))) for t, f in works_of.items()}
+    bodies["cv_entity"] = (has_work, F.to_json(F.struct(
+        entries("work", [("title", "position_name"), ("duties", "responsibilities")]).alias("works"),
+        F.coalesce(entries("project", [("name", "name"), ("text", "describe")]), F.array()).alias("projects"))))
+    bodies["cv_education"] = (F.coalesce(F.size("education") > 0, F.lit(False)), F.to_json(F.struct(
+        blank(F.col("basic.degree").cast("string")).alias("degree"),
+        entries("education", [("school", "school_name"), ("major", "discipline_name"),
+                              ("degree", "degree")]).alias("units"))))
+    whole = F.to_json(F.struct("basic", "work", "education", "language", "certificate", "project", "contact"))
+    bodies["cv_feature"] = (F.lit(True), whole)
+    bodies["cv_workyear"] = (F.lit(True), F.to_json(F.struct("work", "education")))
+    bodies["cv_quality"] = (F.col("_rid").isNotNull(), F.to_json(F.struct(
+        "corpnames", "funcids", "ranktitleid", "schoolid", "workexpyears", "degreeid")))
+    bodies["cv_language"] = (F.coalesce(F.size("language") > 0, F.lit(False)), F.to_json(F.struct(
+        entries("language", [("certificate", "certificate"), ("name", "name"), ("level", "level")])
+        .alias("languages"))))
+    bodies["cv_resign"] = (F.lit(True), F.to_json(F.struct(
+        F.struct("basic", "work", "education").alias("resume"),
+        F.struct(F.coalesce("times_deliver", F.lit(0)).alias("times_deliver"),
+                 F.coalesce("times_update", F.lit(0)).alias("times_update"),
+                 F.coalesce("history", F.lit("")).alias("history")).alias("behavior"))))
+    bodies["cv_certificate"] = (F.coalesce(F.size("certificate") > 0, F.lit(False)), F.to_json(F.struct(
+        entries("certificate", [("name", "name"), ("description", "description")]).alias("certificates"))))
+    reqs = F.array(*[F.when(cond, F.struct(F.lit(t).alias("tagger"), body.alias("request")))
+                     for t, (cond, body) in bodies.items()])
+    return base.select(*key, F.explode(F.filter(reqs, lambda r: r.isNotNull())).alias("_r")).select(
+        *key, "_r.tagger", "_r.request")
