@@ -22,13 +22,19 @@ def replay_starts(messages: DataFrame, offsets: DataFrame, group_id: str) -> Dat
 
 
 def replay_from_offsets(messages: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
-    """Messages at or after each partition's start, each message once.
-
-    The start table has one row per topic partition; it is broadcast only
-    after a size check, otherwise joined by shuffle.
+    """Messages at or after each partition's saved offset, each message once.
+
+    Every retained offset is at least the partition's earliest one, so a
+    saved offset older than the earliest message keeps the whole partition
+    and a partition without a saved offset starts at its earliest message:
+    the rule needs no pass over the messages to find the earliest offsets.
+    The saved offsets (one row per group and partition) are broadcast after
+    a size check.
     """
-    starts = broadcast_if_small(replay_starts(messages, offsets, group_id))
-    kept = messages.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("start"))
+    saved = (offsets.where(F.col("group_id") == F.lit(group_id))
+             .groupBy("topic", "partition").agg(F.max("offset").alias("_saved")))
+    kept = (messages.join(broadcast_if_small(saved), ["topic", "partition"], "left")
+            .where(F.col("_saved").isNull() | (F.col("offset") >= F.col("_saved"))))
     return kept.dropDuplicates(MESSAGE_KEY).select("topic", "partition", "offset", "service", "value", "arrival_ts")
 
 
