@@ -29,6 +29,59 @@ def read_shards(rows: DataFrame) -> DataFrame:
                        "address", "updated_at")
 
 
+def read_shard_tables(spark, shards: dict[int, str], fmt: str = "parquet") -> DataFrame:
+    """One table from per-shard sources ``{shard: path}``, each row tagged with its shard."""
+    parts = [spark.read.format(fmt).load(path).withColumn("shard", F.lit(int(n))) for n, path in sorted(shards.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+def read_shards_jdbc(spark, url_of_shard, table: str, shards, properties: dict | None = None,
+                     partition_column: str = "id", bounds: tuple[int, int] | None = None,
+                     partitions: int = 8) -> DataFrame:
+    """The same table from numbered shard databases over JDBC, read in parallel ranges and unioned.
+
+    ``url_of_shard(n)`` gives the JDBC URL of shard ``n`` (the parity of the
+    shard number picks the server in the usual set-up).
+    """
+    parts = []
+    for n in shards:
+        reader = spark.read.format("jdbc").option("url", url_of_shard(n)).option("dbtable", table)
+        for k, v in (properties or {}).items():
+            reader = reader.option(k, v)
+        if bounds is not None:
+            reader = (reader.option("partitionColumn", partition_column).option("lowerBound", bounds[0])
+                      .option("upperBound", bounds[1]).option("numPartitions", partitions))
+        parts.append(reader.load().withColumn("shard", F.lit(int(n))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+def geocode_with_provider(addresses: DataFrame, gazetteer: DataFrame, make_provider) -> DataFrame:
+    """As :func:`geocode`, but addresses the gazetteer lacks go, each once, to a user's geocoding provider.
+
+    The provider returns ``(lng, lat, province, city, district)`` or raises;
+    a failed lookup keeps ``(0, 0)`` and ``found`` false.
+    """
+    from driftline.operators.providers import apply_provider
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    known = geocode(addresses, gazetteer)
+    misses = known.where(~F.col("found")).select("address")
+    result = StructType([StructField("lng", DoubleType()), StructField("lat", DoubleType()),
+                         StructField("province", StringType()), StructField("city", StringType()),
+                         StructField("district", StringType())])
+    asked = apply_provider(misses, make_provider, "address", result_type=result)
+    filled = asked.select("address", F.coalesce("result.lng", F.lit(0.0)).alias("lng"),
+                          F.coalesce("result.lat", F.lit(0.0)).alias("lat"), "result.province", "result.city",
+                          "result.district", F.col("result").isNotNull().alias("found"))
+    return known.where(F.col("found")).unionByName(filled)
+
+
 def changed_positions(changes: DataFrame, positions: DataFrame) -> DataFrame:
     """Address and company of each changed position from its shard, white space removed.
 

@@ -72,13 +72,15 @@ def edit_join(left: DataFrame, left_col: str, right: DataFrame, right_col: str,
 
 
 def cosine_join(left: DataFrame, left_col: str, right: DataFrame, right_col: str, threshold: float = 0.95,
-                explode_chars=han_characters) -> DataFrame:
+                explode_chars=han_characters, alphabet: DataFrame | None = None) -> DataFrame:
     """Pairs whose character-count vectors have cosine >= ``threshold``.
 
     Each left text indexes its rarest characters until the rest of its
     normalised vector has norm below ``threshold``; by Cauchy-Schwarz a pair
     sharing none of them scores below the threshold, so the candidate join
     on those characters is exact.  Texts without a counted character form no pair.
+    ``alphabet`` (a one-column table of characters) restricts the counted
+    characters further, for instance to those a legacy encoding can store.
     """
     lt = left.select(F.col(left_col).alias("_text")).distinct()
     rt = right.select(F.col(right_col).alias("_text")).distinct()
@@ -86,6 +88,9 @@ def cosine_join(left: DataFrame, left_col: str, right: DataFrame, right_col: str
         .agg(F.count(F.lit(1)).alias("_cnt"))
     rc = rt.select("_text", F.explode(explode_chars(F.col("_text"))).alias("_ch")).groupBy("_text", "_ch") \
         .agg(F.count(F.lit(1)).alias("_cnt"))
+    if alphabet is not None:
+        allowed = broadcast_if_small(alphabet.select(F.col(alphabet.columns[0]).alias("_ch")).distinct())
+        lc, rc = lc.join(allowed, "_ch", "left_semi"), rc.join(allowed, "_ch", "left_semi")
     order = broadcast_if_small(_char_order(lc, rc))
     norm = F.sqrt(F.sum(F.col("_cnt") * F.col("_cnt")).over(Window.partitionBy("_text")))
     ln = lc.join(order, "_ch").withColumn("_norm", norm)

@@ -85,3 +85,55 @@ def test_upsert_latest_event_wins_and_is_idempotent(spark):
     twice = geo.upsert(once, upd, ["position_id"], ["_order"])
     a = {tuple(r) for r in once.drop("_order").collect()}
     assert a == {(1, 11, 5), (2, 20, 0)} == {tuple(r) for r in twice.drop("_order").collect()}
+
+
+def test_archive_query_by_keys_and_value(spark):
+    import datetime as dt
+
+    from driftline.operators import archive
+
+    t0 = dt.datetime(2025, 3, 5, tzinfo=dt.timezone.utc)
+    rows = [("a", "info", "w", "x", t0, 0, 1), ("a", "info", "r", "1", t0, 0, 1),
+            ("b", "info", "w", "y", t0, 0, 2), ("c", "info", "w", "x", t0, 0, 3)]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, "
+                                        "version timestamp, partition int, offset long")
+    by_value = {r.row_key for r in archive.archive_query(cells, where=("w", "x"), page_size=None).collect()}
+    assert by_value == {"a", "c"}
+    keys = spark.createDataFrame([("b",), ("c",)], "row_key string")
+    assert {r.row_key for r in archive.archive_query(cells, keys=keys, qualifiers=["w"]).collect()} == {"b", "c"}
+
+
+def test_cosine_alphabet_restriction(spark):
+    from driftline.operators import text
+    left = spark.createDataFrame([("中中文",)], "a string")
+    right = spark.createDataFrame([("中文",)], "b string")
+    alpha = spark.createDataFrame([("中",)], "ch string")
+    got = text.cosine_join(left, "a", right, "b", 0.0, alphabet=alpha).collect()
+    assert len(got) == 1 and abs(got[0]["cosine"] - 1.0) < 1e-12
+
+
+def test_geocode_provider_fills_misses(spark):
+    book = spark.createDataFrame([("甲",), ("乙",), ("丙",)], "address string")
+    gaz = spark.createDataFrame([("甲", 1.0, 2.0, "p", "c", "d")],
+                                "address string, lng double, lat double, province string, city string, district string")
+
+    def make():
+        def call(address):
+            if address == "乙":
+                return (3.0, 4.0, "p2", "c2", "d2")
+            raise LookupError("unknown address")
+        return call
+
+    got = {r.address: (r.lng, r.found) for r in geo.geocode_with_provider(book, gaz, make).collect()}
+    assert got == {"甲": (1.0, True), "乙": (3.0, True), "丙": (0.0, False)}
+
+
+def test_per_shard_tables_union(spark, scratch):
+    import os
+    paths = {}
+    for n in (0, 1):
+        p = os.path.join(scratch, f"shard{n}")
+        spark.createDataFrame([(n * 10 + 1, f"addr{n}")], "id bigint, address string").write.parquet(p)
+        paths[n] = p
+    got = {(r.id, r.shard) for r in geo.read_shard_tables(spark, paths).collect()}
+    assert got == {(1, 0), (11, 1)}
