@@ -146,7 +146,8 @@ def offset_replay_audit(spark: SparkSession, root: str, group_id: str = "monitor
     return offsets.offset_ranges(sinks.read_batches(spark, consumed))
 
 
-def position_address_enrichment(spark: SparkSession, root: str) -> DataFrame:
+def position_address_enrichment(spark: SparkSession, root: str, source: str | None = None,
+                                max_files: int | None = None) -> DataFrame:
     """Change events to transit documents; updates the position-address table and grows the dictionary.
 
     Each batch reads the dimension tables afresh, writes a new snapshot of
@@ -191,7 +192,7 @@ def position_address_enrichment(spark: SparkSession, root: str) -> DataFrame:
         changed.unpersist()
         changes.unpersist()
 
-    run_batches(_feed_stream(spark, root), handle, sub(work, "checkpoint"))
+    run_batches(_feed_stream(spark, root, source, max_files), handle, sub(work, "checkpoint"))
     all_docs = sinks.read_batches(spark, docs)
     best = all_docs.groupBy("position_id").agg(F.max(F.struct("_o", "batch_id")).alias("_b"))
     final = all_docs.join(best.select("position_id", F.col("_b.batch_id").alias("batch_id")),

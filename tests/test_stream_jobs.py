@@ -49,3 +49,21 @@ def test_replay_delivers_each_message_once(spark, sf001, scratch):
     assert len(ids) == len(set(ids)) == len(batch)
     box = sinks.read_outbox(spark, os.path.join(work, "outbox"))
     assert box.count() == len(batch)
+
+
+def test_address_enrichment_stream_equals_batch_documents(spark, sf001, scratch):
+    from driftline.jobs import geo
+
+    src = _split_by_arrival(os.path.join(sf001, "feed_messages.parquet"), os.path.join(scratch, "in"), 3)
+
+    def rows(df):
+        out = set()
+        for r in df.collect():
+            traffic = tuple((t.station_name, t.distance, tuple((i.tid, i.metro_id) for i in t.traffic_info))
+                            for t in r.traffic)
+            out.add((r.position_id, r.corporation_id, r.address, r.region_id, r.address_lng, r.address_lat,
+                     r.traffic_convenient, traffic))
+        return out
+
+    got = rows(streams.position_address_enrichment(spark, sf001, src, 1))
+    assert got == rows(geo.position_transit_document(spark, sf001)) and got
