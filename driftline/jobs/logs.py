@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,3 +169,211 @@ def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
     replay = feeds.select_replay_requests(_messages(spark, root)).select(*sinks.outbox_rows(
         "replay", sinks.position_key(), F.col("payload")))
     return alarm.unionByName(fail).unionByName(replay)
+
+
+# SQL statements (DuckDB dialect) of what some of these jobs return, written apart from the Spark code and
+# used to cross-check it.  Those over the typed request table read it as the CTE ``tr``.
+
+REQUEST_FIELDS_SQL = resources.files(__package__).joinpath("request_fields.sql").read_text(encoding="utf-8")
+
+TYPED_REQUESTS_SQL = f"""
+SELECT service, topic, "partition", "offset", arrival_ts, event_ts, day, caller, worker, controller, method, status,
+    failed, latency_ms, slow, log_id, host, err_no, err_msg
+FROM ({REQUEST_FIELDS_SQL})
+"""
+
+
+def over_requests(select: str) -> str:
+    return f"WITH tr AS (\n{REQUEST_FIELDS_SQL}\n)\n{select}"
+
+
+_WINDOW = "to_timestamp(floor(epoch(coalesce(event_ts, arrival_ts)) / 300) * 300)"
+_WINDOW_END = "to_timestamp(floor(epoch(coalesce(event_ts, arrival_ts)) / 300) * 300 + 300)"
+
+WINDOW_CALLER_WORKER_STATS_SQL = over_requests(f"""
+SELECT service, caller, worker, {_WINDOW} AS from_time, {_WINDOW_END} AS end_time,
+    count(*) AS total_num, sum(latency_ms) / count(*) AS avg_response_time,
+    count(*) FILTER (WHERE failed) / count(*) AS fail_rate
+FROM tr GROUP BY ALL
+""")
+
+WINDOW_WORKER_STATS_SQL = over_requests(f"""
+SELECT service, worker, {_WINDOW} AS from_time, {_WINDOW_END} AS end_time,
+    count(*) AS total_num, sum(latency_ms) / count(*) AS avg_response_time,
+    count(*) FILTER (WHERE failed) / count(*) AS fail_rate
+FROM tr GROUP BY ALL
+""")
+
+WINDOW_CALLER_LATENCY_SQL = over_requests(f"""
+SELECT caller, worker, {_WINDOW} AS from_time, {_WINDOW_END} AS end_time,
+    count(*) AS total_num, sum(latency_ms) / count(*) AS avg_response_time
+FROM tr WHERE service = 'tob' GROUP BY ALL
+""")
+
+WINDOW_TRAFFIC_SQL = over_requests(f"""
+SELECT service, {_WINDOW} AS from_time, {_WINDOW_END} AS end_time, count(*) AS total_num,
+    sum(latency_ms) AS total_use_time
+FROM tr GROUP BY ALL
+""")
+
+JOIN_WINDOW_METRICS_SQL = over_requests(f"""
+SELECT service, {_WINDOW} AS from_time, {_WINDOW_END} AS end_time, count(*) AS total_num,
+    sum(latency_ms) AS total_use_time, count(*) FILTER (WHERE failed) AS failed_num,
+    count(*) FILTER (WHERE slow) AS slow_num
+FROM tr GROUP BY ALL
+""")
+
+STREAM_ARRIVAL_TIME_WINDOWS_SQL = over_requests("""
+SELECT service, to_timestamp(floor(epoch(arrival_ts) / 300) * 300) AS from_time,
+    to_timestamp(floor(epoch(arrival_ts) / 300) * 300 + 300) AS end_time, count(*) AS total_num,
+    sum(latency_ms) AS total_use_time
+FROM tr GROUP BY ALL
+""")
+
+_FAILED = """CASE WHEN service = 'gsystem' THEN coalesce(status = '0', false)
+        WHEN service IN ('icdc', 'relation') THEN status IS NULL OR status = '0'
+        ELSE status IS NULL OR status <> '1' END"""
+
+DAILY_SERVICE_OUTCOMES_SQL = over_requests(f"""
+SELECT service, day, count(*) FILTER (WHERE status = '1') AS success_num,
+    count(*) FILTER (WHERE {_FAILED}) AS fail_num
+FROM tr WHERE event_ts IS NOT NULL GROUP BY ALL
+""")
+
+_GROUP = "CASE WHEN service IN ('tag_predict', 'tag_predict_for_edps') THEN caller ELSE worker END"
+
+DAILY_WORKER_OUTCOMES_SQL = over_requests(f"""
+SELECT service, day, {_GROUP} AS group_name, count(*) FILTER (WHERE status = '1') AS success_num,
+    count(*) FILTER (WHERE {_FAILED}) AS fail_num
+FROM tr WHERE event_ts IS NOT NULL GROUP BY ALL
+""")
+
+DAILY_ENDPOINT_OUTCOMES_SQL = over_requests(f"""
+SELECT service, day, worker, controller, method, count(*) FILTER (WHERE status = '1') AS success_num,
+    count(*) FILTER (WHERE {_FAILED}) AS fail_num
+FROM tr WHERE event_ts IS NOT NULL GROUP BY ALL
+""")
+
+DAILY_OUTCOME_ROLLUP_SQL = over_requests(f"""
+SELECT 'service' AS level, service, day, NULL AS worker, NULL AS controller, NULL AS method,
+    count(*) FILTER (WHERE status = '1') AS success_num, count(*) FILTER (WHERE {_FAILED}) AS fail_num
+FROM tr WHERE event_ts IS NOT NULL GROUP BY service, day
+UNION ALL
+SELECT 'worker', service, day, {_GROUP}, NULL, NULL,
+    count(*) FILTER (WHERE status = '1'), count(*) FILTER (WHERE {_FAILED})
+FROM tr WHERE event_ts IS NOT NULL GROUP BY service, day, {_GROUP}
+UNION ALL
+SELECT 'endpoint', service, day, worker, controller, method,
+    count(*) FILTER (WHERE status = '1'), count(*) FILTER (WHERE {_FAILED})
+FROM tr WHERE event_ts IS NOT NULL GROUP BY service, day, worker, controller, method
+""")
+
+DAILY_LATENCY_BANDS_SQL = over_requests("""
+SELECT service, day, worker, controller, method,
+    count(*) FILTER (WHERE latency_ms >= 0 AND latency_ms < 1000) AS band_fast,
+    count(*) FILTER (WHERE latency_ms >= 1000 AND latency_ms < 5000) AS band_mid,
+    count(*) FILTER (WHERE NOT (latency_ms >= 0 AND latency_ms < 5000)) AS band_slow
+FROM tr WHERE event_ts IS NOT NULL GROUP BY ALL
+""")
+
+DAILY_HOST_LOAD_SQL = over_requests("""
+SELECT service, day, host, count(*) AS requests
+FROM tr
+WHERE event_ts IS NOT NULL AND ends_with(host, '.node.example.internal')
+  AND service IN ('gsystem', 'icdc', 'position', 'tag_predict', 'tag_predict_for_edps')
+GROUP BY ALL
+""")
+
+INCIDENT_LOG_SQL = over_requests("""
+SELECT service, topic, "partition", "offset", event_ts,
+    service || '_' || coalesce(log_id, topic || '-' || "partition" || '-' || "offset") AS function_mark,
+    status, latency_ms, worker, CASE WHEN slow THEN 'slow' ELSE 'failed' END AS alarm_reason, caller,
+    controller, method
+FROM tr
+WHERE service NOT IN ('crop_tag', 'tob')
+  AND (slow OR CASE WHEN service = 'gsystem' THEN coalesce(status = '0', false) ELSE failed END)
+""")
+
+INCIDENT_LOG_BY_PRODUCT_SQL = over_requests("""
+SELECT topic, "partition", "offset", event_ts,
+    service || '_' || coalesce(log_id, topic || '-' || "partition" || '-' || "offset") AS function_mark,
+    product_name, status, latency_ms, worker,
+    CASE WHEN latency_ms >= CASE WHEN product_name = 'recommend' THEN 2000 ELSE 500 END THEN 'slow'
+         ELSE 'failed' END AS alarm_reason, caller
+FROM tr
+WHERE service = 'relation'
+  AND (failed OR latency_ms >= CASE WHEN product_name = 'recommend' THEN 2000 ELSE 500 END)
+""")
+
+ALARM_SLOW_REQUESTS_SQL = over_requests(f"""
+SELECT service,
+    CASE WHEN service = 'relation'
+         THEN CASE WHEN worker_name IS NULL OR worker_name = 'null' THEN 'worker_name' ELSE worker_name END
+         ELSE worker END AS alarm_key,
+    {_WINDOW} AS from_time, {_WINDOW_END} AS end_time,
+    count(*) FILTER (WHERE CASE WHEN service IN ('gsystem', 'icdc') THEN latency_ms > 5000
+                                WHEN service = 'relation' THEN latency_ms >= 5000 ELSE slow END) AS slow_count
+FROM tr
+WHERE service IN ('cv_title', 'cv_education', 'cv_entity', 'cv_workyear', 'edps', 'es_servers', 'uniq_server',
+                  'mainpage_recommendation', 'search_digest', 'user_act', 'jd_feature', 'gsystem', 'icdc',
+                  'relation')
+GROUP BY ALL
+HAVING count(*) FILTER (WHERE CASE WHEN service IN ('gsystem', 'icdc') THEN latency_ms > 5000
+                                   WHEN service = 'relation' THEN latency_ms >= 5000 ELSE slow END)
+       >= CASE WHEN service IN ('cv_entity', 'mainpage_recommendation', 'search_digest', 'user_act')
+               THEN 100 ELSE 50 END
+""")
+
+ALARM_FAILED_REQUESTS_SQL = over_requests(f"""
+SELECT service, CASE WHEN service = 'position' THEN caller END AS caller, worker,
+    {_WINDOW} AS from_time, {_WINDOW_END} AS end_time, count(*) FILTER (WHERE failed) AS failed_count
+FROM tr WHERE service IN ('jd_bi', 'position', 'tag_predict', 'tag_predict_for_edps')
+GROUP BY ALL
+HAVING count(*) FILTER (WHERE failed) >= CASE WHEN service = 'jd_bi' THEN 100 ELSE 50 END
+""")
+
+ALARM_SLOW_OR_FAILED_SQL = over_requests(f"""
+SELECT caller, worker, {_WINDOW} AS from_time, {_WINDOW_END} AS end_time,
+    count(*) FILTER (WHERE latency_ms >= 1000 OR coalesce(status = '1', false)) AS bad_count
+FROM tr WHERE service = 'crop_tag'
+GROUP BY ALL
+HAVING count(*) FILTER (WHERE latency_ms >= 1000 OR coalesce(status = '1', false)) >= 500
+""")
+
+ALARM_SLOW_PER_MINUTE_SQL = over_requests("""
+SELECT service, worker, to_timestamp(floor(epoch(coalesce(event_ts, arrival_ts)) / 60) * 60) AS from_time,
+    to_timestamp(floor(epoch(coalesce(event_ts, arrival_ts)) / 60) * 60 + 60) AS end_time,
+    count(*) FILTER (WHERE latency_ms >= 5000) AS slow_count
+FROM tr WHERE service IN ('gsystem', 'icdc')
+GROUP BY ALL HAVING count(*) FILTER (WHERE latency_ms >= 5000) >= 3
+""")
+
+ALERT_EACH_FAILURE_SQL = over_requests("""
+SELECT service, topic, "partition", "offset", event_ts, caller, worker, controller, method, log_id, err_no, err_msg
+FROM tr WHERE service IN ('tob', 'gsystem') AND status = '0'
+""")
+
+ALERT_FAILURE_WITH_DETAIL_SQL = over_requests("""
+SELECT topic, "partition", "offset", event_ts, caller, worker, controller, method, log_id,
+    CASE WHEN regexp_matches(value, '(?s)\\{.*\\}') THEN regexp_extract(value, '(?s)\\{.*\\}') END AS detail
+FROM tr WHERE service = 'resume_parse' AND status = '0' AND raw_caller IS DISTINCT FROM 'spider'
+""")
+
+OFFSET_AUDIT_SQL = """
+SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+    count(DISTINCT "offset") AS messages
+FROM log_messages GROUP BY ALL
+"""
+
+REPLAY_FROM_OFFSETS_SQL = """
+WITH e AS (SELECT topic, "partition", min("offset") AS earliest FROM log_messages GROUP BY ALL),
+s AS (SELECT topic, "partition", max("offset") AS saved FROM topic_offsets WHERE group_id = 'monitor_replay' GROUP BY ALL),
+st AS (
+    SELECT e.topic, e."partition", CASE WHEN s.saved IS NOT NULL AND s.saved >= e.earliest THEN s.saved
+                                        ELSE e.earliest END AS start
+    FROM e LEFT JOIN s ON s.topic = e.topic AND s."partition" = e."partition"
+)
+SELECT DISTINCT m.topic, m."partition", m."offset", m.service, m.value, m.arrival_ts
+FROM log_messages m JOIN st ON st.topic = m.topic AND st."partition" = m."partition"
+WHERE m."offset" >= st.start
+"""

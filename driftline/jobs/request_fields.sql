@@ -1,5 +1,5 @@
--- The typed request table computed independently of the Spark parser (DuckDB dialect).
--- Guard, envelope, key-value parsing with last-token-wins, defaults and per-service flags.
+-- Typed requests with their extra fields, written independently of the Spark parser (DuckDB dialect):
+-- guard, envelope, key-value parsing with last-token-wins, defaults and per-service flags.
 WITH msg AS (
     SELECT DISTINCT service, value, topic, "partition", "offset", arrival_ts
     FROM log_messages
@@ -32,30 +32,31 @@ WITH msg AS (
         END AS payload
     FROM guarded WHERE ok
 ), tokens AS (
-    SELECT service, topic, "partition", "offset", arrival_ts,
+    SELECT service, topic, "partition", "offset", arrival_ts, value,
         list_filter(list_transform(string_split(payload, '&'),
                                    lambda x: string_split(regexp_replace(x, '=+$', ''), '=')),
                     lambda p: len(p) <= 2 AND p[1] <> '') AS toks
     FROM payloads WHERE payload IS NOT NULL
 ), pairs AS (
-    SELECT service, topic, "partition", "offset", arrival_ts,
+    SELECT service, topic, "partition", "offset", arrival_ts, value,
         unnest(toks) AS tok, unnest(generate_series(1, len(toks))) AS idx
     FROM tokens WHERE len(toks) > 0
 ), last_pairs AS (
-    SELECT service, topic, "partition", "offset", arrival_ts, tok[1] AS k,
+    SELECT service, topic, "partition", "offset", arrival_ts, value, tok[1] AS k,
         arg_max(coalesce(tok[2], ''), idx) AS v
     FROM pairs GROUP BY ALL
 ), fields AS (
-    SELECT service, topic, "partition", "offset", arrival_ts,
+    SELECT service, topic, "partition", "offset", arrival_ts, value,
         max(v) FILTER (WHERE k = 't') AS t, max(v) FILTER (WHERE k = 'f') AS f,
         max(v) FILTER (WHERE k = 'w') AS w, max(v) FILTER (WHERE k = 'c') AS c,
         max(v) FILTER (WHERE k = 'm') AS m, max(v) FILTER (WHERE k = 's') AS s,
         max(v) FILTER (WHERE k = 'r') AS r, max(v) FILTER (WHERE k = 'logid') AS logid,
         max(v) FILTER (WHERE k = 'hostname') AS hostname, max(v) FILTER (WHERE k = 'err_no') AS err_no,
-        max(v) FILTER (WHERE k = 'err_msg') AS err_msg, max(v) FILTER (WHERE k = 'product_name') AS product_name
+        max(v) FILTER (WHERE k = 'err_msg') AS err_msg, max(v) FILTER (WHERE k = 'product_name') AS product_name,
+        max(v) FILTER (WHERE k = 'worker_name') AS worker_name
     FROM last_pairs WHERE v <> '' GROUP BY ALL
 ), typed AS (
-    SELECT service, topic, "partition", "offset", arrival_ts,
+    SELECT service, topic, "partition", "offset", arrival_ts, value, f AS raw_caller, worker_name,
         CASE WHEN regexp_matches(t, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
              THEN try_strptime(t || '+0000', '%Y-%m-%d %H:%M:%S%z') END AS event_ts,
         coalesce(CASE WHEN service IN ('gsystem', 'tob') THEN split_part(f, '_', 1) ELSE f END, 'f') AS caller,
@@ -80,5 +81,5 @@ SELECT service, topic, "partition", "offset", arrival_ts, event_ts, CAST(timezon
         WHEN service = 'edps' THEN 10000
         WHEN service = 'relation' THEN CASE WHEN product_name = 'recommend' THEN 2000 ELSE 500 END
     END, false) AS slow,
-    log_id, host, err_no, err_msg
+    log_id, host, err_no, err_msg, product_name, worker_name, raw_caller, value
 FROM typed
