@@ -42,8 +42,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def monitor_handler(tables: MonitorTables, fail_at_batch: int | None = None):
     """The stateless half of the monitor: every side output of one micro-batch.
 
-    ``fail_at_batch`` raises after that batch's first writes, to exercise
-    recovery from a batch interrupted while writing.
+    ``fail_at_batch`` raises after that batch's tables are written but before
+    its outbox is, to exercise recovery from a batch interrupted while writing.
     """
     state = {"failed": False}
 
@@ -51,14 +51,11 @@ def monitor_handler(tables: MonitorTables, fail_at_batch: int | None = None):
         spark = batch.sparkSession
         batch = batch.persist()
         req = rq.requests(batch, dedupe=False).persist()
-        sinks.write_batch(metrics.window_sums(req, WINDOW_KEYS), tables.window_sums, batch_id)
-        sinks.write_batch(daily.daily_outcome_rollup(req), tables.outcome_deltas, batch_id)
-        if fail_at_batch is not None and batch_id == fail_at_batch and not state["failed"]:
-            state["failed"] = True
-            raise RuntimeError(f"injected failure while writing batch {batch_id}")
         slow_batch = alerts.slow_alarm_counts(req).persist()
         inc = alerts.incidents(req)
         write_all([
+            (metrics.window_sums(req, WINDOW_KEYS), tables.window_sums),
+            (daily.daily_outcome_rollup(req), tables.outcome_deltas),
             (daily.daily_latency_bands(req), tables.band_deltas),
             (daily.daily_host_load(req), tables.host_deltas),
             (slow_batch, tables.slow_alarm_deltas),
@@ -68,6 +65,9 @@ def monitor_handler(tables: MonitorTables, fail_at_batch: int | None = None):
             (archive.incident_cells(inc), tables.cells),
             (rq.reject_split(batch, dedupe=False), tables.rejects),
         ], batch_id)
+        if fail_at_batch is not None and batch_id == fail_at_batch and not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError(f"injected failure while writing batch {batch_id}")
         touched = slow_batch.where(F.col("slow_count") > 0).select("service", "alarm_key", "from_time")
         span = touched.agg(F.min("from_time").alias("lo"), F.max("from_time").alias("hi")).first()
         alarms = slow_alarms(spark, tables, span["lo"], span["hi"]).join(

@@ -28,7 +28,12 @@ def run_batches(stream: DataFrame, handler, checkpoint: str, trigger: dict | Non
     Progress lives in ``checkpoint``, so a restarted job continues after the
     last committed batch and re-runs at most the batch that was in flight.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def non_empty(batch: DataFrame, batch_id: int) -> None:
+        # Batches run only to advance the watermark carry no rows and need no writes.
+        if not batch.isEmpty():
+            handler(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(non_empty).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
