@@ -116,3 +116,123 @@ def tagger_requests(spark: SparkSession, root: str) -> DataFrame:
     behavior = rs.attach_behavior(ing, read_table(spark, root, "resume_activity"), read_table(spark, root, "resume_store"))
     quality = rs.quality_features(ing, rs.merge_degree(ing, res), res)
     return rs.tagger_requests(ing, behavior, quality)
+
+
+# SQL statements (DuckDB dialect) of what some of these jobs return, used to cross-check them.
+
+_INGESTED = """
+    SELECT topic, "partition", "offset", CAST(value AS JSON) AS j,
+        coalesce(TRY_CAST(key AS BIGINT), TRY_CAST(json_extract(value, '$.basic.id') AS BIGINT),
+                 TRY_CAST(json_extract(value, '$.resume_info.id') AS BIGINT)) AS resume_id
+    FROM (SELECT DISTINCT topic, "partition", "offset", key, value FROM feed_messages WHERE topic = 'resume_hub')
+    WHERE json_valid(value)
+"""
+
+ATTACH_BEHAVIOR_SQL = f"""
+WITH r AS ({_INGESTED})
+SELECT r.topic, r."partition", r."offset", r.resume_id, coalesce(a.days7_deliver_num, 0) AS times_deliver,
+    coalesce(a.days7_update_num, 0) AS times_update,
+    coalesce(CASE WHEN json_valid(json_extract_string(s.tags, '$.cv_resign'))
+                  THEN json_extract_string(json_extract_string(s.tags, '$.cv_resign'), '$.history') END, '')
+        AS history
+FROM r LEFT JOIN resume_activity a ON a.resume_id = r.resume_id LEFT JOIN resume_store s ON s.id = r.resume_id
+"""
+
+EMPLOYMENT_STATUS_SQL = f"""
+WITH r AS ({_INGESTED}), w AS (
+    SELECT *, json_extract(j, '$.work') AS work, json_type(j, '$.work') AS wt,
+        coalesce(TRY_CAST(json_extract(j, '$.basic.current_status') AS INTEGER) = 1, false) AS declared
+    FROM r
+), jobs AS (
+    SELECT *, CASE WHEN wt = 'OBJECT' THEN list_transform(list_sort(json_keys(work)),
+                                                          lambda k: [k, json_extract(work, '$."' || k || '"')])
+                   WHEN wt = 'ARRAY' THEN list_sort(list_transform(generate_series(0, CAST(json_array_length(work) AS BIGINT) - 1),
+                                                   lambda i: [CAST(i AS VARCHAR), json_extract(work, '$[' || i || ']')]))
+              END AS entries
+    FROM w
+), cur AS (
+    SELECT *, list_filter(entries, lambda e: TRY_CAST(json_extract(e[2], '$.sort_id') AS INTEGER) = 1)[1] AS c
+    FROM jobs
+)
+SELECT topic, "partition", "offset", resume_id,
+    CAST(CASE WHEN wt IS NULL OR wt = 'NULL' THEN 2
+              WHEN declared OR NOT regexp_matches(coalesce(json_extract_string(c[2], '$.end_time'), ''), '^\\s*$')
+              THEN 1 ELSE 0 END AS INTEGER) AS status
+FROM cur
+"""
+
+_ENTRIES = f"""
+    SELECT topic, "partition", "offset", resume_id, j, wt, e[1] AS work_id, e[2] AS job
+    FROM (
+        SELECT *, unnest(CASE
+            WHEN wt = 'OBJECT' THEN list_transform(list_sort(json_keys(work)),
+                                                   lambda k: [k, json_extract(work, '$."' || k || '"')])
+            WHEN wt = 'ARRAY' THEN list_sort(list_transform(
+                generate_series(0, CAST(json_array_length(work) AS BIGINT) - 1),
+                lambda i: [CAST(i AS VARCHAR), json_extract(work, '$[' || i || ']')]))
+        END) AS e
+        FROM (SELECT *, json_extract(j, '$.work') AS work, json_type(j, '$.work') AS wt FROM ({_INGESTED}))
+    )
+"""
+
+_YM = "'^([0-9]{4})(?:年([0-9]{1,2})月|-([0-9]{1,2}))$'"
+
+
+def _months_sql(text: str) -> str:
+    """Months since year 0 of a yyyy年M月 / yyyy-M text, null for any other form."""
+    month = f"TRY_CAST(coalesce(nullif(regexp_extract({text}, {_YM}, 2), ''), regexp_extract({text}, {_YM}, 3)) AS INT)"
+    return (f"CASE WHEN regexp_matches({text}, {_YM}) AND {month} BETWEEN 1 AND 12 "
+            f"THEN TRY_CAST(regexp_extract({text}, {_YM}, 1) AS INT) * 12 + {month} END")
+
+
+def _blank_sql(text: str) -> str:
+    return f"({text} IS NULL OR regexp_matches({text}, '^\\s*$'))"
+
+
+JOB_TENURE_SQL = f"""
+WITH e AS ({_ENTRIES}), t AS (
+    SELECT *, json_extract_string(job, '$.start_time') AS s, json_extract_string(job, '$.end_time') AS en FROM e
+)
+SELECT topic, "partition", "offset", resume_id, work_id,
+    CAST(CASE WHEN {_blank_sql('s')} THEN 0
+              WHEN {_months_sql('s')} IS NULL THEN NULL
+              WHEN NOT {_blank_sql('en')} AND {_months_sql('en')} IS NULL THEN NULL
+              WHEN {_months_sql('s')} > CASE WHEN {_blank_sql('en')} THEN 2025 * 12 + 3 ELSE {_months_sql('en')} END
+                  THEN -1
+              ELSE CASE WHEN {_blank_sql('en')} THEN 2025 * 12 + 3 ELSE {_months_sql('en')} END - {_months_sql('s')}
+         END AS INTEGER) AS tenure_months
+FROM t
+"""
+
+CAREER_SPAN_SQL = f"""
+WITH e AS ({_ENTRIES}), t AS (
+    SELECT *, json_extract_string(job, '$.start_time') AS s, json_extract_string(job, '$.end_time') AS en FROM e
+)
+SELECT topic, "partition", "offset", resume_id,
+    min(make_date(CAST({_months_sql('s')} // 12 AS BIGINT) - CASE WHEN {_months_sql('s')} % 12 = 0 THEN 1 ELSE 0 END,
+                  CAST(CASE WHEN {_months_sql('s')} % 12 = 0 THEN 12 ELSE {_months_sql('s')} % 12 END AS BIGINT), 1))
+        AS first_start,
+    CASE WHEN bool_or({_blank_sql('en')}) THEN NULL ELSE
+    max(make_date(CAST({_months_sql('en')} // 12 AS BIGINT) - CASE WHEN {_months_sql('en')} % 12 = 0 THEN 1 ELSE 0 END,
+                  CAST(CASE WHEN {_months_sql('en')} % 12 = 0 THEN 12 ELSE {_months_sql('en')} % 12 END AS BIGINT), 1))
+    END AS last_end,
+    bool_or({_blank_sql('en')}) AS ongoing
+FROM t GROUP BY ALL
+"""
+
+PROMOTE_CURRENT_JOB_SQL = f"""
+WITH r AS ({_INGESTED}), e AS ({_ENTRIES}), cur AS (
+    SELECT topic, "partition", "offset", min(work_id) AS work_id FROM e
+    WHERE TRY_CAST(json_extract(job, '$.sort_id') AS INTEGER) = 1 GROUP BY ALL
+)
+SELECT r.topic, r."partition", r."offset", r.resume_id, cur.work_id,
+    json_extract_string(e.job, '$.corporation_name') AS corporation_name,
+    json_extract_string(e.job, '$.industry_name') AS industry_name,
+    json_extract_string(e.job, '$.position_name') AS position_name,
+    json_extract_string(e.job, '$.title_name') AS title_name,
+    json_extract_string(e.job, '$.start_time') AS start_time, json_extract_string(e.job, '$.end_time') AS end_time,
+    TRY_CAST(json_extract(e.job, '$.corporation_id') AS INTEGER) AS corporation_id
+FROM r LEFT JOIN cur USING (topic, "partition", "offset")
+    LEFT JOIN e ON e.topic = cur.topic AND e."partition" = cur."partition" AND e."offset" = cur."offset"
+        AND e.work_id = cur.work_id
+"""
