@@ -377,3 +377,60 @@ SELECT DISTINCT m.topic, m."partition", m."offset", m.service, m.value, m.arriva
 FROM log_messages m JOIN st ON st.topic = m.topic AND st."partition" = m."partition"
 WHERE m."offset" >= st.start
 """
+
+SOURCE_LOG_STREAM_SQL = """
+SELECT DISTINCT service, key, value, topic, "partition", "offset", arrival_ts FROM log_messages
+WHERE topic = 'cv_title_log'
+"""
+
+REJECT_SPLIT_SQL = over_requests("""
+SELECT m.service, m.topic, m."partition", m."offset", m.value,
+    CASE WHEN CASE
+            WHEN m.service IN ('cv_title', 'cv_education', 'cv_entity', 'cv_workyear', 'edps', 'es_servers',
+                               'uniq_server', 'mainpage_recommendation', 'search_digest', 'user_act', 'jd_feature',
+                               'crop_tag', 'resume_parse')
+                THEN coalesce(contains(m.value, 't=') AND contains(m.value, '&f='), false)
+            WHEN m.service = 'icdc' THEN coalesce(regexp_matches(m.value, '\\S'), false)
+            ELSE true END
+         THEN 'no_fields' ELSE 'guard' END AS reject_reason
+FROM (SELECT DISTINCT service, value, topic, "partition", "offset" FROM log_messages) m
+WHERE m.service IN ('cv_title', 'cv_education', 'cv_entity', 'cv_workyear', 'edps', 'es_servers', 'uniq_server',
+                    'mainpage_recommendation', 'search_digest', 'user_act', 'jd_feature', 'crop_tag', 'jd_bi',
+                    'position', 'gsystem', 'icdc', 'relation', 'tag_predict', 'tag_predict_for_edps',
+                    'resume_parse', 'tob')
+  AND NOT EXISTS (SELECT 1 FROM tr WHERE tr.topic = m.topic AND tr."partition" = m."partition"
+                                       AND tr."offset" = m."offset")
+""")
+
+CALL_TIMING_STATS_SQL = over_requests("""
+, n AS (
+    SELECT service, worker, latency_ms, coalesce(event_ts, arrival_ts) AS t,
+        (row_number() OVER (PARTITION BY service, worker
+                            ORDER BY coalesce(event_ts, arrival_ts), topic, "partition", "offset") - 1) // 10000
+            AS block_no
+    FROM tr
+)
+SELECT service, worker, CAST(block_no AS BIGINT) AS block_no, count(*) AS calls, min(latency_ms) AS min_ms,
+    max(latency_ms) AS max_ms, avg(latency_ms) AS mean_ms, min(t) AS first_ts, max(t) AS last_ts,
+    CASE WHEN epoch(max(t)) > epoch(min(t)) THEN count(*) / (epoch(max(t)) - epoch(min(t))) END AS calls_per_second
+FROM n GROUP BY ALL
+""")
+
+DAILY_SERVICE_HEALTH_SQL = over_requests(f"""
+, base AS (
+    SELECT service, day, count(*) AS requests, count(*) FILTER (WHERE {_FAILED}) AS fail_num,
+        count(*) FILTER (WHERE slow) AS slow_num
+    FROM tr WHERE event_ts IS NOT NULL GROUP BY ALL
+), inc AS (
+    SELECT service, CAST(timezone('UTC', event_ts) AS DATE) AS day, count(*) AS incidents
+    FROM ({INCIDENT_LOG_SQL}) WHERE event_ts IS NOT NULL GROUP BY ALL
+), alm AS (
+    SELECT service, CAST(timezone('UTC', from_time) AS DATE) AS day, count(*) AS alarm_windows
+    FROM (SELECT service, from_time FROM ({ALARM_SLOW_REQUESTS_SQL})
+          UNION ALL SELECT service, from_time FROM ({ALARM_FAILED_REQUESTS_SQL})) GROUP BY ALL
+)
+SELECT b.service, b.day, b.requests, b.fail_num, b.fail_num / b.requests AS fail_rate, b.slow_num,
+    coalesce(i.incidents, 0) AS incidents, coalesce(a.alarm_windows, 0) AS alarm_windows
+FROM base b LEFT JOIN inc i USING (service, day) LEFT JOIN alm a USING (service, day)
+""").replace("\\n)\\n,", "\\n),", 1)
+

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.timefn import utc_literal
+from driftline.jobs import feeds as feed_jobs
+from driftline.jobs import logs as logs_jobs
 from driftline.operators import feeds, geo
 from driftline.session import new_work_dir
 from driftline.sinks import tables as sinks
@@ -209,3 +211,28 @@ def counter_export(spark: SparkSession, root: str) -> DataFrame:
     """The monitor's daily counters exported as ``(key, value, expires_at)`` rows for a key-value store."""
     work = new_work_dir(spark, "counter_export")
     return mon.export_counters(spark, run_service_monitor(spark, table_path(root, "log_messages"), work))
+
+
+# SQL statements (DuckDB dialect) of the final tables of these jobs: a finished stream equals the batch job.
+
+SERVICE_MONITOR_SQL = logs_jobs.WINDOW_CALLER_WORKER_STATS_SQL
+STREAM_TUMBLING_METRICS_SQL = logs_jobs.WINDOW_CALLER_WORKER_STATS_SQL
+SINK_RESULT_TABLES_SQL = logs_jobs.WINDOW_TRAFFIC_SQL
+STREAM_DAILY_COUNTERS_SQL = logs_jobs.DAILY_OUTCOME_ROLLUP_SQL
+STREAM_RESTART_SQL = logs_jobs.INCIDENT_LOG_SQL
+BI_LATENCY_MONITOR_SQL = feed_jobs.DAILY_BI_SUMMARY_SQL
+EXPOSURE_PAIR_COUNTER_SQL = feed_jobs.DAILY_PAIR_EXPOSURES_SQL
+FAILURE_ALERT_MONITOR_SQL = logs_jobs.over_requests("""
+SELECT service, topic, "partition", "offset", event_ts, caller, worker, controller, method, log_id,
+    NULL AS detail
+FROM tr WHERE service IN ('tob', 'gsystem') AND status = '0'
+UNION ALL
+SELECT service, topic, "partition", "offset", event_ts, caller, worker, controller, method, log_id,
+    CASE WHEN regexp_matches(value, '(?s)\\{.*\\}') THEN regexp_extract(value, '(?s)\\{.*\\}') END
+FROM tr WHERE service = 'resume_parse' AND status = '0' AND raw_caller IS DISTINCT FROM 'spider'
+""")
+OFFSET_REPLAY_AUDIT_SQL = f"""
+SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+    count(DISTINCT "offset") AS messages
+FROM ({logs_jobs.REPLAY_FROM_OFFSETS_SQL}) GROUP BY ALL
+"""
