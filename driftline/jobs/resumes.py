@@ -236,3 +236,79 @@ FROM r LEFT JOIN cur USING (topic, "partition", "offset")
     LEFT JOIN e ON e.topic = cur.topic AND e."partition" = cur."partition" AND e."offset" = cur."offset"
         AND e.work_id = cur.work_id
 """
+
+ORDER_WORK_HISTORY_SQL = f"""
+WITH e AS ({_ENTRIES}), k AS (
+    SELECT *, json_extract_string(job, '$.start_time') AS s FROM e
+), y AS (
+    SELECT *,
+        CASE WHEN {_months_sql('s')} IS NOT NULL THEN TRY_CAST(regexp_extract(s, {_YM}, 1) AS INT)
+             WHEN regexp_matches(s, '^([0-9]{{4}})年$') THEN TRY_CAST(regexp_extract(s, '^([0-9]{{4}})年$', 1) AS INT)
+        END AS yy,
+        CASE WHEN {_months_sql('s')} IS NOT NULL
+             THEN TRY_CAST(coalesce(nullif(regexp_extract(s, {_YM}, 2), ''), regexp_extract(s, {_YM}, 3)) AS INT)
+             WHEN regexp_matches(s, '^([0-9]{{4}})年$') THEN 0 END AS mm
+    FROM k
+)
+SELECT topic, "partition", "offset", resume_id,
+    CAST(row_number() OVER (PARTITION BY topic, "partition", "offset"
+                            ORDER BY yy IS NULL, yy DESC, mm DESC, work_id) - 1 AS INTEGER) AS pos,
+    work_id, s AS start_time
+FROM y
+"""
+
+TAGGER_INPUTS_SQL = f"""
+WITH e AS ({_ENTRIES}), f AS (
+    SELECT *, json_extract_string(job, '$.position_name') AS pn, json_extract_string(job, '$.corporation_name') AS cn,
+        json_extract_string(job, '$.corporation_desc') AS cd, json_extract_string(job, '$.industry_name') AS ind,
+        json_extract_string(job, '$.title_name') AS tn, json_extract_string(job, '$.responsibilities') AS resp
+    FROM e
+)
+SELECT topic, "partition", "offset", 'cv_trade' AS tagger, work_id, resume_id, coalesce(pn, '') AS position,
+    coalesce(cn, '') AS company, coalesce(cd, '') AS company_desc, coalesce(ind, '') AS industry,
+    CAST(NULL AS VARCHAR) AS duties
+FROM f
+UNION ALL
+SELECT topic, "partition", "offset", 'cv_title', work_id, resume_id, coalesce(pn, ''), NULL, NULL, NULL, NULL FROM f
+UNION ALL
+SELECT topic, "partition", "offset", 'cv_tag', work_id, resume_id, coalesce(tn, ''), coalesce(cn, ''), NULL,
+    coalesce(ind, ''), coalesce(resp, '')
+FROM f
+"""
+
+MERGE_DEGREE_SQL = f"""
+WITH r AS ({_INGESTED}), rep AS (
+    SELECT resume_id, arg_max(reply, (replied_at, reply)) AS reply
+    FROM (SELECT DISTINCT * FROM tagger_replies WHERE tagger = 'cv_education') GROUP BY resume_id
+), ok AS (
+    SELECT resume_id, TRY_CAST(json_extract_string(reply, '$.results.features.degree') AS INTEGER) AS deg
+    FROM rep
+    WHERE json_valid(reply) AND json_type(reply) = 'OBJECT' AND TRY_CAST(json_extract(reply, '$.err_no') AS BIGINT) = 0
+      AND json_extract(reply, '$.results') IS NOT NULL
+)
+SELECT r.topic, r."partition", r."offset", r.resume_id,
+    TRY_CAST(json_extract(r.j, '$.basic.degree') AS INTEGER) AS declared_degree,
+    coalesce(ok.deg, TRY_CAST(json_extract(r.j, '$.basic.degree') AS INTEGER)) AS degree
+FROM r LEFT JOIN ok ON ok.resume_id = r.resume_id
+"""
+
+MERGE_COMPANY_TAGS_SQL = f"""
+WITH e AS ({_ENTRIES}), rep AS (
+    SELECT resume_id, arg_max(reply, (replied_at, reply)) AS reply
+    FROM (SELECT DISTINCT * FROM tagger_replies WHERE tagger = 'cv_trade') GROUP BY resume_id
+), trade AS (
+    SELECT resume_id, json_extract(reply, '$.results[*]') AS items FROM rep
+    WHERE json_valid(reply) AND json_type(reply) = 'OBJECT' AND TRY_CAST(json_extract(reply, '$.err_no') AS BIGINT) = 0
+      AND json_extract(reply, '$.results') IS NOT NULL
+), hits AS (
+    SELECT e.topic, e."partition", e."offset", e.work_id, e.resume_id,
+        list_filter(t.items, lambda x: json_extract_string(x, '$.work_id') = e.work_id)[1] AS hit
+    FROM e LEFT JOIN trade t ON t.resume_id = e.resume_id
+)
+SELECT topic, "partition", "offset", work_id, resume_id,
+    coalesce(TRY_CAST(json_extract(hit, '$.company_id') AS BIGINT), 0) AS company_id,
+    coalesce(list_filter(list_transform(json_extract_string(hit, '$.first_trade_list[*]'),
+                                        lambda x: TRY_CAST(x AS INTEGER)), lambda x: x IS NOT NULL),
+             CAST([] AS INTEGER[])) AS industry_ids
+FROM hits
+"""
