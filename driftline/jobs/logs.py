@@ -434,3 +434,22 @@ SELECT b.service, b.day, b.requests, b.fail_num, b.fail_num / b.requests AS fail
 FROM base b LEFT JOIN inc i USING (service, day) LEFT JOIN alm a USING (service, day)
 """).replace("\\n)\\n,", "\\n),", 1)
 
+
+def _replay_sql() -> str:
+    from driftline.jobs.feeds import SELECT_REPLAY_REQUESTS_SQL
+    return SELECT_REPLAY_REQUESTS_SQL
+
+
+ALERT_OUTBOX_SQL = f"""
+SELECT 'alarm' AS kind, k AS source_key, sha256('alarm' || chr(1) || k) AS message_id, CAST(NULL AS VARCHAR) AS body
+FROM (SELECT service || '|' || alarm_key || '|' || strftime(timezone('UTC', from_time), '%Y-%m-%d %H:%M:%S') AS k
+      FROM ({ALARM_SLOW_REQUESTS_SQL}))
+UNION ALL
+SELECT 'failure_alert', k, sha256('failure_alert' || chr(1) || k), NULL
+FROM (SELECT topic || ':' || "partition" || ':' || "offset" AS k FROM ({ALERT_EACH_FAILURE_SQL})
+      UNION ALL SELECT topic || ':' || "partition" || ':' || "offset" FROM ({ALERT_FAILURE_WITH_DETAIL_SQL}))
+UNION ALL
+SELECT 'replay', topic || ':' || "partition" || ':' || "offset",
+    sha256('replay' || chr(1) || topic || ':' || "partition" || ':' || "offset"), payload
+FROM ({_replay_sql()})
+"""

@@ -236,3 +236,20 @@ SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS un
     count(DISTINCT "offset") AS messages
 FROM ({logs_jobs.REPLAY_FROM_OFFSETS_SQL}) GROUP BY ALL
 """
+
+RUNNING_COUNTERS_SQL = f"""
+WITH r AS ({logs_jobs.DAILY_OUTCOME_ROLLUP_SQL}), b AS ({logs_jobs.DAILY_LATENCY_BANDS_SQL}), c AS (
+    SELECT level, service, day, worker, controller, method, 'success' AS counter, success_num AS value FROM r
+    UNION ALL SELECT level, service, day, worker, controller, method, 'fail', fail_num FROM r
+    UNION ALL SELECT 'endpoint', service, day, worker, controller, method, 'band_fast', band_fast FROM b
+    UNION ALL SELECT 'endpoint', service, day, worker, controller, method, 'band_mid', band_mid FROM b
+    UNION ALL SELECT 'endpoint', service, day, worker, controller, method, 'band_slow', band_slow FROM b
+)
+SELECT * FROM c WHERE value <> 0
+"""
+
+API_TRAFFIC_REPLAY_SQL = f"""
+SELECT topic, "partition", "offset", payload,
+    sha256('replay' || chr(1) || topic || ':' || "partition" || ':' || "offset") AS message_id
+FROM ({feed_jobs.SELECT_REPLAY_REQUESTS_SQL})
+"""
