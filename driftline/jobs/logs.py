@@ -174,7 +174,12 @@ def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
 # SQL statements (DuckDB dialect) of what some of these jobs return, written apart from the Spark code and
 # used to cross-check it.  Those over the typed request table read it as the CTE ``tr``.
 
-REQUEST_FIELDS_SQL = resources.files(__package__).joinpath("request_fields.sql").read_text(encoding="utf-8")
+def _sql_file(name: str) -> str:
+    return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
+
+
+REQUEST_PAIRS_SQL = _sql_file("request_pairs.sql")
+REQUEST_FIELDS_SQL = f"WITH pairs AS (\n{REQUEST_PAIRS_SQL}\n),\n{_sql_file('request_fields.sql')}"
 
 TYPED_REQUESTS_SQL = f"""
 SELECT service, topic, "partition", "offset", arrival_ts, event_ts, day, caller, worker, controller, method, status,
@@ -453,3 +458,37 @@ SELECT 'replay', topic || ':' || "partition" || ':' || "offset",
     sha256('replay' || chr(1) || topic || ':' || "partition" || ':' || "offset"), payload
 FROM ({_replay_sql()})
 """
+
+PARSE_REQUEST_FIELDS_SQL = f"""
+SELECT service, topic, "partition", "offset", map_from_entries(list({{'key': k, 'value': v}})) AS fields
+FROM ({REQUEST_PAIRS_SQL}) GROUP BY ALL
+"""
+
+_CELL_VERSIONS = f"""
+    SELECT i.function_mark AS row_key, 'info' AS family, p.k AS qualifier, p.v AS value, p.arrival_ts AS version,
+        p."partition", p."offset"
+    FROM ({INCIDENT_LOG_SQL}) i
+    JOIN ({REQUEST_PAIRS_SQL}) p ON p.topic = i.topic AND p."partition" = i."partition" AND p."offset" = i."offset"
+"""
+
+INCIDENT_ARCHIVE_CELLS_SQL = f"""
+SELECT row_key, family, qualifier, arg_max(value, (version, "partition", "offset")) AS value, max(version) AS version
+FROM ({_CELL_VERSIONS}) GROUP BY ALL
+"""
+
+ARCHIVE_PURGE_SQL = f"""
+SELECT * FROM ({INCIDENT_ARCHIVE_CELLS_SQL})
+WHERE NOT starts_with(row_key, 'edps_') AND NOT (family = 'info' AND qualifier = 'err_msg')
+"""
+
+ARCHIVE_QUERY_SQL = f"""
+WITH c AS (
+    SELECT * FROM ({_CELL_VERSIONS})
+    WHERE row_key >= 'icdc_0' AND row_key < 'icdc_8' AND family = 'info' AND qualifier IN ('w', 'r')
+), page AS (SELECT DISTINCT row_key FROM c ORDER BY row_key LIMIT 10), ranked AS (
+    SELECT c.*, row_number() OVER (PARTITION BY c.row_key, c.qualifier
+                                   ORDER BY version DESC, "partition" DESC, "offset" DESC) AS n
+    FROM c JOIN page USING (row_key)
+)
+SELECT row_key, qualifier, version, value FROM ranked WHERE n <= 10
+"""

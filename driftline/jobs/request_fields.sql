@@ -1,51 +1,6 @@
--- Typed requests with their extra fields, written independently of the Spark parser (DuckDB dialect):
--- guard, envelope, key-value parsing with last-token-wins, defaults and per-service flags.
-WITH msg AS (
-    SELECT DISTINCT service, value, topic, "partition", "offset", arrival_ts
-    FROM log_messages
-    WHERE service IN ('cv_title', 'cv_education', 'cv_entity', 'cv_workyear', 'edps', 'es_servers', 'uniq_server',
-                      'mainpage_recommendation', 'search_digest', 'user_act', 'jd_feature', 'crop_tag', 'jd_bi',
-                      'position', 'gsystem', 'icdc', 'relation', 'tag_predict', 'tag_predict_for_edps',
-                      'resume_parse', 'tob')
-), guarded AS (
-    SELECT *,
-        CASE
-            WHEN service IN ('cv_title', 'cv_education', 'cv_entity', 'cv_workyear', 'edps', 'es_servers',
-                             'uniq_server', 'mainpage_recommendation', 'search_digest', 'user_act', 'jd_feature',
-                             'crop_tag', 'resume_parse')
-                THEN coalesce(contains(value, 't=') AND contains(value, '&f='), false)
-            WHEN service = 'icdc' THEN coalesce(regexp_matches(value, '\S'), false)
-            ELSE true
-        END AS ok
-    FROM msg
-), payloads AS (
-    SELECT *,
-        CASE
-            WHEN service IN ('cv_title', 'cv_education', 'cv_entity', 'cv_workyear', 'edps', 'es_servers',
-                             'uniq_server', 'mainpage_recommendation', 'search_digest', 'user_act')
-                THEN CASE WHEN len(string_split(value, chr(9))) >= 5 THEN string_split(value, chr(9))[5] END
-            WHEN service IN ('jd_feature', 'crop_tag', 'position')
-                THEN CASE WHEN strpos(value, 't=') > 0 THEN substr(value, strpos(value, 't=')) END
-            WHEN service = 'jd_bi'
-                THEN CASE WHEN strpos(value, 'f=') > 0 THEN substr(value, strpos(value, 'f=')) END
-            ELSE value
-        END AS payload
-    FROM guarded WHERE ok
-), tokens AS (
-    SELECT service, topic, "partition", "offset", arrival_ts, value,
-        list_filter(list_transform(string_split(payload, '&'),
-                                   lambda x: string_split(regexp_replace(x, '=+$', ''), '=')),
-                    lambda p: len(p) <= 2 AND p[1] <> '') AS toks
-    FROM payloads WHERE payload IS NOT NULL
-), pairs AS (
-    SELECT service, topic, "partition", "offset", arrival_ts, value,
-        unnest(toks) AS tok, unnest(generate_series(1, len(toks))) AS idx
-    FROM tokens WHERE len(toks) > 0
-), last_pairs AS (
-    SELECT service, topic, "partition", "offset", arrival_ts, value, tok[1] AS k,
-        arg_max(coalesce(tok[2], ''), idx) AS v
-    FROM pairs GROUP BY ALL
-), fields AS (
+-- Typed requests with their extra fields from the parsed (k, v) rows of the CTE ``pairs``:
+-- defaults, aliases and the per-service failure and slow rules (DuckDB dialect).
+fields AS (
     SELECT service, topic, "partition", "offset", arrival_ts, value,
         max(v) FILTER (WHERE k = 't') AS t, max(v) FILTER (WHERE k = 'f') AS f,
         max(v) FILTER (WHERE k = 'w') AS w, max(v) FILTER (WHERE k = 'c') AS c,
@@ -54,7 +9,7 @@ WITH msg AS (
         max(v) FILTER (WHERE k = 'hostname') AS hostname, max(v) FILTER (WHERE k = 'err_no') AS err_no,
         max(v) FILTER (WHERE k = 'err_msg') AS err_msg, max(v) FILTER (WHERE k = 'product_name') AS product_name,
         max(v) FILTER (WHERE k = 'worker_name') AS worker_name
-    FROM last_pairs WHERE v <> '' GROUP BY ALL
+    FROM pairs GROUP BY ALL
 ), typed AS (
     SELECT service, topic, "partition", "offset", arrival_ts, value, f AS raw_caller, worker_name,
         CASE WHEN regexp_matches(t, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
