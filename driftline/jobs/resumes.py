@@ -312,3 +312,72 @@ SELECT topic, "partition", "offset", work_id, resume_id,
              CAST([] AS INTEGER[])) AS industry_ids
 FROM hits
 """
+
+_OK_REPLIES = """
+    SELECT resume_id, tagger, reply FROM (
+        SELECT resume_id, tagger, arg_max(reply, (replied_at, reply)) AS reply
+        FROM (SELECT DISTINCT * FROM tagger_replies) GROUP BY resume_id, tagger)
+    WHERE json_valid(reply) AND json_type(reply) = 'OBJECT' AND TRY_CAST(json_extract(reply, '$.err_no') AS BIGINT) = 0
+      AND json_extract(reply, '$.results') IS NOT NULL
+"""
+
+QUALITY_FEATURES_SQL = f"""
+WITH r AS ({_INGESTED}), ok AS ({_OK_REPLIES}), deg AS ({MERGE_DEGREE_SQL}),
+e AS ({_ENTRIES}), live AS (
+    SELECT e.*, json_extract_string(job, '$.start_time') AS s FROM e
+    WHERE json_extract_string(job, '$.is_deleted') IS DISTINCT FROM 'Y'
+), ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY
+        CASE WHEN {_months_sql('s')} IS NOT NULL OR regexp_matches(s, '^([0-9]{{4}})年$') THEN 0 ELSE 1 END,
+        CASE WHEN {_months_sql('s')} IS NOT NULL THEN TRY_CAST(regexp_extract(s, {_YM}, 1) AS INT)
+             ELSE TRY_CAST(regexp_extract(s, '^([0-9]{{4}})年$', 1) AS INT) END DESC,
+        CASE WHEN {_months_sql('s')} IS NOT NULL
+             THEN TRY_CAST(coalesce(nullif(regexp_extract(s, {_YM}, 2), ''), regexp_extract(s, {_YM}, 3)) AS INT)
+             ELSE 0 END DESC,
+        work_id) AS ord
+    FROM live
+), tagged AS (
+    SELECT o.*,
+        json_extract_string(t.reply, '$.results."' || o.work_id || '".phrase') AS phrase,
+        split_part(json_extract_string(g.reply, '$.results."' || o.work_id || '".must[0]'), ':', 1) AS func
+    FROM ordered o
+    LEFT JOIN ok t ON t.resume_id = o.resume_id AND t.tagger = 'cv_title'
+    LEFT JOIN ok g ON g.resume_id = o.resume_id AND g.tagger = 'cv_tag'
+), per_job AS (
+    SELECT topic, "partition", "offset",
+        string_agg(json_extract_string(job, '$.corporation_name'), ',' ORDER BY ord) AS corpnames,
+        string_agg(func, ',' ORDER BY ord) FILTER (WHERE ord <= 2) AS funcids,
+        arg_min(phrase, ord) FILTER (WHERE phrase IS NOT NULL AND NOT regexp_matches(phrase, '^\\s*$')) AS phrase
+    FROM tagged GROUP BY ALL
+), edu AS (
+    SELECT topic, "partition", "offset", resume_id, e[1] AS edu_id, e[2] AS entry, j
+    FROM (
+        SELECT *, unnest(CASE WHEN json_type(j, '$.education') = 'OBJECT'
+            THEN list_transform(list_sort(json_keys(json_extract(j, '$.education'))),
+                                lambda k: [k, json_extract(j, '$.education."' || k || '"')]) END) AS e
+        FROM r)
+), school AS (
+    SELECT edu.topic, edu."partition", edu."offset",
+        arg_min(coalesce(TRY_CAST(json_extract(u.reply, '$.results.units."' || edu.edu_id || '".school_id') AS BIGINT),
+                         TRY_CAST(json_extract(u.reply, '$.results.units."' || lower(edu.edu_id) || '".school_id')
+                                  AS BIGINT)), edu.edu_id)
+            FILTER (WHERE coalesce(TRY_CAST(json_extract(u.reply, '$.results.units."' || edu.edu_id || '".school_id')
+                                            AS BIGINT),
+                                   TRY_CAST(json_extract(u.reply, '$.results.units."' || lower(edu.edu_id)
+                                                         || '".school_id') AS BIGINT)) IS NOT NULL) AS schoolid
+    FROM edu JOIN ok u ON u.resume_id = edu.resume_id AND u.tagger = 'cv_education'
+    WHERE json_extract_string(edu.entry, '$.is_deleted') IS DISTINCT FROM 'Y'
+      AND json_extract_string(edu.entry, '$.school_name') = json_extract_string(edu.j, '$.basic.school_name')
+    GROUP BY ALL
+)
+SELECT r.topic, r."partition", r."offset", r.resume_id, coalesce(p.corpnames, '') AS corpnames,
+    coalesce(p.funcids, '') AS funcids,
+    CAST(CASE p.phrase WHEN '普通职员' THEN 1 WHEN '经理' THEN 2 WHEN '总监' THEN 4 WHEN 'VP' THEN 8
+                       WHEN '实习生' THEN 16 ELSE 1 END AS INTEGER) AS ranktitleid,
+    coalesce(sc.schoolid, 0) AS schoolid,
+    coalesce(CAST(floor(TRY_CAST(json_extract(w.reply, '$.results') AS INTEGER) / 12) AS INTEGER), 0) AS workexpyears,
+    CAST(CASE WHEN d.degree IN (1, 2, 3, 4, 6) THEN d.degree ELSE 0 END AS INTEGER) AS degreeid
+FROM r LEFT JOIN per_job p USING (topic, "partition", "offset") LEFT JOIN school sc USING (topic, "partition", "offset")
+    LEFT JOIN ok w ON w.resume_id = r.resume_id AND w.tagger = 'cv_workyear'
+    LEFT JOIN deg d USING (topic, "partition", "offset")
+"""

@@ -291,7 +291,8 @@ def quality_features(resumes: DataFrame, degrees: DataFrame, results: DataFrame)
         lambda x: x.isNotNull())
     degree = F.col("degree")
     return base.select(
-        "topic", "partition", "offset", "resume_id", corpnames.alias("corpnames"), funcids.alias("funcids"),
+        "topic", "partition", "offset", "resume_id", F.coalesce(corpnames, F.lit("")).alias("corpnames"),
+        F.coalesce(funcids, F.lit("")).alias("funcids"),
         rank.cast("int").alias("ranktitleid"),
         F.coalesce(F.try_element_at(school_ids, F.lit(1)), F.lit(0).cast("bigint")).alias("schoolid"),
         F.coalesce(F.floor(F.col("_cv_workyear") / 12).cast("int"), F.lit(0)).alias("workexpyears"),
