@@ -34,11 +34,12 @@ def _feed_stream(spark, root, source=None, max_files=None):
 
 
 def run_service_monitor(spark: SparkSession, source: str, work: str, max_files: int | None = None,
-                        fail_at_batch: int | None = None) -> mon.MonitorTables:
+                        fail_at_batch: int | None = None, compact_every: int = 100) -> mon.MonitorTables:
     """Start (or resume) the stateless monitor query on ``source`` with its state in ``work``."""
     tables = mon.MonitorTables(sub(work, "tables"))
     stream = stream_messages(spark, source, max_files)
-    mon.start_monitor(stream, tables, sub(work, "checkpoint"), fail_at_batch=fail_at_batch)
+    mon.start_monitor(stream, tables, sub(work, "checkpoint"), fail_at_batch=fail_at_batch,
+                      compact_every=compact_every)
     return tables
 
 

@@ -103,3 +103,44 @@ def write_snapshot(df: DataFrame, target_root: str, version: int) -> str:
 def write_shards(df: DataFrame, target: str, shard_col: str) -> None:
     """Write rows into one folder per shard (``shard_col=N``), so each shard database loads its own part."""
     df.repartition(shard_col).write.mode("overwrite").partitionBy(shard_col).parquet(target)
+
+
+def _latest_compaction(spark: SparkSession, target: str) -> int | None:
+    root = target.rstrip("/") + "_compacted"
+    if not has_batches(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [st.getPath().getName() for st in fs.listStatus(path)
+            if st.getPath().getName().startswith("through=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return max((int(n.split("=", 1)[1]) for n in done), default=None)
+
+
+def read_merged(spark: SparkSession, target: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Per-batch deltas summed per key, reading the latest compaction plus only the batches after it."""
+    through = _latest_compaction(spark, target)
+    deltas = read_batches(spark, target)
+    if through is not None:
+        base = spark.read.parquet(posixpath.join(target.rstrip("/") + "_compacted", f"through={through}"))
+        deltas = deltas.where(F.col("batch_id") > through).drop("batch_id").unionByName(base)
+    return deltas.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def compact_deltas(spark: SparkSession, target: str, keys: list[str], values: list[str], through_batch: int) -> str:
+    """Sum all deltas up to ``through_batch`` into one new table that :func:`read_merged` starts from.
+
+    Nothing is deleted: later reads skip the batch folders the compaction covers, and a compaction
+    interrupted before it finished (no success marker) is ignored.
+    """
+    through = _latest_compaction(spark, target)
+    deltas = read_batches(spark, target).where(F.col("batch_id") <= through_batch)
+    if through is not None:
+        base = spark.read.parquet(posixpath.join(target.rstrip("/") + "_compacted", f"through={through}"))
+        deltas = deltas.where(F.col("batch_id") > through).drop("batch_id").unionByName(base)
+    else:
+        deltas = deltas.drop("batch_id")
+    out = posixpath.join(target.rstrip("/") + "_compacted", f"through={int(through_batch)}")
+    deltas.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]).write.mode("overwrite").parquet(out)
+    return out

@@ -39,7 +39,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return sinks.has_batches(spark, path)
 
 
-def monitor_handler(tables: MonitorTables, fail_at_batch: int | None = None):
+DELTA_TABLES = {
+    "window_sums": ([*WINDOW_KEYS, "from_time"], ["total_num", "total_use_time", "failed_num", "slow_num"]),
+    "outcome_deltas": (["level", "service", "day", "worker", "controller", "method"], ["success_num", "fail_num"]),
+    "band_deltas": (["service", "day", "worker", "controller", "method"], ["band_fast", "band_mid", "band_slow"]),
+    "host_deltas": (["service", "day", "host"], ["requests"]),
+    "slow_alarm_deltas": (["service", "alarm_key", "from_time", "end_time", "threshold"], ["slow_count"]),
+    "failed_alarm_deltas": (["service", "caller", "worker", "from_time", "end_time", "threshold"], ["failed_count"]),
+    "bad_alarm_deltas": (["caller", "worker", "from_time", "end_time", "threshold"], ["bad_count"]),
+}
+
+
+def compact_tables(spark: SparkSession, tables: "MonitorTables", through_batch: int) -> None:
+    """Fold every delta table up to ``through_batch`` into its compacted form, so reads stay short."""
+    for name, (keys, values) in DELTA_TABLES.items():
+        sinks.compact_deltas(spark, getattr(tables, name), keys, values, through_batch)
+
+
+def monitor_handler(tables: MonitorTables, fail_at_batch: int | None = None, compact_every: int = 100):
     """The stateless half of the monitor: every side output of one micro-batch.
 
     ``fail_at_batch`` raises after that batch's tables are written but before
@@ -78,6 +95,8 @@ def monitor_handler(tables: MonitorTables, fail_at_batch: int | None = None):
         slow_batch.unpersist()
         req.unpersist()
         batch.unpersist()
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_tables(spark, tables, batch_id)
 
     return handle
 
@@ -91,9 +110,8 @@ def write_all(outputs, batch_id: int, threads: int = 8) -> None:
             f.result()
 
 
-def _merge(spark, path, keys, values, agg=F.sum):
-    deltas = sinks.read_batches(spark, path)
-    return deltas.groupBy(*keys).agg(*[agg(v).alias(v) for v in values])
+def _merge(spark, path, keys, values):
+    return sinks.read_merged(spark, path, keys, values)
 
 
 def window_sums(spark: SparkSession, tables: MonitorTables) -> DataFrame:
@@ -113,11 +131,9 @@ def traffic(spark: SparkSession, tables: MonitorTables) -> DataFrame:
 
 
 def _alarms(spark, path, keys, count_col, lo=None, hi=None):
-    deltas = sinks.read_batches(spark, path)
+    merged = sinks.read_merged(spark, path, [*keys, "from_time", "end_time", "threshold"], [count_col])
     if lo is not None:
-        deltas = deltas.where(F.col("from_time").between(lo, hi))
-    merged = deltas.groupBy(*keys, "from_time", "end_time").agg(
-        F.sum(count_col).alias(count_col), F.max("threshold").alias("threshold"))
+        merged = merged.where(F.col("from_time").between(lo, hi))
     return alerts.fire(merged, count_col)
 
 
@@ -184,10 +200,10 @@ def export_counters(spark: SparkSession, tables: MonitorTables) -> DataFrame:
 
 
 def start_monitor(stream: DataFrame, tables: MonitorTables, checkpoint: str, trigger: dict | None = None,
-                  fail_at_batch: int | None = None):
-    """The stateless monitor query over a message stream."""
-    return run_batches(dedupe_stream(stream), monitor_handler(tables, fail_at_batch), checkpoint, trigger,
-                       name=None)
+                  fail_at_batch: int | None = None, compact_every: int = 100):
+    """The stateless monitor query over a message stream; delta tables are compacted every ``compact_every`` batches."""
+    return run_batches(dedupe_stream(stream), monitor_handler(tables, fail_at_batch, compact_every), checkpoint,
+                       trigger, name=None)
 
 
 # -- the watermarked windowed query ------------------------------------------------------------------------

@@ -40,3 +40,16 @@ def test_snapshot_never_overwrites(spark, scratch):
     except Exception:
         raised = True
     assert raised and spark.read.parquet(path).count() == 3
+
+
+def test_compaction_keeps_merged_values(spark, scratch):
+    target = os.path.join(scratch, "deltas")
+    for b in range(5):
+        sinks.write_batch(spark.createDataFrame([("k", b), ("j", 1)], "key string, value long"), target, b)
+    before = {r.key: r.value for r in sinks.read_merged(spark, target, ["key"], ["value"]).collect()}
+    sinks.compact_deltas(spark, target, ["key"], ["value"], 2)
+    mid = {r.key: r.value for r in sinks.read_merged(spark, target, ["key"], ["value"]).collect()}
+    sinks.write_batch(spark.createDataFrame([("k", 10)], "key string, value long"), target, 5)
+    sinks.compact_deltas(spark, target, ["key"], ["value"], 4)
+    after = {r.key: r.value for r in sinks.read_merged(spark, target, ["key"], ["value"]).collect()}
+    assert before == mid == {"k": 10, "j": 5} and after == {"k": 20, "j": 5}

@@ -26,8 +26,8 @@ def test_monitor_equals_batch_across_restart(spark, sf001, scratch):
         streams.run_service_monitor(spark, src, work, max_files=1, fail_at_batch=2)
     except Exception as exc:
         assert "injected failure" in str(exc)
-    tables = streams.run_service_monitor(spark, src, work, max_files=1)
-    streams.run_service_monitor(spark, src, work, max_files=1)
+    tables = streams.run_service_monitor(spark, src, work, max_files=1, compact_every=2)
+    streams.run_service_monitor(spark, src, work, max_files=1, compact_every=2)
     assert as_set(mon.interval_stats(spark, tables)) == as_set(logs.window_caller_worker_stats(spark, sf001))
     assert as_set(mon.traffic(spark, tables)) == as_set(logs.window_traffic(spark, sf001))
     assert as_set(mon.incidents(spark, tables)) == as_set(logs.incident_log(spark, sf001))
