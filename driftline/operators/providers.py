@@ -40,6 +40,8 @@ def apply_provider(df: DataFrame, make_provider, input_col: str, attempts: int =
                         err = "empty reply"
                     except Exception as exc:  # the provider's own failure is data, not a job failure
                         res, err = None, f"{type(exc).__name__}: {exc}"
+                if err is not None:
+                    res = None
                 results.append(res)
                 errors.append(err)
                 tries.append(n)
