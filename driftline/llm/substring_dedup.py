@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.grouping import broadcast_if_small
 from driftline.llm.common import WordHasher, as_bytes, chunks, signed, sliding_min, window_hashes, work_table
 
 SEED_WORDS = 7
@@ -52,11 +53,11 @@ def repeated_windows(texts: DataFrame, copies: DataFrame, length: int) -> DataFr
                 [pa.array(signed(anchors[new])), *(batch.column(c).take(pa.array(doc[new])) for c in ("doc_id", "version"))],
                 ["anchor", "doc_id", "version"])
 
-    anchors = work_table(texts.mapInArrow(seeds, "anchor long, doc_id long, version int"), "anchors")
+    anchors = work_table(texts.mapInArrow(seeds, "anchor long, doc_id long, version int")
+                         .join(broadcast_if_small(copies), _same(copies), "left_anti"), "anchors")
     shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     per_doc = (anchors.join(shared, "anchor").groupBy("doc_id", "version")
-               .agg(F.collect_set("anchor").alias("anchors"))
-               .join(copies, _same(copies), "left_anti"))
+               .agg(F.collect_set("anchor").alias("anchors")))
 
     def extend(batches):
         hasher = WordHasher()
