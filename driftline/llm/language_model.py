@@ -44,7 +44,7 @@ def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
 
 def level_hits(grams: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
     """The bits, within segments of ``sizes`` bits, that stand for ``grams`` at ``level``."""
-    h = mix(grams + np.uint64(level) * np.uint64(0x9FB21C651E98DF25))
+    h = mix(grams + np.uint64(level * 0x9FB21C651E98DF25 % (1 << 64)))
     step = mix(h) | np.uint64(1)
     for i in range(PROBES):
         yield ((h + np.uint64(i) * step) % sizes).astype(np.int64)
