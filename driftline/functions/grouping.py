@@ -50,6 +50,15 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join on equal ``keys`` where nulls equal each other; the result keeps the left side's keys."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_right_{k}"))
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def positions_in_groups(df: DataFrame, keys: list[str], order: list[str], pos_col: str = "_pos") -> DataFrame:
     """0-based position of each row inside its ``keys`` group under the total order ``order``.
 

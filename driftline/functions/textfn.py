@@ -68,13 +68,16 @@ _ESCAPE_TOKEN = (r"(\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 
 
 def decode_escapes(text: Column) -> Column:
-    """Decode literal ``\\uXXXX`` escapes (a surrogate pair gives one character) and ``\\n \\t \\r``."""
+    """Decode literal ``\\uXXXX`` escapes (a surrogate pair gives one character) and ``\\n \\t \\r``.
+
+    Half of a surrogate pair is no character, so its escape stays as text."""
     tokens = F.regexp_extract_all(text, F.lit(_ESCAPE_TOKEN), 1)
 
     def one(t):
         hexes = F.regexp_replace(t, r"\\u", "")
         return (F.when(t == F.lit("\\n"), F.lit("\n")).when(t == F.lit("\\t"), F.lit("\t"))
                 .when(t == F.lit("\\r"), F.lit("\r"))
+                .when(t.rlike(r"^\\u[dD][89a-fA-F][0-9a-fA-F]{2}$"), t)
                 .when(t.startswith("\\u") & (F.length(t) >= 6), F.decode(F.unhex(hexes), "UTF-16BE"))
                 .otherwise(t))
 

@@ -11,7 +11,7 @@ from driftline.operators import alerts, archive, daily, feeds, metrics
 from driftline.operators import requests as rq
 from driftline.sinks import tables as sinks
 from driftline.sources import offsets
-from driftline.sources.tables import read_log_topic, read_messages, table_path
+from driftline.sources.tables import read_log_topic, read_messages, read_table, table_path
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -87,6 +87,23 @@ def daily_host_load(spark: SparkSession, root: str) -> DataFrame:
     return daily.daily_host_load(_requests(spark, root))
 
 
+def daily_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and tail latency per worker and day."""
+    return daily.daily_latency_percentiles(_requests(spark, root))
+
+
+def incident_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """When each worker's trouble began and ended, how many calls it hit, and its commonest error."""
+    return alerts.incident_episodes(alerts.incidents(_requests(spark, root)))
+
+
+def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far each consumer group is behind in every partition of the topics it follows."""
+    messages = read_messages(spark, table_path(root, "log_messages")).unionByName(
+        read_messages(spark, table_path(root, "feed_messages")))
+    return offsets.consumer_lag(messages, read_table(spark, root, "topic_offsets"))
+
+
 def call_timing_stats(spark: SparkSession, root: str) -> DataFrame:
     return daily.call_timing_stats(_requests(spark, root))
 

@@ -33,6 +33,12 @@ def attach_behavior(spark: SparkSession, root: str) -> DataFrame:
                               read_table(spark, root, "resume_store"))
 
 
+def attach_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Each delivered resume with up to 1,000 of its undeleted source records."""
+    resumes = _ingest(spark, root).select("topic", "partition", "offset", "resume_id")
+    return rs.attach_sources(resumes, read_table(spark, root, "resume_sources"))
+
+
 def employment_status(spark: SparkSession, root: str) -> DataFrame:
     return rs.employment_status(_ingest(spark, root))
 

@@ -22,11 +22,13 @@ from driftline.sources.tables import read_table, stream_messages, table_path
 from driftline.streaming import monitor as mon
 from driftline.streaming.runner import dedupe_stream, run_batches, sub
 
+FAILURE_ALERTS = ("tob", "gsystem", "resume_parse")
 EXPOSURE_AS_OF = "2025-03-10 12:00:00"
 
 
-def _log_stream(spark, root, source=None, max_files=None):
-    return stream_messages(spark, source or table_path(root, "log_messages"), max_files)
+def _log_stream(spark, root, source=None, max_files=None, services=None):
+    stream = stream_messages(spark, source or table_path(root, "log_messages"), max_files)
+    return stream if services is None else stream.where(F.col("service").isin(*services))
 
 
 def _feed_stream(spark, root, source=None, max_files=None):
@@ -89,11 +91,14 @@ def stream_tumbling_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failure_alert_monitor(spark: SparkSession, root: str, source: str | None = None,
-                          max_files: int | None = None) -> DataFrame:
-    """One alert per explicit failure of tob, gsystem and resume_parse; each becomes one outbox message."""
-    work = new_work_dir(spark, "failure_alert_monitor")
+                          max_files: int | None = None, work: str | None = None) -> DataFrame:
+    """One alert per explicit failure of tob, gsystem and resume_parse; each becomes one outbox message.
+
+    Passing the ``work`` folder of an earlier run resumes it from its checkpoint.
+    """
+    work = work or new_work_dir(spark, "failure_alert_monitor")
     rows, box = sub(work, "alerts"), sub(work, "outbox")
-    run_batches(dedupe_stream(_log_stream(spark, root, source, max_files)), mon.failure_alert_handler(box, rows),
+    run_batches(dedupe_stream(_log_stream(spark, root, source, max_files, FAILURE_ALERTS)), mon.failure_alert_handler(box, rows),
                 sub(work, "checkpoint"))
     return sinks.read_batches(spark, rows).drop("batch_id")
 
@@ -103,7 +108,7 @@ def bi_latency_monitor(spark: SparkSession, root: str, source: str | None = None
     """Daily BI totals and endpoint bands kept as per-batch deltas, summed on read."""
     work = new_work_dir(spark, "bi_latency_monitor")
     deltas = sub(work, "bi_deltas")
-    run_batches(dedupe_stream(_log_stream(spark, root, source, max_files)), mon.bi_handler(deltas),
+    run_batches(dedupe_stream(_log_stream(spark, root, source, max_files, ("bi", "bi_v2"))), mon.bi_handler(deltas),
                 sub(work, "checkpoint"))
     return mon.bi_summary(spark, deltas)
 
@@ -127,7 +132,7 @@ def api_traffic_replay(spark: SparkSession, root: str, sender=None, source: str
     """
     work = work or new_work_dir(spark, "api_traffic_replay")
     rows, box, sent = sub(work, "replays"), sub(work, "outbox"), sub(work, "delivered")
-    run_batches(dedupe_stream(_log_stream(spark, root, source, max_files)), mon.replay_handler(box, rows, sender, sent),
+    run_batches(dedupe_stream(_log_stream(spark, root, source, max_files, ("icdc_api",))), mon.replay_handler(box, rows, sender, sent),
                 sub(work, "checkpoint"))
     return sinks.read_batches(spark, rows).drop("batch_id").select(
         "topic", "partition", "offset", "payload", "message_id")
@@ -165,16 +170,20 @@ def position_address_enrichment(spark: SparkSession, root: str, source: str | No
 
     def handle(batch, batch_id):
         s = batch.sparkSession
-        book = (s.read.parquet(sub(dict_root, f"snapshot={batch_id - 1}")).drop("is_new") if batch_id > 0
-                and sinks.has_batches(s, sub(dict_root, f"snapshot={batch_id - 1}"))
-                else read_table(s, root, "address_book"))
-        areas, gaz = read_table(s, root, "areas"), read_table(s, root, "gazetteer")
+        book = sinks.latest_snapshot(s, dict_root, batch_id)
+        book = read_table(s, root, "address_book") if book is None else book.drop("is_new")
+        areas = read_table(s, root, "areas")
         stations, aliases = read_table(s, root, "stations"), read_table(s, root, "line_aliases")
         changes = feeds.parse_change_events(batch).persist()
         sinks.write_batch(geo.blank_address_rejects(changes, positions), bad, batch_id)
         changed = geo.changed_positions(changes, positions).persist()
-        matched = geo.match_addresses(changed, book, areas)
+        # New addresses join the dictionary first, so that their positions are linked in the same batch.
+        gaz = read_table(s, root, "gazetteer").join(changed.select("address").distinct(), "address", "left_semi").persist()
         regions = geo.match_region(gaz, areas)
+        unknown = geo.match_addresses(changed, book, areas).where("NOT known")
+        _overwrite(geo.extend_dictionary(book, geo.geocode(unknown, gaz), regions), sub(dict_root, f"snapshot={batch_id}"))
+        book = s.read.parquet(sub(dict_root, f"snapshot={batch_id}")).drop("is_new")
+        matched = geo.match_addresses(changed, book, areas)
         lines = geo.resolve_lines(stations, aliases)
         sinks.write_batch(geo.unmatched_lines(lines), review, batch_id)
         points = geo.gazetteer_points(gaz).where("NOT (lng = 0 AND lat = 0)")
@@ -182,16 +191,14 @@ def position_address_enrichment(spark: SparkSession, root: str, source: str | No
         latest = changed.groupBy("position_id").agg(F.max(F.struct("arrival_ts", "partition", "offset")).alias("_o"))
         doc = doc.join(latest, "position_id")
         sinks.write_batch(doc, docs, batch_id)
-        sinks.write_outbox(doc.select(*sinks.outbox_rows("document", F.col("position_id").cast("string"),
+        sinks.write_outbox(doc.select(*sinks.outbox_rows("document", F.to_json(F.struct("position_id", "_o")),
                                                          F.to_json(F.struct(*[c for c in doc.columns if c != "_o"])))),
                            box, batch_id)
-        previous = (s.read.parquet(sub(pa_root, f"snapshot={batch_id - 1}")) if batch_id > 0
-                    and sinks.has_batches(s, sub(pa_root, f"snapshot={batch_id - 1}")) else None)
+        previous = sinks.latest_snapshot(s, pa_root, batch_id)
         updates = geo.position_address_updates(changed, matched, keep_order=True)
         current = updates if previous is None else geo.upsert(previous, updates, ["position_id"], ["_order"])
         _overwrite(current, sub(pa_root, f"snapshot={batch_id}"))
-        grown = geo.extend_dictionary(book, geo.geocode(matched.where("NOT known"), gaz), regions)
-        _overwrite(grown, sub(dict_root, f"snapshot={batch_id}"))
+        gaz.unpersist()
         changed.unpersist()
         changes.unpersist()
 

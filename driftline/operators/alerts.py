@@ -7,12 +7,13 @@ service, key and window, so hot workers are reduced map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftline.functions.grouping import join_null_safe
 from driftline.functions.textfn import braced_detail, html_escape
 from driftline.functions.timefn import plus_seconds, utc_text, window_start
-from driftline.operators.requests import event_time
+from driftline.operators.requests import event_time, field
 from driftline.plans.profiles import (DETAIL_ALERT_EXCLUDED_CALLER, DETAIL_ALERT_SERVICE, FAILURE_ALERT_SERVICES,
                                       MINUTE_ALARM_COUNT, MINUTE_ALARM_LIMIT_MS, MINUTE_ALARM_SERVICES, PROFILES)
 
@@ -188,3 +189,31 @@ def render_alerts(alarms: DataFrame, label_columns=("service", "alarm_key", "fro
                        html_escape(F.coalesce(F.col("alarm_key"), F.lit(""))))
     return alarms.select("service", "alarm_key", "from_time", subject.alias("subject"),
                          html_table(alarms, label_columns, title).alias("html"))
+
+
+def incident_episodes(incidents: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Incidents of each worker joined into episodes while each comes at most ``gap_seconds`` after the one before.
+
+    Incidents in one time slot of that length always belong together, so gaps are looked for between slots: a busy
+    worker brings one row per slot to the ordering, however many incidents it has.
+    """
+    keys = ["service", "worker"]
+    rows = incidents.withColumn("_t", event_time()).withColumn("_slot", window_start(F.col("_t"), gap_seconds)) \
+        .withColumn("_err", field(F.col("fields"), "err_no"))
+    slots = rows.groupBy(*keys, "_slot").agg(F.min("_t").alias("_from"), F.max("_t").alias("_to"))
+    order = Window.partitionBy(*keys).orderBy("_slot")
+    before = F.lag("_to").over(order)
+    opens = before.isNull() | (F.unix_micros("_from") - F.unix_micros(before) > gap_seconds * 1_000_000)
+    slots = slots.withColumn("_new", F.when(opens, F.col("_from"))).select(
+        *keys, "_slot", F.last("_new", ignorenulls=True).over(order).alias("start_time"))
+    rows = join_null_safe(rows, slots, [*keys, "_slot"], "inner")
+    errors = (rows.where(F.col("_err").isNotNull()).groupBy(*keys, "start_time", "_err")
+              .agg(F.count(F.lit(1)).alias("_n"))
+              .groupBy(*keys, "start_time").agg(F.min(F.struct(-F.col("_n"), "_err"))["_err"].alias("top_err_no")))
+    out = rows.groupBy(*keys, "start_time").agg(
+        F.max("_t").alias("end_time"), F.count(F.lit(1)).alias("incidents"),
+        F.count_if(F.col("alarm_reason") == "slow").alias("slow_num"),
+        F.count_if(F.col("alarm_reason") == "failed").alias("failed_num"),
+        F.count_distinct("caller").alias("callers"), F.max("latency_ms").alias("max_latency_ms"))
+    return join_null_safe(out, errors, [*keys, "start_time"]).select(
+        *keys, "start_time", "end_time", "incidents", "slow_num", "failed_num", "callers", "max_latency_ms", "top_err_no")

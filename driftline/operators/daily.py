@@ -7,7 +7,7 @@ three outcome levels cost one shuffle of partial counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.plans.profiles import by_service, services_where
@@ -97,6 +97,20 @@ def daily_latency_bands(requests: DataFrame, edges=BAND_EDGES) -> DataFrame:
             .agg(*band_counts(F.col("latency_ms"), edges)))
 
 
+def daily_latency_percentiles(requests: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+    """Exact latency percentiles per service, day and worker: the value at position ceil(p * requests).
+
+    Requests are first counted per distinct latency, so a busy worker is reduced before its values are put in order.
+    """
+    keys = ["service", "day", "worker"]
+    counts = dated(requests).groupBy(*keys, "latency_ms").agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+    placed = counts.withColumn("_upto", F.sum("_n").over(group.orderBy("latency_ms"))).withColumn(
+        "_all", F.sum("_n").over(group))
+    return placed.groupBy(*keys).agg(F.max("_all").alias("requests"), *[
+        F.min(F.when(100 * F.col("_upto") >= p * F.col("_all"), F.col("latency_ms"))).alias(f"p{p}_ms") for p in percents])
+
+
 def daily_host_load(requests: DataFrame, host_suffix: str = DEFAULT_HOST_SUFFIX) -> DataFrame:
     """Requests per known host for the services that count hosts; unknown hosts are not counted."""
     services = services_where(lambda p: p.counts_hosts)

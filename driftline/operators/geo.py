@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.geofn import METRES_PER_DEGREE, haversine_m, lat_cell, lng_cell, lng_cell_deg
-from driftline.functions.grouping import broadcast_if_small, latest_per_key, positions_in_groups, top_k_per_group
+from driftline.functions.grouping import broadcast_if_small, join_null_safe, latest_per_key, positions_in_groups, top_k_per_group
 from driftline.functions.textfn import strip_white_space
 
 REGION_SUFFIXES = "省市区县"  # province, city, district and county suffixes removed before matching
@@ -169,7 +169,7 @@ def match_region(places: DataFrame, areas: DataFrame) -> DataFrame:
         if parent_col is not None:
             cond = cond & (F.col(parent_col) == F.col("parent_id"))
         hits = df.join(cand, cond, "inner").groupBy(*keys).agg(F.max("id").alias(out_col))
-        return df.join(hits, keys, "left")
+        return join_null_safe(df, hits, keys)
 
     p = step(base, 1, "_p", None, "_pid")
     c = step(p, 2, "_c", "_pid", "_cid")
@@ -187,7 +187,7 @@ def nearby(points: DataFrame, stations: DataFrame, radius_m: int = RADIUS_M, k:
     width grows with latitude; each point probes the 3 x 3 neighbouring
     cells, so only nearby pairs are ever formed.
     """
-    deg = radius_m / METRES_PER_DEGREE * 1.0001
+    deg = (radius_m + 0.5) / METRES_PER_DEGREE * 1.0001  # distances are rounded to whole metres
     st = stations.select("station_id", F.col("name").alias("station_name"), F.col("lng").alias("s_lng"),
                          F.col("lat").alias("s_lat"))
     st = st.withColumn("_band", lat_cell(F.col("s_lat"), deg))
@@ -249,7 +249,7 @@ def extend_dictionary(book: DataFrame, geocoded: DataFrame, regions: DataFrame)
     not added again.
     """
     found = geocoded.where(F.col("found")).join(book.select(F.col("name").alias("address")), "address", "left_anti")
-    with_region = found.join(regions, ["province", "city", "district"], "left").select(
+    with_region = join_null_safe(found, regions, ["province", "city", "district"]).select(
         "address", F.coalesce("region_id", F.lit(0)).cast("int").alias("region_id"))
     top = book.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max")).first()["_max"]
     numbered = positions_in_groups(with_region, [], ["address"])
@@ -260,13 +260,27 @@ def extend_dictionary(book: DataFrame, geocoded: DataFrame, regions: DataFrame)
     return old.unionByName(new)
 
 
+def link_positions(changed: DataFrame, matched: DataFrame, grown: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest event of each position with its address in the ``grown`` dictionary, and the positions without one."""
+    latest = latest_per_key(changed.select("position_id", "corporation_id", "address", "arrival_ts", "partition",
+                                           "offset"), ["position_id"], ["arrival_ts", "partition", "offset"])
+    known = matched.where("known").select("address", "address_id", "region_id", F.lit(False).alias("is_new"))
+    added = grown.where("is_new").select(F.col("name").alias("address"), F.col("id").alias("address_id"), "region_id",
+                                         "is_new")
+    linked = latest.join(known.unionByName(added), "address", "left").select(
+        "position_id", "corporation_id", "address", "address_id", F.col("region_id").cast("int").alias("region_id"),
+        "is_new")
+    return (linked.where(F.col("address_id").isNotNull()),
+            linked.where(F.col("address_id").isNull()).select("position_id", "corporation_id", "address"))
+
+
 def transit_documents(changed: DataFrame, matched: DataFrame, gazetteer: DataFrame, regions: DataFrame,
                       stations_near: DataFrame, lines: DataFrame) -> DataFrame:
     """One document per changed position (latest event) with region, point, stations and lines."""
     latest = latest_per_key(changed.select("position_id", "corporation_id", "address", "arrival_ts", "partition",
                                            "offset"), ["position_id"], ["arrival_ts", "partition", "offset"])
     points = gazetteer_points(gazetteer)
-    geo = points.join(regions, ["province", "city", "district"], "left").select(
+    geo = join_null_safe(points, regions, ["province", "city", "district"]).select(
         "address", "lng", "lat", F.col("region_id").alias("_geo_region"))
     info = (lines.where(F.col("metro_id").isNotNull())
             .groupBy("station_id").agg(F.sort_array(F.collect_list(F.struct("line_pos", F.col("station_id").alias("tid"),

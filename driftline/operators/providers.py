@@ -1,25 +1,50 @@
 """Apply a user's model or remote service to every row of a table.
 
-The provider runs inside ``mapInPandas``: one client per task, Arrow batches
-in and out, and a failure becomes an ``error`` value instead of failing the
-job.  A reply that raises or comes back empty is retried up to ``attempts``
-times.
+The provider runs inside ``mapInArrow``: one client per task, and the columns
+it does not read pass through unchanged.  A failure becomes an ``error`` value
+instead of failing the job.  A call that raises, exceeds its time limit or
+comes back empty is retried up to ``attempts`` times.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import threading
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 
+def within(seconds: float | None, call, value):
+    """``call(value)``, given up with a TimeoutError after ``seconds``; the call itself may go on in its thread."""
+    if seconds is None:
+        return call(value)
+    reply = {}
+
+    def run():
+        try:
+            reply["value"] = call(value)
+        except Exception as exc:
+            reply["error"] = exc
+
+    worker = threading.Thread(target=run, daemon=True)
+    worker.start()
+    worker.join(seconds)
+    if worker.is_alive():
+        raise TimeoutError(f"no reply within {seconds:g} s")
+    if "error" in reply:
+        raise reply["error"]
+    return reply["value"]
+
+
 def apply_provider(df: DataFrame, make_provider, input_col: str, attempts: int = 4,
-                   result_type=StringType()) -> DataFrame:
+                   result_type=StringType(), time_limit: float | None = 10.0) -> DataFrame:
     """``df`` plus ``result``, ``error`` and ``attempts`` columns.
 
     ``make_provider()`` is called once per task on the executors and returns
     ``call(value) -> result``; an exception or an empty result counts as a
-    failed attempt.
+    failed attempt, and so does a call that takes over ``time_limit`` seconds.
     """
     schema = StructType(df.schema.fields + [StructField("result", result_type), StructField("error", StringType()),
                                             StructField("attempts", IntegerType())])
@@ -28,12 +53,12 @@ def apply_provider(df: DataFrame, make_provider, input_col: str, attempts: int =
         call = make_provider()
         for batch in batches:
             results, errors, tries = [], [], []
-            for value in batch[input_col]:
+            for value in batch.column(input_col).to_pylist():
                 res, err, n = None, None, 0
                 while n < attempts:
                     n += 1
                     try:
-                        res = call(value)
+                        res = within(time_limit, call, value)
                         err = None
                         if res not in (None, ""):
                             break
@@ -45,13 +70,12 @@ def apply_provider(df: DataFrame, make_provider, input_col: str, attempts: int =
                 results.append(res)
                 errors.append(err)
                 tries.append(n)
-            out = batch.copy()
-            out["result"] = pd.Series(results, dtype="object")
-            out["error"] = pd.Series(errors, dtype="object")
-            out["attempts"] = pd.Series(tries, dtype="int32")
-            yield out
+            yield (batch.append_column("result", pa.array(results, arrow_type))
+                   .append_column("error", pa.array(errors, pa.string()))
+                   .append_column("attempts", pa.array(tries, pa.int32())))
 
-    return df.mapInPandas(run, schema)
+    arrow_type = to_arrow_type(result_type)
+    return df.mapInArrow(run, schema)
 
 
 def province_prefix_model():

@@ -136,7 +136,8 @@ def requests(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     typed = type_fields(parsed_lines(messages))
     if dedupe:
-        typed = typed.dropDuplicates(MESSAGE_KEY)
+        # Copies share their service; naming it lets a filter on services pass the dedup and reach the scan.
+        typed = typed.dropDuplicates([*MESSAGE_KEY, "service"])
     return typed.where(F.col("n_fields") > 0).drop("n_fields")
 
 

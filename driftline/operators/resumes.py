@@ -425,8 +425,7 @@ def tagger_requests(resumes: DataFrame, behavior: DataFrame, quality: DataFrame)
                    ("industry", "industry_name")],
     }
     base = resumes.join(behavior.select(*key, "times_deliver", "times_update", "history"), key, "left") \
-        .join(quality.drop("topic", "partition", "offset").withColumnRenamed("resume_id", "_rid"),
-              F.col("resume_id") == F.col("_rid"), "left")
+        .join(quality.drop("resume_id").withColumn("_scored", F.lit(True)), ["topic", "partition", "offset"], "left")
     has_work = F.coalesce(F.size("work") > 0, F.lit(False))
     bodies = {t: (has_work, F.to_json(F.struct(entries("work", f).alias("works")))) for t, f in works_of.items()}
     bodies["cv_entity"] = (has_work, F.to_json(F.struct(
@@ -439,7 +438,7 @@ def tagger_requests(resumes: DataFrame, behavior: DataFrame, quality: DataFrame)
     whole = F.to_json(F.struct("basic", "work", "education", "language", "certificate", "project", "contact"))
     bodies["cv_feature"] = (F.lit(True), whole)
     bodies["cv_workyear"] = (F.lit(True), F.to_json(F.struct("work", "education")))
-    bodies["cv_quality"] = (F.col("_rid").isNotNull(), F.to_json(F.struct(
+    bodies["cv_quality"] = (F.col("_scored").isNotNull(), F.to_json(F.struct(
         "corpnames", "funcids", "ranktitleid", "schoolid", "workexpyears", "degreeid")))
     bodies["cv_language"] = (F.coalesce(F.size("language") > 0, F.lit(False)), F.to_json(F.struct(
         entries("language", [("certificate", "certificate"), ("name", "name"), ("level", "level")])

@@ -63,10 +63,10 @@ def edit_join(left: DataFrame, left_col: str, right: DataFrame, right_col: str,
 
     cand = prefix(l_rows, "_l").join(prefix(r_rows, "_r"), ["_ch", "_occ"]).select("_l", "_r").distinct()
     lmax = F.greatest(F.length("_l"), F.length("_r"))
-    scored = (cand.where(F.abs(F.length("_l") - F.length("_r")) <= lmax * (1 - threshold))
+    scored = (cand.where(1000 * F.abs(F.length("_l") - F.length("_r")) <= lmax * (1000 - scale))
               .withColumn("_lev", F.levenshtein("_l", "_r")))
     sim = 1 - F.col("_lev") / lmax
-    hits = scored.withColumn("similarity", sim).where(F.col("similarity") >= threshold)
+    hits = scored.where(1000 * F.col("_lev") <= lmax * (1000 - scale)).withColumn("similarity", sim)
     return hits.join(rt, "_r").select(F.col("_l").alias(left_col), *right_keep, F.col("_r").alias(right_col),
                                       "similarity")
 

@@ -100,9 +100,25 @@ def write_snapshot(df: DataFrame, target_root: str, version: int) -> str:
     return path
 
 
-def write_shards(df: DataFrame, target: str, shard_col: str) -> None:
+def latest_snapshot(spark: SparkSession, target_root: str, below: int) -> DataFrame | None:
+    """The newest finished snapshot with a version under ``below``, or None."""
+    if not has_batches(spark, target_root):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(target_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(root)]
+    for version in sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("snapshot=")), reverse=True):
+        path = posixpath.join(target_root, f"snapshot={version}")
+        if version < below and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            return spark.read.parquet(path)
+    return None
+
+
+def write_shards(df: DataFrame, target: str, shard_col: str, tasks_per_shard: int = 16) -> None:
     """Write rows into one folder per shard (``shard_col=N``), so each shard database loads its own part."""
-    df.repartition(shard_col).write.mode("overwrite").partitionBy(shard_col).parquet(target)
+    slices = F.pmod(F.xxhash64(*df.columns), F.lit(tasks_per_shard))
+    df.repartition(shard_col, slices).write.mode("overwrite").partitionBy(shard_col).parquet(target)
 
 
 def _latest_compaction(spark: SparkSession, target: str) -> int | None:

@@ -11,14 +11,28 @@ from driftline.functions.grouping import broadcast_if_small
 from driftline.sources.tables import MESSAGE_KEY
 
 
-def replay_starts(messages: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
-    """Start offset per topic partition: the saved one, unless absent or expired, else the earliest retained."""
-    earliest = messages.groupBy("topic", "partition").agg(F.min("offset").alias("earliest"))
-    saved = (offsets.where(F.col("group_id") == F.lit(group_id))
-             .groupBy("topic", "partition").agg(F.max("offset").alias("saved")))
-    start = F.when(F.col("saved").isNotNull() & (F.col("saved") >= F.col("earliest")), F.col("saved")) \
-        .otherwise(F.col("earliest"))
-    return earliest.join(saved, ["topic", "partition"], "left").select("topic", "partition", start.alias("start"))
+def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """How many retained messages each group has yet to read, per partition of the topics it follows.
+
+    A saved offset below the earliest retained message is ``expired``: messages may be lost, and all that are left
+    are unread.  Saved offsets are one row per group and partition, so they meet the messages in a broadcast join
+    after a size check.
+    """
+    saved = offsets.groupBy("group_id", "topic", "partition").agg(F.max("offset").alias("saved_offset"))
+    held = messages.select(*MESSAGE_KEY).distinct()
+    ranges = held.groupBy("topic", "partition").agg(
+        F.min("offset").alias("earliest_offset"), (F.max("offset") + 1).alias("end_offset"),
+        F.count(F.lit(1)).alias("_all"))
+    ahead = (held.join(broadcast_if_small(saved), ["topic", "partition"])
+             .groupBy("group_id", "topic", "partition").agg(F.count_if(F.col("offset") >= F.col("saved_offset")).alias("_left")))
+    rows = (ranges.join(saved.select("group_id", "topic").distinct(), "topic")
+            .join(saved, ["group_id", "topic", "partition"], "left").join(ahead, ["group_id", "topic", "partition"], "left"))
+    status = (F.when(F.col("saved_offset").isNull(), "unsaved")
+              .when(F.col("saved_offset") < F.col("earliest_offset"), "expired")
+              .when(F.col("saved_offset") > F.col("end_offset"), "ahead").otherwise("current"))
+    return rows.withColumn("status", status).select(
+        "group_id", "topic", "partition", "saved_offset", "earliest_offset", "end_offset", "status",
+        F.when(F.col("status").isin("unsaved", "expired"), F.col("_all")).otherwise(F.col("_left")).alias("lag"))
 
 
 def replay_from_offsets(messages: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:

@@ -1,9 +1,7 @@
 """Starting, finishing and flushing streaming queries.
 
-Streams read messages with the declared schema, drop redeliveries with a
-watermarked dedup on ``(topic, partition, offset, arrival_ts)`` (copies are
-identical rows, so they share their arrival time and the dedup state stays
-bounded), and either hand each micro-batch to idempotent sinks or keep a
+Streams read messages with the declared schema, drop redeliveries by
+``(topic, partition, offset)``, and either hand each micro-batch to idempotent sinks or keep a
 Spark-managed windowed aggregate.
 """
 
@@ -14,11 +12,15 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEDUP_DELAY = "1 hour"
 
+def dedupe_stream(messages: DataFrame, delay: str | None = None) -> DataFrame:
+    """Drop redelivered messages across micro-batches; every message counts once, in whatever order they are read.
 
-def dedupe_stream(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered messages across micro-batches with bounded state."""
+    The keys seen stay in the state store.  A live topic that is read in the order of arrival can bound that state
+    with ``delay``, the longest time after which a message is delivered again; messages further behind are dropped.
+    """
+    if delay is None:
+        return messages.dropDuplicates(["topic", "partition", "offset"])
     return messages.withWatermark("arrival_ts", delay).dropDuplicates(["topic", "partition", "offset", "arrival_ts"])
 
 
@@ -69,11 +71,3 @@ def state_rows(spark: SparkSession, checkpoint: str, key_field: str = "window")
 
 def sub(root: str, name: str) -> str:
     return posixpath.join(root, name)
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)
