@@ -56,7 +56,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     copy; an empty table gives an empty one.  Columns of ``docs`` named like the new ones are replaced.
     """
     order = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"))
-    sized = docs.withColumns({"size": word_count(), "_order": order})
+    sized = docs.withColumns({"size": word_count(), "_order": order, "_tie": F.xxhash64("text")})
     totals = sized.groupBy("source").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("size").alias("source_size"))
     targets = (source_targets(totals, weights, share, most)
                .withColumn("_buckets", F.ceil(F.col("n_docs") / BUCKET_ROWS))
@@ -71,15 +71,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     starts = (placed.groupBy("_source", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
               .select(F.col("_source").alias("_s"), F.col("_bucket").alias("_b"),
                       F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
-    inside = Window.partitionBy("_source", "_bucket").orderBy("size", "_order", *([F.xxhash64("text")]
-                                                                                  if "text" in docs.columns else []))
+    inside = Window.partitionBy("_source", "_bucket").orderBy("size", "_order", "_tie")
     rank = F.col("_before") + F.col("_row")
     passed = lambda n: F.floor((F.col("_offset") + F.col("_rate") * n) / F.lit(UNIT))
     return (placed.withColumn("_row", F.row_number().over(inside))
             .join(starts, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_bucket") == F.col("_b")))
             .withColumn("copies", (passed(rank) - passed(rank - 1)).cast("int"))
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .drop("_order", "_source", "_buckets", "_rate", "_offset", "_bucket", "_row", "_s", "_b", "_before"))
+            .drop("_order", "_tie", "_source", "_buckets", "_rate", "_offset", "_bucket", "_row", "_s", "_b", "_before"))
 
 
 def take_copies(mixed: DataFrame, columns: list[str]) -> DataFrame:
