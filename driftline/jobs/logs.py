@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from driftline.operators import alerts, archive, daily, feeds, metrics
 from driftline.operators import requests as rq
+from driftline.session import new_work_dir
 from driftline.sinks import tables as sinks
 from driftline.sources import offsets
-from driftline.sources.tables import read_log_topic, read_messages, read_table, table_path
+from driftline.sources.tables import MESSAGE_KEY, read_log_topic, read_messages, read_table, table_path
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -31,8 +32,10 @@ def parse_request_fields(spark: SparkSession, root: str) -> DataFrame:
     return rq.parse_request_fields(_messages(spark, root))
 
 
-def reject_split(spark: SparkSession, root: str) -> DataFrame:
-    return rq.reject_split(_messages(spark, root))
+def reject_split(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Monitored lines that cannot become requests, appended to a reject table (by default a new one)."""
+    rejects = rq.reject_split(_messages(spark, root))
+    return sinks.append_rows(rejects, table or new_work_dir(spark, "rejects")).dropDuplicates(MESSAGE_KEY)
 
 
 def typed_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -151,8 +154,10 @@ def daily_service_health(spark: SparkSession, root: str) -> DataFrame:
     return daily.daily_service_health(req, alerts.incidents(req), alarm_days)
 
 
-def incident_archive_cells(spark: SparkSession, root: str) -> DataFrame:
-    return archive.current_cells(archive.incident_cells(alerts.incidents(_requests(spark, root))))
+def incident_archive_cells(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The current cells of an incident archive, after all cell versions of these messages are appended to it."""
+    cells = archive.incident_cells(alerts.incidents(_requests(spark, root)))
+    return archive.current_cells(sinks.append_rows(cells, table or new_work_dir(spark, "incident_cells")))
 
 
 def archive_query(spark: SparkSession, root: str) -> DataFrame:
@@ -175,14 +180,29 @@ def replay_from_offsets(spark: SparkSession, root: str, group_id: str = "monitor
     return offsets.replay_from_offsets(_messages(spark, root), saved, group_id)
 
 
-def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
-    """Alarms, per-failure alerts and replay payloads as one outbox with stable message ids."""
+def alert_outbox(spark: SparkSession, root: str, sender=None, work: str | None = None) -> DataFrame:
+    """Alarms, per-failure alerts and replay payloads written to an outbox with stable message ids.
+
+    ``sender(batch)`` sends a pandas DataFrame of messages on the executors and returns the ids it sent.  The ids are
+    kept in ``work``, so a later run with the same folder sends only what is still open.
+    """
+    work = work or new_work_dir(spark, "alert_outbox")
+    box = sinks.append_rows(_outbox_messages(spark, root), f"{work}/outbox").dropDuplicates(["message_id"])
+    if sender is not None:
+        sent = f"{work}/delivered"
+        done = spark.read.parquet(sent) if sinks.has_batches(spark, sent) else None
+        sinks.append_rows(sinks.deliver(box, sender, done), sent)
+    return box
+
+
+def _outbox_messages(spark: SparkSession, root: str) -> DataFrame:
     req = _requests(spark, root)
-    alarm = alerts.alarm_slow_requests(req).select(*sinks.outbox_rows(
-        "alarm", sinks.alarm_key(), F.lit(None).cast("string")))
+    slow = F.concat(F.col("slow_count").cast("string"), F.lit(" slow calls: "), sinks.alarm_key())
+    alarm = alerts.alarm_slow_requests(req).select(*sinks.outbox_rows("alarm", sinks.alarm_key(), slow))
     fail = alerts.alert_each_failure(req).select("topic", "partition", "offset").unionByName(
         alerts.alert_failure_with_detail(req).select("topic", "partition", "offset"))
-    fail = fail.select(*sinks.outbox_rows("failure_alert", sinks.position_key(), F.lit(None).cast("string")))
+    fail = fail.select(*sinks.outbox_rows(
+        "failure_alert", sinks.position_key(), F.concat(F.lit("Failed call: "), sinks.position_key())))
     replay = feeds.select_replay_requests(_messages(spark, root)).select(*sinks.outbox_rows(
         "replay", sinks.position_key(), F.col("payload")))
     return alarm.unionByName(fail).unionByName(replay)
@@ -463,11 +483,12 @@ def _replay_sql() -> str:
 
 
 ALERT_OUTBOX_SQL = f"""
-SELECT 'alarm' AS kind, k AS source_key, sha256('alarm' || chr(1) || k) AS message_id, CAST(NULL AS VARCHAR) AS body
-FROM (SELECT service || '|' || alarm_key || '|' || strftime(timezone('UTC', from_time), '%Y-%m-%d %H:%M:%S') AS k
+SELECT 'alarm' AS kind, k AS source_key, sha256('alarm' || chr(1) || k) AS message_id,
+    slow_count || ' slow calls: ' || k AS body
+FROM (SELECT slow_count, service || '|' || alarm_key || '|' || strftime(timezone('UTC', from_time), '%Y-%m-%d %H:%M:%S') AS k
       FROM ({ALARM_SLOW_REQUESTS_SQL}))
 UNION ALL
-SELECT 'failure_alert', k, sha256('failure_alert' || chr(1) || k), NULL
+SELECT 'failure_alert', k, sha256('failure_alert' || chr(1) || k), 'Failed call: ' || k
 FROM (SELECT topic || ':' || "partition" || ':' || "offset" AS k FROM ({ALERT_EACH_FAILURE_SQL})
       UNION ALL SELECT topic || ':' || "partition" || ':' || "offset" FROM ({ALERT_FAILURE_WITH_DETAIL_SQL}))
 UNION ALL

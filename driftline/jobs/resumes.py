@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.operators import resumes as rs
+from driftline.session import new_work_dir
+from driftline.sinks import tables as sinks
 from driftline.sources.tables import read_messages, read_table, table_path
 
 AS_OF_YEAR, AS_OF_MONTH = 2025, 3
@@ -19,13 +21,16 @@ def _results(spark, root):
     return rs.tagger_results(read_table(spark, root, "tagger_replies"))
 
 
-def decode_resume_archive(spark: SparkSession, root: str) -> DataFrame:
-    return rs.decode_archive(read_table(spark, root, "resume_store"))
+def decode_resume_archive(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """The documents of all stored resumes; those that cannot be decoded are appended to the ``rejects`` table."""
+    decoded = sinks.append_rows(rs.decode_archive(read_table(spark, root, "resume_store")),
+                                new_work_dir(spark, "decoded_resumes"))
+    sinks.append_rows(rs.undecodable(decoded), rejects or new_work_dir(spark, "resume_rejects"))
+    return decoded
 
 
 def export_resumes(spark: SparkSession, root: str) -> DataFrame:
-    store = read_table(spark, root, "resume_store")
-    return rs.export_resumes(store, rs.decode_archive(store))
+    return rs.export_resumes(read_table(spark, root, "resume_store"))
 
 
 def attach_behavior(spark: SparkSession, root: str) -> DataFrame:
@@ -106,8 +111,7 @@ def resume_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def resume_archive_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Stored resumes whose compressed document cannot be decoded, with the reason, for review."""
-    decoded = rs.decode_archive(read_table(spark, root, "resume_store"))
-    return decoded.where("decode_status = 'failed'").select("id", F.lit("undecodable_document").alias("reject_reason"))
+    return rs.undecodable(rs.decode_archive(read_table(spark, root, "resume_store")))
 
 
 def resume_tags(spark: SparkSession, root: str) -> DataFrame:

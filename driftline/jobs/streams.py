@@ -114,14 +114,19 @@ def bi_latency_monitor(spark: SparkSession, root: str, source: str | None = None
 
 
 def exposure_pair_counter(spark: SparkSession, root: str, as_of: str = EXPOSURE_AS_OF, source: str | None = None,
-                          max_files: int | None = None) -> DataFrame:
-    """Live pair counters at ``as_of`` from the exposure stream (arrivals up to ``as_of``)."""
+                          max_files: int | None = None, export: str | None = None) -> DataFrame:
+    """Live pair counters at ``as_of`` from the exposure stream (arrivals up to ``as_of``).
+
+    They are also written as key, value and expiry to the new folder ``export``.
+    """
     work = new_work_dir(spark, "exposure_pair_counter")
     deltas = sub(work, "pair_deltas")
     cutoff = utc_literal(as_of)
     stream = dedupe_stream(_feed_stream(spark, root, source, max_files)).where(F.col("arrival_ts") <= cutoff)
     run_batches(stream, mon.exposure_handler(deltas), sub(work, "checkpoint"))
-    return feeds.live_pair_counters(mon.exposure_counters(spark, deltas), cutoff)
+    live = feeds.live_pair_counters(mon.exposure_counters(spark, deltas), cutoff)
+    mon.export_exposures(live).write.parquet(export or sub(work, "export"))
+    return live
 
 
 def api_traffic_replay(spark: SparkSession, root: str, sender=None, source: str | None = None,

@@ -357,12 +357,16 @@ def decode_archive(store: DataFrame, column: str = "compress") -> DataFrame:
 EXPORTED_TAGS = ("cv_trade", "cv_tag", "cv_title", "cv_feature", "cv_education", "cv_degree", "cv_entity")
 
 
-def export_resumes(store: DataFrame, decoded: DataFrame) -> DataFrame:
+def undecodable(decoded: DataFrame) -> DataFrame:
+    """The ids whose document could not be decoded, with a reject reason."""
+    return decoded.where("decode_status = 'failed'").select("id", F.lit("undecodable_document").alias("reject_reason"))
+
+
+def export_resumes(store: DataFrame) -> DataFrame:
     """Resumes with their decoded document, a formatted update time ('0' when unknown) and seven tags."""
-    out = store.join(decoded.select("id", "document"), "id", "left")
     tags = F.col("tags")
-    return out.select(
-        F.col("id").alias("resume_id"), F.col("document").alias("resume_data"),
+    return store.select(
+        F.col("id").alias("resume_id"), inflate_documents(F.col("compress"))["document"].alias("resume_data"),
         F.coalesce(utc_text(F.col("resume_updated_at")), F.lit("0")).alias("resume_updated_at"), "work_experience",
         *[F.get_json_object(tags, f"$.{t}").alias(t) for t in EXPORTED_TAGS])
 

@@ -12,6 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.functions.grouping import latest_per_key
 from driftline.functions.timefn import utc_text
 
 
@@ -40,9 +41,27 @@ def merge_counters(deltas: DataFrame, keys: list[str], value: str = "value") ->
     return deltas.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
+def append_rows(df: DataFrame, table: str) -> DataFrame:
+    """Append ``df`` to a parquet table and return the whole table.
+
+    A failed append leaves no rows.  One that is run again after it finished adds its rows again, so readers
+    of such a table drop copies by its key.
+    """
+    df.write.mode("append").parquet(table)
+    return df.sparkSession.read.schema(df.schema).parquet(table)
+
+
 def counter_key(cols: list[str]) -> F.Column:
-    """A flat text key for exporting a counter to a key-value store."""
-    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+    r"""A flat text key for exporting a counter to a key-value store.
+
+    Parts are joined by ``|``; inside a part, ``\`` and ``|`` are escaped by ``\``, and null is ``\N``, so that
+    two counters never share a key.
+    """
+    def part(c):
+        escaped = F.replace(F.replace(F.col(c).cast("string"), F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
+        return F.coalesce(escaped, F.lit("\\N"))
+
+    return F.concat_ws("|", *[part(c) for c in cols])
 
 
 def message_id(kind: F.Column, source_key: F.Column) -> F.Column:
@@ -70,8 +89,9 @@ def write_outbox(df: DataFrame, target: str, batch_id: int) -> None:
 
 
 def read_outbox(spark: SparkSession, target: str) -> DataFrame:
-    """Each message id once, whatever batches were replayed."""
-    return read_batches(spark, target).drop("batch_id").dropDuplicates(["message_id"])
+    """Each message id once, with the body of the last batch that wrote it."""
+    latest = latest_per_key(read_batches(spark, target), ["message_id"], ["batch_id"])
+    return latest.select("kind", "source_key", "message_id", "body")
 
 
 def deliver(outbox: DataFrame, sender, delivered: DataFrame | None = None) -> DataFrame:

@@ -10,13 +10,15 @@ the final tables independent of how the stream was split into batches.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.operators import alerts, archive, daily, feeds, metrics
 from driftline.operators import requests as rq
-from driftline.functions.timefn import plus_seconds
+from driftline.functions.grouping import join_null_safe
+from driftline.functions.timefn import plus_seconds, utc_text
 from driftline.sinks import tables as sinks
 from driftline.streaming.runner import dedupe_stream, run_batches, run_to_files, state_rows, sub
 
@@ -68,16 +70,17 @@ def monitor_handler(tables: MonitorTables, fail_at_batch: int | None = None, com
         spark = batch.sparkSession
         batch = batch.persist()
         req = rq.requests(batch, dedupe=False).persist()
-        slow_batch = alerts.slow_alarm_counts(req).persist()
+        slow, failed = alerts.slow_alarm_counts(req).persist(), alerts.failed_alarm_counts(req).persist()
+        bad = alerts.bad_alarm_counts(req).persist()
         inc = alerts.incidents(req)
         write_all([
             (metrics.window_sums(req, WINDOW_KEYS), tables.window_sums),
             (daily.daily_outcome_rollup(req), tables.outcome_deltas),
             (daily.daily_latency_bands(req), tables.band_deltas),
             (daily.daily_host_load(req), tables.host_deltas),
-            (slow_batch, tables.slow_alarm_deltas),
-            (alerts.failed_alarm_counts(req), tables.failed_alarm_deltas),
-            (alerts.bad_alarm_counts(req), tables.bad_alarm_deltas),
+            (slow, tables.slow_alarm_deltas),
+            (failed, tables.failed_alarm_deltas),
+            (bad, tables.bad_alarm_deltas),
             (inc.select(*alerts.INCIDENT_COLUMNS), tables.incidents),
             (archive.incident_cells(inc), tables.cells),
             (rq.reject_split(batch, dedupe=False), tables.rejects),
@@ -85,16 +88,14 @@ def monitor_handler(tables: MonitorTables, fail_at_batch: int | None = None, com
         if fail_at_batch is not None and batch_id == fail_at_batch and not state["failed"]:
             state["failed"] = True
             raise RuntimeError(f"injected failure while writing batch {batch_id}")
-        touched = slow_batch.where(F.col("slow_count") > 0).select("service", "alarm_key", "from_time")
-        span = touched.agg(F.min("from_time").alias("lo"), F.max("from_time").alias("hi")).first()
-        alarms = slow_alarms(spark, tables, span["lo"], span["hi"]).join(
-            touched, ["service", "alarm_key", "from_time"], "left_semi")
-        sinks.write_outbox(alarms.select(*sinks.outbox_rows("alarm", sinks.alarm_key(),
-                                                             F.to_json(F.struct(*alarms.columns)))),
-                           tables.outbox, batch_id)
-        slow_batch.unpersist()
-        req.unpersist()
-        batch.unpersist()
+        mail = [alarm_messages(spark, "alarm", slow, tables.slow_alarm_deltas, ["service", "alarm_key"], "slow_count"),
+                alarm_messages(spark, "failed_alarm", failed, tables.failed_alarm_deltas,
+                               ["service", "caller", "worker"], "failed_count"),
+                alarm_messages(spark, "slow_or_failed_alarm", bad, tables.bad_alarm_deltas, ["caller", "worker"],
+                               "bad_count")]
+        sinks.write_outbox(reduce(DataFrame.unionByName, mail), tables.outbox, batch_id)
+        for cached in (slow, failed, bad, req, batch):
+            cached.unpersist()
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_tables(spark, tables, batch_id)
 
@@ -143,6 +144,20 @@ def slow_alarms(spark, tables, lo=None, hi=None):
         "service", "alarm_key", "from_time", "end_time", "slow_count")
 
 
+def alarm_messages(spark, kind: str, counts: DataFrame, deltas: str, keys: list[str], count_col: str) -> DataFrame:
+    """Outbox messages of the alarms in windows that ``counts`` (one batch) adds to, with their counts over all batches.
+
+    An alarm whose count grows in a later batch keeps its message id.
+    """
+    touched = counts.where(F.col(count_col) > 0).select(*keys, "from_time")
+    span = touched.agg(F.min("from_time").alias("lo"), F.max("from_time").alias("hi")).first()
+    fired = join_null_safe(_alarms(spark, deltas, keys, count_col, span["lo"], span["hi"]), touched,
+                           [*keys, "from_time"], "left_semi")
+    body = F.to_json(F.struct(*keys, "from_time", "end_time", count_col))
+    source = sinks.alarm_key() if kind == "alarm" else sinks.counter_key([*keys, "_start"])
+    return fired.withColumn("_start", utc_text(F.col("from_time"))).select(*sinks.outbox_rows(kind, source, body))
+
+
 def failed_alarms(spark, tables):
     return _alarms(spark, tables.failed_alarm_deltas, ["service", "caller", "worker"], "failed_count").select(
         "service", "caller", "worker", "from_time", "end_time", "failed_count")
@@ -297,6 +312,12 @@ def exposure_counters(spark, deltas):
                                                        F.min("first_seen").alias("first_seen"))
 
 
+def export_exposures(counters: DataFrame) -> DataFrame:
+    """Live pair counters as ``(key, value, expires_at)`` rows for a key-value store."""
+    return counters.select(sinks.counter_key(["job_id", "resume_id", "day"]).alias("key"),
+                           F.col("exposures").alias("value"), "expires_at")
+
+
 def replay_handler(outbox: str, rows_out: str, sender=None, delivered: str | None = None):
     def handle(batch, batch_id):
         sel = feeds.select_replay_requests(batch).withColumn(
