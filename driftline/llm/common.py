@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.session import new_work_dir
@@ -18,6 +19,18 @@ SPACE_RUN = r"[\x20\x09-\x0D]+"
 
 BLOCK_BYTES = 1 << 20
 CHUNK_BYTES = 1 << 22
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python in Arrow batches of about CHUNK_BYTES, so that a task never holds a whole file split twice."""
+    before = spark.conf.get(BATCH_LIMIT)
+    spark.conf.set(BATCH_LIMIT, CHUNK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_LIMIT, before)
 
 
 def work_table(df: DataFrame, name: str) -> DataFrame:
@@ -26,7 +39,8 @@ def work_table(df: DataFrame, name: str) -> DataFrame:
     It cuts the lineage: executors lost later do not force the steps before it to run again.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
