@@ -117,6 +117,22 @@ def test_near_duplicates_equal_brute_force(docs):
         assert (got[d].n_shingles, got[d].component_id, got[d].kept) == (len(own), find(d), find(d) == d)
 
 
+def test_near_duplicates_within_a_template(spark):
+    # Pages made up for the test: all share 200 shingles, and pages 2k and 2k + 1 share 14 more of their 230.
+    core = " ".join(f"c{i}" for i in range(202))
+    pages = [(d, " ".join([core, *(f"p{d // 2}.{i}" for i in range(14)), *(f"d{d}.{i}" for i in range(16))]))
+             for d in range(1600)]
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in (text.split() for _, text in pages)]
+    want = {d: d for d, _ in pages}
+    for a, x in enumerate(sets):
+        for b in range(a + 1, len(sets)):
+            both = len(x & sets[b])
+            if 100 * both >= 85 * (len(x) + len(sets[b]) - both):
+                want[b] = want[a]
+    table = spark.createDataFrame(pages, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table, size=3, percent=85).collect()} == want
+
+
 def test_near_duplicates_odd_rows(odd_docs):
     rows = near_dedup.near_duplicates(odd_docs, size=3, percent=85).collect()
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows}
