@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -14,6 +15,11 @@ from driftline.llm.common import WordHasher, chunks, window_hashes
 
 # Text is compared without case and without ASCII punctuation.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
+# Characters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf"
+                      "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
+WIDE_MARKS = re.compile("[\u3000-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+LEAD_BYTES = re.compile(rb"[\xe0\xe1\xe3-\xe9\xef\xf0]")  # of all these characters in UTF-8
 BLOCK_ITEM_BYTES = 16 << 20
 LEAKS = "doc_id long, item_id long, distance int, item_words int, first_word long, last_word long"
 
@@ -43,16 +49,24 @@ def best_match(pattern: list[int], text: list[int]) -> tuple[int, int]:
     return best, end
 
 
+def spaced(text: bytes) -> bytes:
+    """``text`` with each character of a script without spaces as a word of its own, and without wide punctuation."""
+    if not LEAD_BYTES.search(text):
+        return text
+    marked = WIDE_MARKS.sub(" ", text.decode("utf-8", "surrogateescape"))
+    return UNSPACED.sub(r" \1 ", marked).encode("utf-8", "surrogateescape")
+
+
 class LeakFinder:
     """Finds benchmark items in texts with up to ``error_rate`` of an item's words changed, missing or added."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_words: int):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_words: int, min_chars: int):
         self.hasher = WordHasher(separators=SEPARATORS)
         self.items, pieces = [], defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
-            words = self.hasher.words([(text or "").lower().encode()])[0]
-            m = len(words)
-            if m < min_words:
+            words = self.hasher.words([spaced((text or "").lower().encode())])[0]
+            m, chars = len(words), len(UNSPACED.findall(text or ""))
+            if not m or (m - chars) * min_chars + chars * min_words < min_words * min_chars:
                 continue
             budget = int(error_rate * m)
             size = m // (budget + 1)  # one of budget + 1 pieces has no error
@@ -64,7 +78,7 @@ class LeakFinder:
 
     def find(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int, int]]:
         """(text index, item id, distance, words of the item, first word, last word) of each text and item that match."""
-        words, _, _, begins, _ = self.hasher.words(texts)
+        words, _, _, begins, _ = self.hasher.words([spaced(t) for t in texts])
         spans = defaultdict(list)
         for size, (keys, found) in self.pieces.items():
             grams = window_hashes(words, size)
@@ -109,22 +123,25 @@ def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_ITEM_BYTES) -> It
         yield [(r.item_id, r.text) for r in block.select("item_id", "text").toLocalIterator()]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 8) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 8,
+               min_chars: int = 16) -> DataFrame:
     """One row per document and benchmark item found in it: distance and place of the best match, in words.
 
     With an error budget of k words, one of k + 1 pieces of the item must stand in the text unchanged.  Exact hits of
     the pieces are verified with the bit-parallel edit distance.  Case and ASCII punctuation do not count.  Each
     document is read once per block of items and never shuffled.
 
-    Null and empty texts hold nothing; items of fewer than ``min_words`` words are too short to tell a leak from
-    ordinary text and match nothing; repeated rows are reported each; an empty table on either side gives no rows.
+    In scripts without spaces between words, such as Chinese, Japanese and Thai, each character counts as a word.
+
+    Null and empty texts hold nothing; items of fewer than ``min_words`` words, or ``min_chars`` characters of such a
+    script, are too short to tell a leak from ordinary text and match nothing (in mixed items the shares add up); repeated rows are reported each; an empty table on either side gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce(F.lower(F.col("text").cast("string")), F.lit("")).cast("binary").alias("text"))
     out = None
     for items in item_blocks(benchmark):
         def scan(batches, items=items):
-            finder = LeakFinder(items, error_rate, min_words)
+            finder = LeakFinder(items, error_rate, min_words, min_chars)
             for batch, raw in chunks(batches):
                 ids = batch.column("doc_id").to_pylist()
                 rows = [(ids[doc], *rest) for doc, *rest in finder.find(raw)]
@@ -138,12 +155,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, m
     return out
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 8) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 8,
+               min_chars: int = 16) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item, by the rules of ``find_leaks``; nothing is shuffled."""
     out = docs
     for items in item_blocks(benchmark):
         def scan(batches, items=items):
-            finder = LeakFinder(items, error_rate, min_words)
+            finder = LeakFinder(items, error_rate, min_words, min_chars)
             for batch, raw in chunks(batches, "_lowered"):
                 clean = np.ones(batch.num_rows, bool)
                 clean[[doc for doc, *_ in finder.find(raw)]] = False

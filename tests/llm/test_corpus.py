@@ -154,6 +154,18 @@ def test_decontamination(spark, odd_docs):
     assert decontamination.find_leaks(table, items.limit(0)).count() == 0
 
 
+def test_decontamination_without_spaces(spark):
+    # Benchmark questions made up for the test.
+    asked = {1: "一列火车以每小时六十公里的速度行驶三小时，它一共走了多少公里？", 2: "りんごが五つあり、二つ食べると残りはいくつになりますか。",
+             3: "รถไฟวิ่งด้วยความเร็วหกสิบกิโลเมตรต่อชั่วโมง", 4: "多少公里"}
+    items = spark.createDataFrame(list(asked.items()), "item_id long, text string")
+    rows = [(d, f"前文{text}后文 and more") for d, text in asked.items()] + [(5, "今天天气很好，我们去公园散步，然后回家吃饭。")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.item_id, r.distance, r.first_word) for r in decontamination.find_leaks(table, items).collect()}
+    assert got == {(d, d, 0, 2) for d in (1, 2, 3)}
+    assert {r.doc_id for r in decontamination.drop_leaks(table, items).collect()} == {4, 5}
+
+
 def test_license_scan(spark, odd_docs):
     rows = [(1, "a b\nReleased under the MIT license\nc"), (2, "the license was released under pressure"), (3, None)]
     got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
