@@ -20,6 +20,7 @@ NEXT = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 RECORD_ID = "urn:page:"
 FILE_RECORDS = 20_000
 FLUSH_BYTES = 8 << 20
+INFLATE_BYTES = 1 << 16
 ROWS = ("path string, offset long, length long, gap string, type string, record_id string, uri string, "
         "refers_to string, payload_bytes long, payload_digest string, payload binary")
 
@@ -91,37 +92,58 @@ def _record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | str:
     return end + 4, fields, block
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
+def _inflate(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Content and end of the gzip member at ``at``; of a damaged one what can be read, and what is wrong with it."""
+    member, parts, view = zlib.decompressobj(31), [], memoryview(data)
+    while at < len(data) and not member.eof:
+        before, piece = member.copy(), view[at:at + INFLATE_BYTES]
+        try:
+            parts.append(member.decompress(piece))
+        except zlib.error:
+            try:
+                for i in range(len(piece)):
+                    parts.append(before.decompress(piece[i:i + 1]))
+            except zlib.error:
+                return b"".join(parts), at + i, "damaged gzip member"
+        at += len(piece)
+    return b"".join(parts), at - len(member.unused_data), None if member.eof else "gzip member without end"
+
+
+def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
     """(offset, length, gap, headers, block) of all sound records of an archive file and of the gaps between them.
 
-    Records stand plain or each in a gzip member.  When a length, digest or checksum fails, the search goes on at the
-    next version line or gzip member that reads well; the bytes passed over are one gap, with the first reason.
+    Records stand plain or, when ``packed``, in gzip members.  When a length, digest or checksum fails, the search goes
+    on at the next version line or gzip member that reads well; the bytes passed over are one gap, with the first reason.
+
+    All that a gzip member holds has the member's offset and length.  A damaged member is a gap, after the records that
+    still could be read from it; where its checksum fails, those are only records whose own digest is right.
     """
     at, gap, reason = 0, None, None
     while at < len(data):
-        if data[at:at + 3] == b"\x1f\x8b\x08":
-            member = zlib.decompressobj(31)
-            try:
-                found = _record(member.decompress(data[at:]), 0)
-                if not member.eof:
-                    found = "gzip member without end"
-                elif not isinstance(found, str):
-                    found = (len(data) - len(member.unused_data), *found[1:])
-            except zlib.error:
-                found = "damaged gzip member"
+        if packed and data[at:at + 3] == b"\x1f\x8b\x08":
+            content, end, wrong = _inflate(data, at)
+            inside = [(why, fields, block) for _, _, why, fields, block in salvage(content, False)]
+            if wrong:
+                inside = [x for x in inside if not x[0] and (
+                    wrong != "damaged gzip member" or x[1].get("warc-block-digest", "").lower().startswith("sha1:"))]
+            elif all(why for why, *_ in inside):
+                wrong, inside = inside[0][0] if inside else "no version line", []
         else:
             found = _record(data, at)
-        if isinstance(found, str):
+            wrong, inside = (found, []) if isinstance(found, str) else (None, [(None, *found[1:])])
+            end = at if wrong else found[0]
+        if inside and gap is not None:
+            yield gap, at - gap, reason, {}, b""
+            gap = None
+        for why, fields, block in inside:
+            yield at, end - at, why, fields, block
+        if wrong:
             if gap is None:
-                gap, reason = at, found
+                gap, reason = at, wrong
             match = NEXT.search(data, at + 1)
             at = match.start() if match else len(data)
-            continue
-        if gap is not None:
-            yield gap, at - gap, reason, {}, b""
-            gap = None
-        yield at, found[0] - at, None, found[1], found[2]
-        at = found[0]
+        else:
+            at = end
     if gap is not None:
         yield gap, len(data) - gap, reason, {}, b""
 
@@ -131,7 +153,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     Payloads are response bodies without their HTTP header; their size and digest are measured where the record has
     the payload and taken from its header in revisits.  ``payloads=False`` leaves the bodies out.  Spark splits the
-    work by file, so a file has to fit into a task's memory.  An empty file gives no rows.
+    work by file, so a file has to fit into a task's memory, unpacked.  An empty file gives no rows.
     """
     def scan(batches):
         rows, size = [], 0

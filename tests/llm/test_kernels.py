@@ -93,3 +93,14 @@ def test_salvage_recovers_the_records_around_damage(pack):
     assert sound == [f"<urn:page:{i}>" for i in (0, 1, 3, 4)]
     assert [(o, n) for o, n, gap, _, _ in found if gap] == [(0, 4), (4 + at[2], len(records[2])), (4 + at[5], 30)]
     assert sum(n for _, n, *_ in found) == len(data) + 4
+
+
+def test_salvage_reads_all_records_of_a_gzip_member():
+    # Archives made up for the test, some deliberately corrupted.
+    records = [record(i, random.Random(i).randbytes(40_000)) for i in range(5)]
+    ids = lambda data: [gap or f["warc-record-id"][10:-1] for _, _, gap, f, _ in warc.salvage(data)]
+    whole = gzip.compress(b"".join(records))
+    assert ids(whole) == ["0", "1", "2", "3", "4"]
+    assert ids(gzip.compress(records[0] + b"junk" + records[1]) + gzip.compress(records[2])) == ["0", "no version line", "1", "2"]
+    assert ids(whole[:len(whole) // 2]) == ["0", "1", "gzip member without end"]
+    assert ids(whole[:-8] + bytes(8)) == ["0", "1", "2", "3", "4", "damaged gzip member"]
