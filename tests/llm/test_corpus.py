@@ -5,6 +5,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -173,6 +174,34 @@ def test_license_scan(spark, odd_docs):
     assert license_scan.scan_licenses(odd_docs).count() == 0
 
 
+def test_license_variants(spark):
+    # Notices worded for the test.
+    notices = {
+        "CC-BY-NC-4.0": "All photos: licensed under CC BY-NC 4.0, thanks", "GPL-2.0": "It is released under the GNU GPL version 2 only",
+        "CC-BY-NC-ND-3.0": "Text under a Creative Commons Attribution-NonCommercial-NoDerivatives 3.0 Unported License",
+        "CC-BY-4.0": "Our data is licensed under a Creative Commons Attribution 4.0 International License",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                   "not distributed with this file, You can obtain one at mozilla.org",
+        "EPL-2.0": "made available under the terms of the Eclipse Public License 2.0 which is available at eclipse.org",
+        "LGPL-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                    "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+                    "(at your option) any later version.",
+        "ISC": "in no event shall the author be liable for any special, direct, indirect, or consequential damages or any damages "
+               "whatsoever resulting from loss of use, data or profits, whether in an action of contract, negligence or other "
+               "tortious action, arising out of or in connection with the use or performance of this software."}
+    rows = [*enumerate(notices.values()), (90, "Licensed under the Example License, Version 2.0"), (91, "we work under a license")]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.license) for r in sorted(got)] == list(enumerate(notices))
+
+
+def test_whole_license_texts(spark):
+    folder = Path(license_scan.__file__).parent / "licenses"
+    texts = [(code, (folder / f"{code}.txt").read_text("utf-8")) for code in ("GPL-2.0", "LGPL-2.1", "MPL-2.0", "MIT")]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = license_scan.scan_licenses(table).collect()
+    assert [(r.doc_id, r.license, r.coverage) for r in sorted(got)] == [(i, code, 1.0) for i, (code, _) in enumerate(texts)]
+
+
 def test_mixing(docs, odd_docs):
     rows = mixing.mix_sources(docs).collect()
     assert {(r.doc_id, r.taken) for r in rows} == {(r.doc_id, r.taken) for r in mixing.mix_sources(docs.repartition(7)).collect()}
