@@ -151,3 +151,9 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 def signed(h: np.ndarray) -> np.ndarray:
     return h.view(np.int64)
+
+
+def each(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row i ``counts[i]`` times, and the number of each repetition from 0."""
+    rows = np.repeat(np.arange(len(counts)), counts)
+    return rows, np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)

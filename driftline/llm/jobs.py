@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.llm import (decontamination, language_model, license_scan, line_dedup, mixing, near_dedup, quality,
-                           substring_dedup, warc)
+                           simhash, substring_dedup, warc)
 from driftline.session import new_work_dir
 
 
@@ -66,3 +66,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words removed from each document because a run of 20 words stands earlier, and a digest of what is left."""
     return substring_dedup.drop_repeats(_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of each document, and its group of documents with at most two other bits."""
+    return simhash.simhash_groups(_table(spark, root, "documents"))
