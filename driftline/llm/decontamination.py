@@ -58,17 +58,22 @@ def spaced(text: bytes) -> bytes:
 
 
 class LeakFinder:
-    """Finds benchmark items in texts with up to ``error_rate`` of an item's words changed, missing or added."""
+    """Finds benchmark items in texts with up to ``error_rate`` of an item's words changed, missing or added.
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_words: int, min_chars: int):
+    Items of fewer than ``min_words`` words or ``min_chars`` characters match only unchanged, and those of less than
+    ``least`` times that length do not match.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_words: int, min_chars: int, least: float = 0.0):
         self.hasher = WordHasher(separators=SEPARATORS)
         self.items, pieces = [], defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             words = self.hasher.words([spaced((text or "").lower().encode())])[0]
             m, chars = len(words), len(UNSPACED.findall(text or ""))
-            if not m or (m - chars) * min_chars + chars * min_words < min_words * min_chars:
+            length = (m - chars) / min_words + chars / min_chars
+            if not m or length < least:
                 continue
-            budget = int(error_rate * m)
+            budget = int(error_rate * m) if length >= 1 else 0
             size = m // (budget + 1)  # one of budget + 1 pieces has no error
             for i in range(budget + 1):
                 at = i * m // (budget + 1)
@@ -133,8 +138,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, m
 
     In scripts without spaces between words, such as Chinese, Japanese and Thai, each character counts as a word.
 
-    Null and empty texts hold nothing; items of fewer than ``min_words`` words, or ``min_chars`` characters of such a
-    script, are too short to tell a leak from ordinary text and match nothing (in mixed items the shares add up); repeated rows are reported each; an empty table on either side gives no rows.
+    Items of fewer than ``min_words`` words, or ``min_chars`` characters of such a script, are found only unchanged (in
+    mixed items the shares add up).  Null and empty texts and items match nothing; repeated rows are reported each; an
+    empty table on either side gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce(F.lower(F.col("text").cast("string")), F.lit("")).cast("binary").alias("text"))
@@ -157,11 +163,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, m
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 8,
                min_chars: int = 16) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item, by the rules of ``find_leaks``; nothing is shuffled."""
+    """``docs`` without the rows that hold a benchmark item, by the rules of ``find_leaks``; nothing is shuffled.
+
+    Items of less than half of ``min_words`` or ``min_chars`` are everyday phrases and take no document out.
+    """
     out = docs
     for items in item_blocks(benchmark):
         def scan(batches, items=items):
-            finder = LeakFinder(items, error_rate, min_words, min_chars)
+            finder = LeakFinder(items, error_rate, min_words, min_chars, 0.5)
             for batch, raw in chunks(batches, "_lowered"):
                 clean = np.ones(batch.num_rows, bool)
                 clean[[doc for doc, *_ in finder.find(raw)]] = False

@@ -144,13 +144,15 @@ def test_near_duplicates_odd_rows(odd_docs):
 def test_decontamination(spark, odd_docs):
     item = " ".join(f"q{i}" for i in range(20))
     near = item.replace("q3 ", "").replace("q11", "other, new")
-    rows = [(1, f"before {item.upper()}! after"), (2, f"x {near} y"), (3, item[:30]), (4, "clean text " * 50), (5, None)]
-    items = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
+    rows = [(1, f"before {item.upper()}! after"), (2, f"x {near} y"), (3, item[:30]), (4, "clean text " * 50), (5, None),
+            (6, "and: Six words make this short item?"), (7, "six words made this short item"), (8, "is it too short?")]
+    items = spark.createDataFrame([(7, item), (8, "too short"), (9, None), (10, "six words make this short item")],
+                                  "item_id long, text string")
     table = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.item_id, r.distance, r.first_word, r.last_word)
            for r in decontamination.find_leaks(table, items).collect()}
-    assert got == {1: (7, 0, 1, 20), 2: (7, 3, 1, 20)}
-    assert {r.doc_id for r in decontamination.drop_leaks(table, items).collect()} == {3, 4, 5}
+    assert got == {1: (7, 0, 1, 20), 2: (7, 3, 1, 20), 6: (10, 0, 1, 6), 8: (8, 0, 2, 3)}
+    assert {r.doc_id for r in decontamination.drop_leaks(table, items).collect()} == {3, 4, 5, 7, 8}
     assert decontamination.drop_leaks(odd_docs, items).count() == len(ODD)
     assert decontamination.find_leaks(table, items.limit(0)).count() == 0
 
@@ -163,7 +165,7 @@ def test_decontamination_without_spaces(spark):
     rows = [(d, f"前文{text}后文 and more") for d, text in asked.items()] + [(5, "今天天气很好，我们去公园散步，然后回家吃饭。")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     got = {(r.doc_id, r.item_id, r.distance, r.first_word) for r in decontamination.find_leaks(table, items).collect()}
-    assert got == {(d, d, 0, 2) for d in (1, 2, 3)}
+    assert got == {(d, d, 0, 2) for d in (1, 2, 3, 4)} | {(1, 4, 0, 27)}
     assert {r.doc_id for r in decontamination.drop_leaks(table, items).collect()} == {4, 5}
 
 
