@@ -22,7 +22,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all sources at weights 3, 1, 2 takes from each document."""
     docs = _table(spark, root, "documents").select("doc_id", "source", "text")
-    return mixing.mix_sources(docs).select("doc_id", "source", "size", "source_size", "target", "copies", "taken")
+    return mixing.mix_sources(docs, keep_text=False).select("doc_id", "source", "size", "source_size", "target", "copies", "taken")
 
 
 def frequent_line_removal(spark: SparkSession, root: str) -> DataFrame:

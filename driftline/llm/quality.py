@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.grouping import broadcast_if_small
 from driftline.llm.common import SPACE_RUN, WORD, work_table
 
 # Measures that the learned limits judge, with the slack each limit gets: only high values are suspect.
@@ -86,7 +87,7 @@ def quality_rules(docs: DataFrame, keep_text: bool = True, quantile: float = 0.7
         "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
     }).drop("_n_lines", *([] if keep_text else ["text"]), *[f"{r}_limit" for r in SLACK])
     counted = work_table(counted, "quality")
-    limits = learned_limits(counted, quantile, reach, min_docs)
+    limits = broadcast_if_small(work_table(learned_limits(counted, quantile, reach, min_docs), "limits"))
     fits = F.lit(True)
     for r in SLACK:
         fits = fits & (F.col(r) <= F.col(f"{r}_limit"))
