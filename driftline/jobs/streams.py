@@ -8,6 +8,8 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,11 @@ from driftline.session import new_work_dir
 from driftline.sinks import tables as sinks
 from driftline.sources import offsets
 from driftline.sources.tables import read_table, stream_messages, table_path
+from driftline.streaming import alarm_mail, expiring
 from driftline.streaming import monitor as mon
-from driftline.streaming.runner import dedupe_stream, run_batches, sub
+from driftline.streaming.progress import consumed_ranges
+from driftline.streaming.runner import read_progress, run_batches, sub
+from driftline.streaming.station_store import stored_nearby
 
 FAILURE_ALERTS = ("tob", "gsystem", "resume_parse")
 EXPOSURE_AS_OF = "2025-03-10 12:00:00"
@@ -98,8 +103,8 @@ def failure_alert_monitor(spark: SparkSession, root: str, source: str | None = N
     """
     work = work or new_work_dir(spark, "failure_alert_monitor")
     rows, box = sub(work, "alerts"), sub(work, "outbox")
-    run_batches(dedupe_stream(_log_stream(spark, root, source, max_files, FAILURE_ALERTS)), mon.failure_alert_handler(box, rows),
-                sub(work, "checkpoint"))
+    run_batches(_log_stream(spark, root, source, max_files, FAILURE_ALERTS), mon.failure_alert_handler(box, rows),
+                sub(work, "checkpoint"), progress=sub(work, "progress"))
     return sinks.read_batches(spark, rows).drop("batch_id")
 
 
@@ -108,8 +113,8 @@ def bi_latency_monitor(spark: SparkSession, root: str, source: str | None = None
     """Daily BI totals and endpoint bands kept as per-batch deltas, summed on read."""
     work = new_work_dir(spark, "bi_latency_monitor")
     deltas = sub(work, "bi_deltas")
-    run_batches(dedupe_stream(_log_stream(spark, root, source, max_files, ("bi", "bi_v2"))), mon.bi_handler(deltas),
-                sub(work, "checkpoint"))
+    run_batches(_log_stream(spark, root, source, max_files, ("bi", "bi_v2")), mon.bi_handler(deltas),
+                sub(work, "checkpoint"), progress=sub(work, "progress"))
     return mon.bi_summary(spark, deltas)
 
 
@@ -122,8 +127,8 @@ def exposure_pair_counter(spark: SparkSession, root: str, as_of: str = EXPOSURE_
     work = new_work_dir(spark, "exposure_pair_counter")
     deltas = sub(work, "pair_deltas")
     cutoff = utc_literal(as_of)
-    stream = dedupe_stream(_feed_stream(spark, root, source, max_files)).where(F.col("arrival_ts") <= cutoff)
-    run_batches(stream, mon.exposure_handler(deltas), sub(work, "checkpoint"))
+    stream = _feed_stream(spark, root, source, max_files).where(F.col("arrival_ts") <= cutoff)
+    run_batches(stream, mon.exposure_handler(deltas), sub(work, "checkpoint"), progress=sub(work, "progress"))
     live = feeds.live_pair_counters(mon.exposure_counters(spark, deltas), cutoff)
     mon.export_exposures(live).write.parquet(export or sub(work, "export"))
     return live
@@ -137,8 +142,8 @@ def api_traffic_replay(spark: SparkSession, root: str, sender=None, source: str
     """
     work = work or new_work_dir(spark, "api_traffic_replay")
     rows, box, sent = sub(work, "replays"), sub(work, "outbox"), sub(work, "delivered")
-    run_batches(dedupe_stream(_log_stream(spark, root, source, max_files, ("icdc_api",))), mon.replay_handler(box, rows, sender, sent),
-                sub(work, "checkpoint"))
+    run_batches(_log_stream(spark, root, source, max_files, ("icdc_api",)), mon.replay_handler(box, rows, sender, sent),
+                sub(work, "checkpoint"), progress=sub(work, "progress"))
     return sinks.read_batches(spark, rows).drop("batch_id").select(
         "topic", "partition", "offset", "payload", "message_id")
 
@@ -192,7 +197,8 @@ def position_address_enrichment(spark: SparkSession, root: str, source: str | No
         lines = geo.resolve_lines(stations, aliases)
         sinks.write_batch(geo.unmatched_lines(lines), review, batch_id)
         points = geo.gazetteer_points(gaz).where("NOT (lng = 0 AND lat = 0)")
-        doc = geo.transit_documents(changed, matched, gaz, regions, geo.nearby(points, stations), lines)
+        near = stored_nearby(points, stations, sub(work, "station_store"), batch_id)
+        doc = geo.transit_documents(changed, matched, gaz, regions, near, lines)
         latest = changed.groupBy("position_id").agg(F.max(F.struct("arrival_ts", "partition", "offset")).alias("_o"))
         doc = doc.join(latest, "position_id")
         sinks.write_batch(doc, docs, batch_id)
@@ -216,6 +222,76 @@ def position_address_enrichment(spark: SparkSession, root: str, source: str | No
                         "traffic_convenient", "traffic")
 
 
+def address_station_store(spark: SparkSession, root: str, source: str | None = None, max_files: int | None = None,
+                          work: str | None = None) -> DataFrame:
+    """The metro stations near the address of each changed position; every address is searched once and then kept.
+
+    An address that the dictionary lacks gets an id made from its text, the same whichever batch brings it.
+    Passing the ``work`` folder of an earlier run goes on with its store.
+    """
+    work = work or new_work_dir(spark, "address_station_store")
+    store, ids = sub(work, "station_store"), sub(work, "addresses")
+    positions, stations = read_table(spark, root, "position_rows"), read_table(spark, root, "stations")
+
+    def handle(batch, batch_id):
+        s = batch.sparkSession
+        changed = geo.changed_positions(feeds.parse_change_events(batch), positions).select("address").distinct()
+        if sinks.has_batches(s, ids):
+            changed = changed.join(sinks.read_batches(s, ids).where(F.col("batch_id") < batch_id), "address", "left_anti")
+        made = F.shiftrightunsigned(F.xxhash64("address"), 1)
+        matched = geo.match_addresses(changed, read_table(s, root, "address_book"), read_table(s, root, "areas"))
+        located = geo.gazetteer_points(read_table(s, root, "gazetteer")).select("address", "lng", "lat")
+        sinks.write_batch(matched.select("address", F.coalesce("address_id", made).alias("address_id"))
+                          .join(located, "address"), ids, batch_id)
+        points = s.read.parquet(sub(ids, f"batch_id={batch_id}")).where("NOT (lng = 0 AND lat = 0)")
+        stored_nearby(points, stations, store, batch_id)
+
+    run_batches(_feed_stream(spark, root, source, max_files), handle, sub(work, "checkpoint"), progress=sub(work, "progress"))
+    found = sinks.read_batches(spark, sub(store, "stations")).drop("batch_id")
+    return (found.join(sinks.read_batches(spark, ids).select("address", "address_id"), "address")
+            .join(stations.select("station_id", "lines"), "station_id")
+            .select("address", "address_id", F.col("lng").alias("c_lng"), F.col("lat").alias("c_lat"), "station_id",
+                    "station_name", "s_lng", "s_lat", "lines", "distance", "rank"))
+
+
+def window_alarm_monitor(spark: SparkSession, root: str, source: str | None = None, max_files: int | None = None,
+                         work: str | None = None, sender=None) -> DataFrame:
+    """One row and one mail per slow, failed and slow-or-failed alarm window, with its final count.
+
+    ``sender`` (optional) delivers the mails from the executors, each once.  Passing the ``work`` folder of an earlier run
+    resumes it from its checkpoint.
+    """
+    work = work or new_work_dir(spark, "window_alarm_monitor")
+    run_batches(_log_stream(spark, root, source, max_files), alarm_mail.alarm_mail_handler(work, sender),
+                sub(work, "checkpoint"), progress=sub(work, "progress"))
+    if sender is not None:
+        alarm_mail.deliver_mails(spark, work, sender)
+    sent = alarm_mail.read_mails(spark, work)
+    columns = "kind string, service string, caller string, worker string, from_time timestamp, end_time timestamp, " \
+              "alarm_count bigint, message_id string"
+    return spark.createDataFrame([], columns) if sent is None else sent.select(
+        *alarm_mail.ALARM, "end_time", "alarm_count", "message_id")
+
+
+def exposure_counter_history(spark: SparkSession, root: str, source: str | None = None, max_files: int | None = None,
+                             work: str | None = None) -> DataFrame:
+    """Every exposure counter ever started; expired ones have left the live store for the history table."""
+    work = work or new_work_dir(spark, "exposure_counter_history")
+    stream = _feed_stream(spark, root, source, max_files).where(F.col("topic") == feeds.EXPOSURE_TOPIC)
+    run_batches(stream, expiring.expiry_handler(work), sub(work, "checkpoint"), progress=sub(work, "progress"))
+    return expiring.counter_history(spark, work)
+
+
+def consumed_offset_ranges(spark: SparkSession, root: str, sources: list[str] | None = None, max_files: int | None = None,
+                           work: str | None = None) -> DataFrame:
+    """The runs of offsets read from each topic partition, with redelivered rows and the offsets missing before each run."""
+    work = work or new_work_dir(spark, "consumed_offset_ranges")
+    paths = sources or [table_path(root, "log_messages"), table_path(root, "feed_messages")]
+    stream = reduce(DataFrame.unionByName, [stream_messages(spark, path, max_files) for path in paths])
+    run_batches(stream, lambda batch, batch_id: None, sub(work, "checkpoint"), progress=sub(work, "progress"))
+    return consumed_ranges(read_progress(spark, sub(work, "progress")))
+
+
 def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -266,3 +342,29 @@ SELECT topic, "partition", "offset", payload,
     sha256('replay' || chr(1) || topic || ':' || "partition" || ':' || "offset") AS message_id
 FROM ({feed_jobs.SELECT_REPLAY_REQUESTS_SQL})
 """
+
+CONSUMED_OFFSET_RANGES_SQL = """
+WITH m AS (SELECT topic, "partition", "offset", count(*) AS n
+        FROM (SELECT topic, "partition", "offset" FROM log_messages
+              UNION ALL SELECT topic, "partition", "offset" FROM feed_messages) GROUP BY ALL),
+    r AS (SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run FROM m),
+    g AS (SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+            CAST(sum(n) - count(*) AS BIGINT) AS redelivered FROM r GROUP BY topic, "partition", run)
+SELECT *, from_offset - lag(until_offset) OVER (PARTITION BY topic, "partition" ORDER BY from_offset) AS missing_before
+FROM g
+"""
+
+WINDOW_ALARM_MONITOR_SQL = f"""
+WITH a AS (
+    SELECT 'slow' AS kind, service, NULL AS caller, alarm_key AS worker, from_time, end_time, slow_count AS alarm_count
+    FROM ({logs_jobs.ALARM_SLOW_REQUESTS_SQL})
+    UNION ALL SELECT 'failed', service, caller, worker, from_time, end_time, failed_count
+    FROM ({logs_jobs.ALARM_FAILED_REQUESTS_SQL})
+    UNION ALL SELECT 'slow_or_failed', 'crop_tag', caller, worker, from_time, end_time, bad_count
+    FROM ({logs_jobs.ALARM_SLOW_OR_FAILED_SQL})
+), k AS (SELECT *, [coalesce(replace(replace(x, chr(92), chr(92) || chr(92)), '|', chr(92) || '|'), chr(92) || 'N')
+        FOR x IN [kind, service, caller, worker, strftime(from_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')]] AS parts FROM a)
+SELECT kind, service, caller, worker, from_time, end_time, alarm_count,
+    sha256('alarm_mail' || chr(1) || array_to_string(parts, '|')) AS message_id
+FROM k
+"""

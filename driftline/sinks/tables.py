@@ -120,8 +120,8 @@ def write_snapshot(df: DataFrame, target_root: str, version: int) -> str:
     return path
 
 
-def latest_snapshot(spark: SparkSession, target_root: str, below: int) -> DataFrame | None:
-    """The newest finished snapshot with a version under ``below``, or None."""
+def latest_version(spark: SparkSession, target_root: str, below: int | None = None) -> int | None:
+    """The version of the newest finished snapshot (under ``below``, if given), or None."""
     if not has_batches(spark, target_root):
         return None
     jvm = spark.sparkContext._jvm
@@ -129,12 +129,43 @@ def latest_snapshot(spark: SparkSession, target_root: str, below: int) -> DataFr
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [st.getPath().getName() for st in fs.listStatus(root)]
     for version in sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("snapshot=")), reverse=True):
-        path = posixpath.join(target_root, f"snapshot={version}")
-        if version < below and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-            return spark.read.parquet(path)
+        done = jvm.org.apache.hadoop.fs.Path(posixpath.join(target_root, f"snapshot={version}"), "_SUCCESS")
+        if (below is None or version < below) and fs.exists(done):
+            return version
     return None
 
 
+def latest_snapshot(spark: SparkSession, target_root: str, below: int | None = None) -> DataFrame | None:
+    """The newest finished snapshot (with a version under ``below``, if given), or None."""
+    version = latest_version(spark, target_root, below)
+    return None if version is None else spark.read.parquet(posixpath.join(target_root, f"snapshot={version}"))
+
+
+def read_revised(spark: SparkSession, target: str, part: str, below: int | None = None) -> DataFrame | None:
+    """A table written by :func:`write_revised`: each part in its newest version (under ``below``, if given), or None."""
+    if not has_batches(spark, target):
+        return None
+    rows = spark.read.parquet(target)
+    if below is not None:
+        rows = rows.where(F.col("version") < below)
+    newest = rows.groupBy(part).agg(F.max("version").alias("version"))
+    return rows.join(F.broadcast(newest), [part, "version"]).drop("version")
+
+
+def write_revised(df: DataFrame, target: str, keys: list[str], part: str, batch_id: int) -> None:
+    """Insert or replace rows by ``keys``: only the parts (values of the column ``part``) that ``df`` touches are rewritten.
+
+    Readers see one row per key.  A batch that is run again replaces its earlier version.
+    """
+    if df.isEmpty():
+        return
+    old = read_revised(df.sparkSession, target, part, batch_id)
+    if old is not None:
+        touched = F.broadcast(df.select(part).distinct())
+        df = old.join(touched, part, "left_semi").join(df, keys, "left_anti").unionByName(df)
+    df.write.mode("overwrite").partitionBy(part).parquet(posixpath.join(target, f"version={int(batch_id)}"))
+
+
 def write_shards(df: DataFrame, target: str, shard_col: str, tasks_per_shard: int = 16) -> None:
     """Write rows into one folder per shard (``shard_col=N``), so each shard database loads its own part."""
     slices = F.pmod(F.xxhash64(*df.columns), F.lit(tasks_per_shard))

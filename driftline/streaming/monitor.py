@@ -20,7 +20,7 @@ from driftline.operators import requests as rq
 from driftline.functions.grouping import join_null_safe
 from driftline.functions.timefn import plus_seconds, utc_text
 from driftline.sinks import tables as sinks
-from driftline.streaming.runner import dedupe_stream, run_batches, run_to_files, state_rows, sub
+from driftline.streaming.runner import run_batches, run_to_files, state_rows, sub
 
 WINDOW_KEYS = ["service", "caller", "worker"]
 
@@ -217,8 +217,8 @@ def export_counters(spark: SparkSession, tables: MonitorTables) -> DataFrame:
 def start_monitor(stream: DataFrame, tables: MonitorTables, checkpoint: str, trigger: dict | None = None,
                   fail_at_batch: int | None = None, compact_every: int = 100):
     """The stateless monitor query over a message stream; delta tables are compacted every ``compact_every`` batches."""
-    return run_batches(dedupe_stream(stream), monitor_handler(tables, fail_at_batch, compact_every), checkpoint,
-                       trigger, name=None)
+    return run_batches(stream, monitor_handler(tables, fail_at_batch, compact_every), checkpoint, trigger,
+                       progress=tables.progress)
 
 
 # -- the watermarked windowed query ------------------------------------------------------------------------
