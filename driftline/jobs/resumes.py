@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftline.operators import resumes as rs
 from driftline.session import new_work_dir
 from driftline.sinks import tables as sinks
-from driftline.sources.tables import read_messages, read_table, table_path
+from driftline.sources.tables import MESSAGE_KEY, read_messages, read_table, table_path
 
 AS_OF_YEAR, AS_OF_MONTH = 2025, 3
 
@@ -87,26 +87,41 @@ def quality_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_enrichment(spark: SparkSession, root: str) -> DataFrame:
-    """Incoming resumes with behaviour, stored tagger results, degree, company tags, quality and status."""
-    ing = _ingest(spark, root)
-    res = _results(spark, root)
-    key = ["topic", "partition", "offset", "resume_id"]
+    """Incoming resumes with behaviour, stored tagger results, degree, company tags, quality and status.
+
+    The feed is parsed once and written; the parts are joined by message, so resumes without an id keep theirs.
+    """
+    ing = sinks.append_rows(_ingest(spark, root), new_work_dir(spark, "incoming_resumes"))
+    res = sinks.append_rows(_results(spark, root), new_work_dir(spark, "tagger_results"))
     behavior = rs.attach_behavior(ing, read_table(spark, root, "resume_activity"),
                                   read_table(spark, root, "resume_store"))
     degree = rs.merge_degree(ing, res)
-    quality = rs.quality_features(ing, degree, res)
-    status = rs.employment_status(ing)
-    company = (rs.merge_company_tags(ing, res).groupBy(*key)
+    company = (rs.merge_company_tags(ing, res).groupBy(*MESSAGE_KEY)
                .agg(F.map_from_entries(F.collect_list(F.struct("work_id", F.struct("company_id", "industry_ids"))))
                     .alias("company_tags")))
     tags = (res.where("ok").groupBy("resume_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("tagger", "results_json"))).alias("tags")))
-    out = (ing.select(*key, "arrival_ts").join(behavior, key, "left").join(degree, key, "left")
-           .join(quality, key, "left").join(status, key, "left").join(company, key, "left")
-           .join(tags, "resume_id", "left"))
-    return out.select(*key, "arrival_ts", "times_deliver", "times_update", "history", "declared_degree", "degree",
-                      "status", "corpnames", "funcids", "ranktitleid", "schoolid", "workexpyears", "degreeid",
-                      "company_tags", "tags")
+    out = ing.select(*MESSAGE_KEY, "resume_id", "arrival_ts")
+    for part in (behavior, degree, rs.quality_features(ing, degree, res), rs.employment_status(ing), company):
+        out = out.join(part.drop("resume_id"), MESSAGE_KEY, "left")
+    return out.join(tags, "resume_id", "left").select(
+        *MESSAGE_KEY, "resume_id", "arrival_ts", "times_deliver", "times_update", "history", "declared_degree", "degree",
+        "status", "corpnames", "funcids", "ranktitleid", "schoolid", "workexpyears", "degreeid", "company_tags", "tags")
+
+
+def refresh_resume_store(spark: SparkSession, root: str, store: DataFrame | None = None,
+                         target: str | None = None) -> DataFrame:
+    """The resume store brought up to date from the feed, written as a new snapshot in ``target``.
+
+    Returns its documents.  ``store`` is the store to start from, by default the table of stored resumes.
+    """
+    store = read_table(spark, root, "resume_store") if store is None else store
+    target = target or new_work_dir(spark, "resume_store")
+    version = sinks.latest_version(spark, target)
+    fresh = rs.refresh_store(read_messages(spark, table_path(root, "feed_messages")), store)
+    written = spark.read.parquet(sinks.write_snapshot(fresh, target, 0 if version is None else version + 1))
+    return written.select("id", rs.inflate_documents(F.col("compress"))["document"].alias("document"), "source",
+                          "resume_updated_at", "tags")
 
 
 def resume_archive_rejects(spark: SparkSession, root: str) -> DataFrame:

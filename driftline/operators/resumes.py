@@ -7,16 +7,19 @@ shuffle; only lookups keyed by resume id are joins.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from driftline.functions.grouping import latest_per_key
 from driftline.functions.textfn import is_blank
-from driftline.functions.timefn import utc_text
+from driftline.functions.timefn import parse_utc, utc_text
+from driftline.operators.providers import apply_provider
 from driftline.sources.tables import MESSAGE_KEY
 
 RESUME_TOPIC = "resume_hub"
@@ -219,6 +222,31 @@ def tagger_results(replies: DataFrame) -> DataFrame:
         results.alias("results_json")))
 
 
+def reply_outcome(reply: str | None) -> str:
+    """``ok`` for a JSON object with err_no 0 and a results member, else ``empty`` or ``failed``."""
+    if not reply:
+        return "empty"
+    try:
+        body = json.loads(reply)
+        good = isinstance(body, dict) and "results" in body and int(body.get("err_no", 1)) == 0
+    except (TypeError, ValueError):
+        good = False
+    return "ok" if good else "failed"
+
+
+def call_taggers(requests: DataFrame, make_service, time_limit: float = 1.0, attempts: int = 4,
+                 concurrent: int = 8) -> DataFrame:
+    """(resume_id, tagger, outcome, attempts, reply) of one call per row of ``requests``.
+
+    ``make_service()`` returns ``call(request) -> reply text``, where a request holds the row's columns.  A call that takes
+    too long, or gets an empty or failed reply, is made again; one that raises is not.
+    """
+    rows = requests.select("resume_id", "tagger", F.struct(*requests.columns).alias("_request"))
+    called = apply_provider(rows, make_service, "_request", attempts, time_limit=time_limit, judge=reply_outcome,
+                            concurrent=concurrent)
+    return called.select("resume_id", "tagger", "outcome", "attempts", F.col("result").alias("reply"))
+
+
 TRADE = "array<struct<work_id:string,company_id:bigint,first_trade_list:array<string>>>"
 
 
@@ -324,14 +352,14 @@ def attach_sources(resumes: DataFrame, sources: DataFrame, limit: int = 1000) ->
 
 
 DECODED = StructType([StructField("document", StringType()), StructField("decode_status", StringType())])
-_HEX = frozenset(b"0123456789abcdefABCDEF")
+_HEX = re.compile(rb"(?:[0-9a-fA-F]{2})+")
 
 
 def _inflate(blob):
     if blob is None:
         return "", "null"
     data = bytes(blob)
-    if data and len(data) % 2 == 0 and all(b in _HEX for b in data):
+    if _HEX.fullmatch(data):
         try:
             return zlib.decompress(bytes.fromhex(data.decode("ascii"))).decode("utf-8", "replace"), "hex"
         except (zlib.error, ValueError):
@@ -354,6 +382,41 @@ def decode_archive(store: DataFrame, column: str = "compress") -> DataFrame:
         "id", "_d.document", "_d.decode_status")
 
 
+@F.pandas_udf(BinaryType())
+def deflate_documents(documents: pd.Series) -> pd.Series:
+    """Documents as the stores keep them: zlib-compressed, as ASCII hex text."""
+    return documents.map(lambda d: None if d is None else zlib.compress(d.encode()).hex().encode())
+
+
+def latest_documents(messages: DataFrame, topic: str = RESUME_TOPIC) -> DataFrame:
+    """(id, document, resume_updated_at, work_experience) of the newest readable message of each resume, text unchanged."""
+    fields = ("struct<basic:struct<id:bigint,work_experience:int,resume_updated_at:string>,"
+              "resume_info:struct<id:bigint>>")
+    parsed = (messages.where((F.col("topic") == F.lit(topic)) & F.try_parse_json("value").isNotNull())
+              .withColumn("_d", F.from_json("value", fields)))
+    rows = parsed.select(
+        F.coalesce(F.col("key").try_cast("bigint"), "_d.basic.id", "_d.resume_info.id").alias("id"),
+        "arrival_ts", "partition", "offset", F.col("value").alias("document"),
+        parse_utc(F.col("_d.basic.resume_updated_at")).alias("resume_updated_at"), "_d.basic.work_experience")
+    newest = latest_per_key(rows.where("id IS NOT NULL"), ["id"], ["arrival_ts", "partition", "offset"])
+    return newest.select("id", "document", "resume_updated_at", "work_experience")
+
+
+def refresh_store(messages: DataFrame, store: DataFrame) -> DataFrame:
+    """The resume store with the newest document of each resume in ``messages``; ``source`` tells where a row is from.
+
+    Rows without a message keep their stored bytes, also those that cannot be decoded.  Tags stay as they are.
+    """
+    new = latest_documents(messages).select("id", F.struct("document", "resume_updated_at", "work_experience").alias("_new"))
+    both = store.join(new, "id", "full")
+    fed = F.col("_new").isNotNull()
+    return both.select(
+        "id", F.coalesce("_new.work_experience", "work_experience").alias("work_experience"),
+        F.when(fed, F.col("_new.resume_updated_at")).otherwise(F.col("resume_updated_at")).alias("resume_updated_at"),
+        F.when(fed, deflate_documents(F.col("_new.document"))).otherwise(F.col("compress")).alias("compress"), "tags",
+        F.when(fed, "feed").otherwise("store").alias("source"))
+
+
 EXPORTED_TAGS = ("cv_trade", "cv_tag", "cv_title", "cv_feature", "cv_education", "cv_degree", "cv_entity")
 
 

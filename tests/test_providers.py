@@ -1,7 +1,13 @@
+import os
+import time
+
+import pytest
+
 from driftline.operators.providers import apply_provider
 
 
-def test_retries_empty_and_failed_replies_and_keeps_errors(spark):
+@pytest.mark.parametrize("retry_errors,flaky,bad", [(True, ("B", None, 3), 4), (False, (None, "TimeoutError: slow", 1), 1)])
+def test_retries_empty_and_failed_replies_and_keeps_errors(spark, retry_errors, flaky, bad):
     df = spark.createDataFrame([(1, "ok"), (2, "flaky"), (3, "empty"), (4, "bad")], "id int, text string")
 
     def make():
@@ -21,8 +27,33 @@ def test_retries_empty_and_failed_replies_and_keeps_errors(spark):
 
         return call
 
-    got = {r.id: (r.result, r.error, r.attempts) for r in apply_provider(df, make, "text", attempts=4).collect()}
+    got = {r.id: (r.result, r.error, r.attempts) for r in apply_provider(df, make, "text", attempts=4, concurrent=1,
+                                                                         retry_errors=retry_errors).collect()}
     assert got[1] == ("A", None, 1)
-    assert got[2] == ("B", None, 3)
+    assert got[2] == flaky
     assert got[3] == (None, "empty reply", 4)
-    assert got[4] == (None, "ValueError: cannot", 4)
+    assert got[4] == (None, "ValueError: cannot", bad)
+
+
+def test_hanging_and_dying_calls_cost_their_time_and_leave_no_process(spark, scratch):
+    df = spark.createDataFrame([(i, i) for i in range(60)], "id int, n int").coalesce(1)
+
+    def make():
+        open(f"{scratch}/{os.getpid()}", "w").close()
+
+        def call(n):
+            if n in (7, 33):
+                time.sleep(600)
+            if n == 20:
+                os._exit(3)
+            return str(n)
+
+        return call
+
+    start = time.monotonic()
+    got = {r.id: (r.result, r.outcome, r.attempts) for r in apply_provider(df, make, "n", 2, time_limit=0.5).collect()}
+    assert time.monotonic() - start < 30
+    assert got.pop(7) == got.pop(33) == (None, "timeout", 2) and got.pop(20) == (None, "error", 1)
+    assert got == {i: (str(i), "ok", 1) for i in range(60) if i not in (7, 20, 33)}
+    started = os.listdir(scratch)
+    assert len(started) >= 5 and not any(os.path.exists(f"/proc/{pid}") for pid in started)
