@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from driftline.operators import alerts, archive, daily, feeds, metrics
 from driftline.operators import requests as rq
 from driftline.session import new_work_dir
+from driftline.sinks import cell_store
 from driftline.sinks import tables as sinks
 from driftline.sources import offsets
 from driftline.sources.tables import MESSAGE_KEY, read_log_topic, read_messages, read_table, table_path
@@ -23,6 +24,11 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return rq.requests(_messages(spark, root))
 
 
+def _stored_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The requests written once, for jobs that read them several times."""
+    return sinks.append_rows(_requests(spark, root), new_work_dir(spark, "requests"))
+
+
 def source_log_stream(spark: SparkSession, root: str) -> DataFrame:
     """The ``cv_title_log`` topic from its earliest message, each message once, unparsed."""
     return read_log_topic(spark, table_path(root, "log_messages"), "cv_title_log", "earliest")
@@ -148,7 +154,7 @@ def render_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_service_health(spark: SparkSession, root: str) -> DataFrame:
-    req = _requests(spark, root)
+    req = _stored_requests(spark, root)
     alarm_days = (alerts.alarm_slow_requests(req).select("service", "from_time")
                   .unionByName(alerts.alarm_failed_requests(req).select("service", "from_time")))
     return daily.daily_service_health(req, alerts.incidents(req), alarm_days)
@@ -160,9 +166,33 @@ def incident_archive_cells(spark: SparkSession, root: str, table: str | None = N
     return archive.current_cells(sinks.append_rows(cells, table or new_work_dir(spark, "incident_cells")))
 
 
-def archive_query(spark: SparkSession, root: str) -> DataFrame:
-    cells = archive.incident_cells(alerts.incidents(_requests(spark, root)))
-    return archive.archive_query(cells, "icdc_0", "icdc_8", "info", ["w", "r"], versions=10, page_size=10)
+def stored_archive(spark: SparkSession, root: str, incidents: DataFrame | None = None) -> str:
+    """A new stored archive of all incidents; returns its folder."""
+    store = new_work_dir(spark, "incident_archive")
+    incidents = alerts.incidents(_requests(spark, root)) if incidents is None else incidents
+    cell_store.add_cells(archive.incident_cells(incidents), store, 0)
+    return store
+
+
+def archive_query(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The first page of rows in a key range of the stored archive ``store``, by default a new one of these messages."""
+    cells = cell_store.read_range(spark, store or stored_archive(spark, root), "icdc_0", "icdc_8")
+    return archive.archive_query(cells, family="info", qualifiers=["w", "r"], versions=10, page_size=10)
+
+
+def alarm_evidence(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The calls behind every slow and failed alarm, each with its archived record.
+
+    Records are read by key from the stored archive ``store``, by default a new one of these messages.
+    """
+    req = _stored_requests(spark, root)
+    store = store or stored_archive(spark, root, alerts.incidents(req))
+    calls = sinks.append_rows(alerts.alarm_calls(req), new_work_dir(spark, "alarm_calls"))
+    cells = archive.current_cells(cell_store.read_keys(spark, store, calls.select(F.col("function_mark").alias("row_key"))))
+    records = cells.groupBy(F.col("row_key").alias("function_mark")).agg(
+        F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("record"))
+    return calls.join(records, "function_mark", "left").select(
+        "service", "alarm_key", "caller", "from_time", *MESSAGE_KEY, "function_mark", "record")
 
 
 def archive_purge(spark: SparkSession, root: str) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftline.functions.grouping import join_null_safe
+from driftline.functions.grouping import broadcast_if_small, join_null_safe
 from driftline.functions.textfn import braced_detail, html_escape
 from driftline.functions.timefn import plus_seconds, utc_text, window_start
 from driftline.operators.requests import event_time, field
 from driftline.plans.profiles import (DETAIL_ALERT_EXCLUDED_CALLER, DETAIL_ALERT_SERVICE, FAILURE_ALERT_SERVICES,
                                       MINUTE_ALARM_COUNT, MINUTE_ALARM_LIMIT_MS, MINUTE_ALARM_SERVICES, PROFILES)
+from driftline.sources.tables import MESSAGE_KEY
 
 INCIDENT_COLUMNS = ["service", "topic", "partition", "offset", "event_ts", "function_mark", "status", "latency_ms",
                     "worker", "alarm_reason", "caller", "controller", "method"]
@@ -62,8 +63,8 @@ def _windowed_counts(df: DataFrame, keys: list[str], hit: Column, seconds: int,
     return agg.withColumn("end_time", plus_seconds(F.col("from_time"), seconds))
 
 
-def slow_alarm_counts(requests: DataFrame, seconds: int = 300) -> DataFrame:
-    """Slow-call counts per service, alarm key and window, with each service's threshold (mergeable)."""
+def slow_alarm_calls(requests: DataFrame) -> DataFrame:
+    """Requests of the services with a slow alarm, with ``alarm_key``, ``threshold`` and whether they count (``_hit``)."""
     profiles = [p for p in PROFILES.values() if p.alarm and p.alarm.rule in ("slow", "slow_strict")]
     svc, lat = F.col("service"), F.col("latency_ms")
     hit, key, threshold = None, None, None
@@ -84,10 +85,15 @@ def slow_alarm_counts(requests: DataFrame, seconds: int = 300) -> DataFrame:
         hit = F.when(cond, h) if hit is None else hit.when(cond, h)
         key = F.when(cond, k) if key is None else key.when(cond, k)
         threshold = F.when(cond, F.lit(a.threshold)) if threshold is None else threshold.when(cond, F.lit(a.threshold))
-    scoped = requests.where(svc.isin(*[p.name for p in profiles])).withColumn("alarm_key", key)
-    counts = _windowed_counts(scoped.withColumn("_hit", hit), ["service", "alarm_key"], F.col("_hit"),
-                              seconds, "slow_count")
-    return counts.withColumn("threshold", threshold)
+    return requests.where(svc.isin(*[p.name for p in profiles])).withColumns(
+        {"alarm_key": key, "_hit": hit, "threshold": threshold})
+
+
+def slow_alarm_counts(requests: DataFrame, seconds: int = 300) -> DataFrame:
+    """Slow-call counts per service, alarm key and window, with each service's threshold (mergeable)."""
+    counts = _windowed_counts(slow_alarm_calls(requests), ["service", "alarm_key", "threshold"], F.col("_hit"), seconds,
+                              "slow_count")
+    return counts.select("service", "alarm_key", "from_time", "slow_count", "end_time", "threshold")
 
 
 def alarm_slow_requests(requests: DataFrame, seconds: int = 300) -> DataFrame:
@@ -101,8 +107,8 @@ def fire(counts: DataFrame, count_col: str) -> DataFrame:
     return counts.where(F.col(count_col) >= F.col("threshold"))
 
 
-def failed_alarm_counts(requests: DataFrame, seconds: int = 300) -> DataFrame:
-    """Failure counts per service, key and window, with each service's threshold (mergeable)."""
+def failed_alarm_calls(requests: DataFrame) -> DataFrame:
+    """Requests of the services with a failure alarm, with its ``threshold``; ``caller`` is null where the alarm has none."""
     profiles = [p for p in PROFILES.values() if p.alarm and p.alarm.rule == "failed"]
     svc = F.col("service")
     caller, threshold = None, None
@@ -112,9 +118,27 @@ def failed_alarm_counts(requests: DataFrame, seconds: int = 300) -> DataFrame:
         caller = F.when(cond, c) if caller is None else caller.when(cond, c)
         t = F.lit(p.alarm.threshold)
         threshold = F.when(cond, t) if threshold is None else threshold.when(cond, t)
-    scoped = requests.where(svc.isin(*[p.name for p in profiles])).withColumn("caller", caller)
-    counts = _windowed_counts(scoped, ["service", "caller", "worker"], F.col("failed"), seconds, "failed_count")
-    return counts.withColumn("threshold", threshold)
+    return requests.where(svc.isin(*[p.name for p in profiles])).withColumns({"caller": caller, "threshold": threshold})
+
+
+def failed_alarm_counts(requests: DataFrame, seconds: int = 300) -> DataFrame:
+    """Failure counts per service, key and window, with each service's threshold (mergeable)."""
+    counts = _windowed_counts(failed_alarm_calls(requests), ["service", "caller", "worker", "threshold"], F.col("failed"),
+                              seconds, "failed_count")
+    return counts.select("service", "caller", "worker", "from_time", "failed_count", "end_time", "threshold")
+
+
+def alarm_calls(requests: DataFrame, seconds: int = 300) -> DataFrame:
+    """The calls behind every slow and failed alarm: the alarm's service, key, caller and window with the call's position."""
+    window = window_start(event_time(), seconds)
+    call = [*MESSAGE_KEY, function_mark(F.col("service"), F.col("log_id")).alias("function_mark")]
+    slow = slow_alarm_calls(requests).where("_hit").select(
+        "service", "alarm_key", F.lit(None).cast("string").alias("caller"), window.alias("from_time"), *call)
+    failed = failed_alarm_calls(requests).where("failed").select(
+        "service", F.col("worker").alias("alarm_key"), "caller", window.alias("from_time"), *call)
+    fired = (alarm_slow_requests(requests, seconds).select("service", "alarm_key", F.lit(None).cast("string").alias("caller"), "from_time")
+             .unionByName(alarm_failed_requests(requests, seconds).select("service", F.col("worker").alias("alarm_key"), "caller", "from_time")))
+    return join_null_safe(slow.unionByName(failed), broadcast_if_small(fired), ["service", "alarm_key", "caller", "from_time"], "left_semi")
 
 
 def alarm_failed_requests(requests: DataFrame, seconds: int = 300) -> DataFrame:
