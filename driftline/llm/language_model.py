@@ -196,7 +196,7 @@ def load_blocks(model: Model) -> Iterator[Block]:
         for s in group:
             rows = sorted(mine.where((F.col("slice") == s) & F.col("word")).toLocalIterator(), key=lambda r: r.segment)
             words[s] = (np.frombuffer(b"".join(r.data for r in rows), np.uint64),
-                        np.frombuffer(b"".join(r.counts for r in rows), np.int64).astype(np.int32))
+                        np.frombuffer(b"".join(r.counts for r in rows), np.int64))
         yield Block(model.slices, words, filters(mine.where("NOT word").toLocalIterator()), contexts)
 
 

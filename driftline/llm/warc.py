@@ -18,6 +18,7 @@ from driftline.llm.common import work_table
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 NEXT = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 RECORD_ID = "urn:page:"
+FILE_BYTES = 256 << 20  # about the most payload bytes in one file
 FILE_RECORDS = 20_000
 FLUSH_BYTES = 8 << 20
 INFLATE_BYTES = 1 << 16
@@ -38,6 +39,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str =
     Of pages with equal payloads of at least ``min_bytes``, the one with the smallest page_id is a response record and
     the others are revisits that refer to it and carry no payload.  Spark's text writer makes the files, on any file
     system and safe against lost tasks: a record's text plus the line separator is the record as the format wants it.
+    Pages are written by size, large ones in files of fewer records, so no file has much more than FILE_BYTES.
 
     A null html is an empty payload; a null url gives no target; repeated rows with the smallest page_id are each a
     response, and so are rows without a page_id unless an equal page has one.
@@ -62,8 +64,14 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str =
         F.concat(F.lit("WARC-Block-Digest: sha1:"), base32_sha1(F.col("block").cast("binary"))),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string")))
-    (rows.withColumn("block", block).select(F.concat(header, F.lit("\r\n\r\n"), "block").alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(path))
+    # Pages of size class k have up to 8**k times the bytes that FILE_RECORDS of them can have in a file.
+    size = F.greatest(F.lit(0), F.ceil(F.log(8.0, F.octet_length("html") * F.lit(FILE_RECORDS / FILE_BYTES)))).cast("int")
+    size = F.when(F.octet_length("html") > 0, size).otherwise(0)
+    records = rows.withColumn("block", block).select(F.concat(header, F.lit("\r\n\r\n"), "block").alias("value"), size.alias("size"))
+    sizes = pages.select(html.alias("html")).select(size.alias("size")).distinct().collect()
+    for k in sorted({0, *(r.size for r in sizes)}):
+        (records.where(F.col("size") == k).select("value").write.option("lineSep", "\r\n\r\n")
+         .option("maxRecordsPerFile", max(1, FILE_RECORDS >> 3 * k)).text(f"{path}/size={k}"))
 
 
 def _sha1(data: bytes) -> str:
@@ -153,7 +161,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     Payloads are response bodies without their HTTP header; their size and digest are measured where the record has
     the payload and taken from its header in revisits.  ``payloads=False`` leaves the bodies out.  Spark splits the
-    work by file, so a file has to fit into a task's memory, unpacked.  An empty file gives no rows.
+    work by file, so a file has to fit into a task's memory, unpacked; ``write_archives`` sees to that.  An empty file gives no rows.
     """
     def scan(batches):
         rows, size = [], 0

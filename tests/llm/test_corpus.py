@@ -304,6 +304,18 @@ def test_archives(spark, scratch):
         assert (r.type, r.first) == {3: ("revisit", 2), 5: ("revisit", 4), None: ("revisit", 2)}.get(r.page, ("response", None))
 
 
+def test_archive_files_have_a_bound(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 1 << 20)
+    pages = spark.range(60).selectExpr("id AS page_id", "'u' AS url", "repeat(id, IF(id % 2 = 0, 60000, 10)) AS html").coalesce(1)
+    warc.write_archives(pages, f"{scratch}/w")
+    files = spark.read.format("binaryFile").load(f"{scratch}/w").select("length").collect()
+    assert max(r.length for r in files) < 1.1 * (1 << 20) and len(files) < 32
+    assert {(r.record_id, r.payload_bytes) for r in warc.read_archives(spark, f"{scratch}/w").collect()} == {
+        (f"urn:page:{i}", len(str(i)) * (60000 if i % 2 == 0 else 10)) for i in range(60)}
+    warc.write_archives(pages.limit(0), f"{scratch}/none")
+    assert warc.read_archives(spark, f"{scratch}/none").count() == 0
+
+
 def test_scores(docs, odd_docs):
     got = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
     tokens = {d: [*t.encode().lower().split(), None] for d, t in texts(docs).items()}
