@@ -17,11 +17,12 @@ from driftline.functions.timefn import utc_literal
 from driftline.jobs import feeds as feed_jobs
 from driftline.jobs import logs as logs_jobs
 from driftline.operators import feeds, geo
+from driftline.operators.resumes import RESUME_TOPIC, tagger_results
 from driftline.session import new_work_dir
 from driftline.sinks import tables as sinks
 from driftline.sources import offsets
-from driftline.sources.tables import read_table, stream_messages, table_path
-from driftline.streaming import alarm_mail, expiring
+from driftline.sources.tables import MESSAGE_KEY, read_table, stream_messages, table_path
+from driftline.streaming import alarm_mail, expiring, tagging
 from driftline.streaming import monitor as mon
 from driftline.streaming.progress import consumed_ranges
 from driftline.streaming.runner import read_progress, run_batches, sub
@@ -165,23 +166,23 @@ def offset_replay_audit(spark: SparkSession, root: str, group_id: str = "monitor
 
 
 def position_address_enrichment(spark: SparkSession, root: str, source: str | None = None,
-                                max_files: int | None = None) -> DataFrame:
+                                max_files: int | None = None, work: str | None = None, merge_every: int = 100) -> DataFrame:
     """Change events to transit documents; updates the position-address table and grows the dictionary.
 
-    Each batch reads the dimension tables afresh, writes a new snapshot of
-    the position-address table and of the dictionary, lines for review,
-    rejects and document messages; the result is the latest document per
-    position over all batches.
+    Each batch reads the dimension tables afresh and writes only what it adds: new dictionary addresses, changed
+    positions, lines for review, rejects and document messages.  The position-address table is merged every
+    ``merge_every`` batches.  The result is the latest document per position over all batches.
     """
-    work = new_work_dir(spark, "position_address_enrichment")
+    work = work or new_work_dir(spark, "position_address_enrichment")
     docs, box, review, bad = sub(work, "documents"), sub(work, "outbox"), sub(work, "line_review"), sub(work, "rejects")
     pa_root, dict_root = sub(work, "position_address"), sub(work, "address_dictionary")
     positions = read_table(spark, root, "position_rows")
 
     def handle(batch, batch_id):
         s = batch.sparkSession
-        book = sinks.latest_snapshot(s, dict_root, batch_id)
-        book = read_table(s, root, "address_book") if book is None else book.drop("is_new")
+        book = read_table(s, root, "address_book").select("id", "name", "region_id")
+        if sinks.has_batches(s, dict_root):
+            book = book.unionByName(sinks.read_batches(s, dict_root).where(F.col("batch_id") < batch_id).drop("batch_id"))
         areas = read_table(s, root, "areas")
         stations, aliases = read_table(s, root, "stations"), read_table(s, root, "line_aliases")
         changes = feeds.parse_change_events(batch).persist()
@@ -191,8 +192,9 @@ def position_address_enrichment(spark: SparkSession, root: str, source: str | No
         gaz = read_table(s, root, "gazetteer").join(changed.select("address").distinct(), "address", "left_semi").persist()
         regions = geo.match_region(gaz, areas)
         unknown = geo.match_addresses(changed, book, areas).where("NOT known")
-        _overwrite(geo.extend_dictionary(book, geo.geocode(unknown, gaz), regions), sub(dict_root, f"snapshot={batch_id}"))
-        book = s.read.parquet(sub(dict_root, f"snapshot={batch_id}")).drop("is_new")
+        grown = geo.extend_dictionary(book, geo.geocode(unknown, gaz), regions).where("is_new").drop("is_new")
+        sinks.write_batch(grown, dict_root, batch_id)
+        book = book.unionByName(s.read.parquet(sub(dict_root, f"batch_id={batch_id}")))
         matched = geo.match_addresses(changed, book, areas)
         lines = geo.resolve_lines(stations, aliases)
         sinks.write_batch(geo.unmatched_lines(lines), review, batch_id)
@@ -205,10 +207,9 @@ def position_address_enrichment(spark: SparkSession, root: str, source: str | No
         sinks.write_outbox(doc.select(*sinks.outbox_rows("document", F.to_json(F.struct("position_id", "_o")),
                                                          F.to_json(F.struct(*[c for c in doc.columns if c != "_o"])))),
                            box, batch_id)
-        previous = sinks.latest_snapshot(s, pa_root, batch_id)
-        updates = geo.position_address_updates(changed, matched, keep_order=True)
-        current = updates if previous is None else geo.upsert(previous, updates, ["position_id"], ["_order"])
-        _overwrite(current, sub(pa_root, f"snapshot={batch_id}"))
+        sinks.write_batch(geo.position_address_updates(changed, matched, keep_order=True), pa_root, batch_id)
+        if batch_id and batch_id % merge_every == 0:
+            sinks.merge_latest(s, pa_root, ["position_id"], ["_order"], batch_id)
         gaz.unpersist()
         changed.unpersist()
         changes.unpersist()
@@ -292,8 +293,18 @@ def consumed_offset_ranges(spark: SparkSession, root: str, sources: list[str] |
     return consumed_ranges(read_progress(spark, sub(work, "progress")))
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def incremental_resume_tagging(spark: SparkSession, root: str, source: str | None = None, max_files: int | None = None,
+                               work: str | None = None, ask=None) -> DataFrame:
+    """Every tagger's answer for each incoming resume, and whether it had to be asked.
+
+    ``ask`` is the service (see :mod:`driftline.streaming.tagging`); by default stored replies answer.
+    """
+    work = work or new_work_dir(spark, "incremental_resume_tagging")
+    ask = ask or tagging.stored_answers(tagger_results(read_table(spark, root, "tagger_replies")))
+    handler = tagging.tagging_handler(work, ask, read_table(spark, root, "resume_activity"), read_table(spark, root, "resume_store"))
+    stream = _feed_stream(spark, root, source, max_files).where(F.col("topic") == RESUME_TOPIC)
+    run_batches(stream, handler, sub(work, "checkpoint"), progress=sub(work, "progress"))
+    return sinks.read_batches(spark, sub(work, "tagged")).select(*MESSAGE_KEY, "resume_id", "tagger", "sent", "results_json")
 
 
 def counter_export(spark: SparkSession, root: str) -> DataFrame:

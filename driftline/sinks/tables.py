@@ -172,7 +172,7 @@ def write_shards(df: DataFrame, target: str, shard_col: str, tasks_per_shard: in
     df.repartition(shard_col, slices).write.mode("overwrite").partitionBy(shard_col).parquet(target)
 
 
-def _latest_compaction(spark: SparkSession, target: str) -> int | None:
+def _latest_compaction(spark: SparkSession, target: str, below: int | None = None) -> int | None:
     root = target.rstrip("/") + "_compacted"
     if not has_batches(spark, root):
         return None
@@ -182,7 +182,8 @@ def _latest_compaction(spark: SparkSession, target: str) -> int | None:
     done = [st.getPath().getName() for st in fs.listStatus(path)
             if st.getPath().getName().startswith("through=")
             and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return max((int(n.split("=", 1)[1]) for n in done), default=None)
+    versions = [int(n.split("=", 1)[1]) for n in done]
+    return max((v for v in versions if below is None or v < below), default=None)
 
 
 def read_merged(spark: SparkSession, target: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -201,7 +202,7 @@ def compact_deltas(spark: SparkSession, target: str, keys: list[str], values: li
     Nothing is deleted: later reads skip the batch folders the compaction covers, and a compaction
     interrupted before it finished (no success marker) is ignored.
     """
-    through = _latest_compaction(spark, target)
+    through = _latest_compaction(spark, target, through_batch)
     deltas = read_batches(spark, target).where(F.col("batch_id") <= through_batch)
     if through is not None:
         base = spark.read.parquet(posixpath.join(target.rstrip("/") + "_compacted", f"through={through}"))
@@ -211,3 +212,26 @@ def compact_deltas(spark: SparkSession, target: str, keys: list[str], values: li
     out = posixpath.join(target.rstrip("/") + "_compacted", f"through={int(through_batch)}")
     deltas.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]).write.mode("overwrite").parquet(out)
     return out
+
+
+def read_latest(spark: SparkSession, target: str, keys: list[str], order: list[str], below: int | None = None) -> DataFrame:
+    """A table of upserts written batch by batch: each key's row with the greatest ``order``.
+
+    Reading starts from the last merged table (see :func:`merge_latest`; one ``below`` that batch, if given) and adds only
+    the batches after it.
+    """
+    merged = target.rstrip("/") + "_merged"
+    version = latest_version(spark, merged, below)
+    rows = read_batches(spark, target)
+    if version is None:
+        rows = rows.drop("batch_id")
+    else:
+        rows = rows.where(F.col("batch_id") > version).drop("batch_id").unionByName(
+            spark.read.parquet(posixpath.join(merged, f"snapshot={version}")))
+    return latest_per_key(rows, keys, order)
+
+
+def merge_latest(spark: SparkSession, target: str, keys: list[str], order: list[str], through_batch: int) -> None:
+    """Fold all upserts up to ``through_batch``, the newest batch, into one table that later reads start from."""
+    read_latest(spark, target, keys, order, through_batch).write.mode("overwrite").parquet(
+        posixpath.join(target.rstrip("/") + "_merged", f"snapshot={int(through_batch)}"))

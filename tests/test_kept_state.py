@@ -133,3 +133,16 @@ def test_addresses_are_searched_once(spark, sf001, scratch):
     assert sinks.read_batches(spark, searched).count() == before == sinks.read_batches(spark, searched).select("address").distinct().count()
     links = {r.address: r.address_id for r in geo.link_position_addresses(spark, sf001).where("NOT is_new").collect()}
     assert all(links.get(r[0], r[1]) == r[1] for r in whole)
+
+
+def test_position_table_keeps_the_latest_change_of_each_position(spark, sf001, scratch):
+    """Written as changes per batch and merged in between, it equals the batch job's table."""
+    source = _split_by_arrival(f"{sf001}/feed_messages.parquet", f"{scratch}/in", 4)
+    streams.position_address_enrichment(spark, sf001, source, 1, f"{scratch}/work", merge_every=2)
+    table = sinks.read_latest(spark, f"{scratch}/work/position_address", ["position_id"], ["_order"]).drop("_order")
+    links = geo.link_position_addresses(spark, sf001)
+    known = {(r.position_id, r.corporation_id, r.address_id) for r in links.where("NOT is_new").collect()}
+    got = {(r.position_id, r.corporation_id, r.address_id) for r in table.collect()}
+    assert known <= got and len(got) == links.count()
+    added = sinks.read_batches(spark, f"{scratch}/work/address_dictionary")
+    assert {r.name for r in added.collect()} == {r.address for r in links.where("is_new").collect()}
