@@ -7,7 +7,9 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from driftline.llm import (chat, decontamination, jobs, language_model, license_scan, line_dedup, mixing, near_dedup,
                            quality, substring_dedup, warc)
@@ -134,6 +136,16 @@ def test_near_duplicates_within_a_template(spark):
     assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table, size=3, percent=85).collect()} == want
 
 
+def test_equal_bytes_of_packed_sketches(spark):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 256, (200, 8), np.uint8)
+    y = np.where(rng.random(x.shape) < 0.5, x, rng.integers(0, 256, x.shape, np.uint8))
+    rows = [(int(a), int(b), int(n)) for a, b, n in
+            zip(x.view(np.int64).ravel(), y.view(np.int64).ravel(), (x == y).sum(axis=1))]
+    table = spark.createDataFrame(rows, "x long, y long, n int")
+    assert table.where(near_dedup.agreeing_bytes(F.col("x"), F.col("y")) != F.col("n")).count() == 0
+
+
 def test_near_duplicates_odd_rows(odd_docs):
     rows = near_dedup.near_duplicates(odd_docs, size=3, percent=85).collect()
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows}
