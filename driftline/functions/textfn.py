@@ -84,11 +84,6 @@ def decode_escapes(text: Column) -> Column:
     return F.when(text.isNotNull(), F.array_join(F.transform(tokens, one), ""))
 
 
-def characters(text: Column) -> Column:
-    """The code points of a text as an array of one-character strings."""
-    return F.regexp_extract_all(text, F.lit(r"([\s\S])"), 1)
-
-
 def han_characters(text: Column) -> Column:
     """Characters in U+4E00..U+9FA5 only."""
     return F.regexp_extract_all(text, F.lit("([一-龥])"), 1)

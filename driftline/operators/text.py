@@ -1,7 +1,7 @@
 """Text matching and cleaning over whole tables.
 
 Both similarity joins are exact and never form all pairs: candidates come
-from an equi-join on rare characters (prefix filtering), and only candidates
+from an equi-join on pieces of text or on rare characters, and only candidates
 are scored.  The character alphabet is bounded, so its frequency table is
 safe to broadcast after its row count is checked.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.grouping import broadcast_if_small
-from driftline.functions.textfn import characters, decode_escapes, fold_full_width, han_characters
+from driftline.functions.textfn import decode_escapes, fold_full_width, han_characters
 
 
 def normalize_text(df: DataFrame, column: str, out: str = "normalized") -> DataFrame:
@@ -20,13 +20,6 @@ def normalize_text(df: DataFrame, column: str, out: str = "normalized") -> DataF
     return df.withColumn(out, fold_full_width(decode_escapes(F.col(column))))
 
 
-def _char_rows(texts: DataFrame, col: str, explode_chars) -> DataFrame:
-    """(text, char, occurrence) rows: repeated characters are told apart by their occurrence number."""
-    chars = texts.select(F.col(col).alias("_text"), F.explode(explode_chars(F.col(col))).alias("_ch"))
-    counts = chars.groupBy("_text", "_ch").agg(F.count(F.lit(1)).alias("_cnt"))
-    return counts.select("_text", "_ch", "_cnt", F.explode(F.sequence(F.lit(1), F.col("_cnt"))).alias("_occ"))
-
-
 def _char_order(*count_tables: DataFrame) -> DataFrame:
     """Global order of characters: rarest (fewest texts) first, ties by the character."""
     freq = None
@@ -36,49 +29,76 @@ def _char_order(*count_tables: DataFrame) -> DataFrame:
     return freq.groupBy("_ch").agg(F.sum("_df").alias("_df"))
 
 
+def edit_candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (_l, _r) that can reach an edit similarity of ``threshold``; ``left`` has _l and ``right`` _r.
+
+    A pair may differ by ``k`` edits, set by its longer text.  The right text is cut into ``k + 1`` pieces, of which
+    at least one stands unchanged in the left text, moved by no more than the edits before and after it allow.  So
+    the two sides meet on whole pieces, by length, number and content of the piece.  Empty texts form no pair.
+    """
+    scale = int(round(threshold * 1000))
+    edits = lambda longer: f"CAST(floor({longer} * {1000 - scale} / 1000) AS INT)"
+    begin, end = "CAST(floor(i * n / (k + 1)) AS INT)", "CAST(floor((i + 1) * n / (k + 1)) AS INT)"
+    longest = f"CAST(floor({{}} * 1000 / {scale}) AS INT)"
+
+    pieces = (right.selectExpr("_r", "length(_r) AS n").where("n > 0")
+              .selectExpr("_r", "n", f"explode(sequence({edits('n')}, {edits(longest.format('n'))})) AS k")
+              .selectExpr("_r", "n", "k", "explode(sequence(0, k)) AS i")
+              .selectExpr("_r", f"xxhash64(n, k, i, substring(_r, {begin} + 1, {end} - {begin})) AS piece"))
+    places = (left.selectExpr("_l", "length(_l) AS m").where("m > 0")
+              .selectExpr("_l", "m", f"explode(sequence(CAST(ceil(m * {scale} / 1000) AS INT), {longest.format('m')})) AS n")
+              .selectExpr("_l", "m", "n", f"{edits('greatest(m, n)')} AS k")
+              .selectExpr("_l", "m", "n", "k", "explode(sequence(0, k)) AS i")
+              .selectExpr("*", f"{begin} AS b", f"{end} - {begin} AS size")
+              .selectExpr("*", "greatest(0, b - i, b + m - n - k + i) AS low", "least(m - size, b + i, b + m - n + k - i) AS high")
+              .where("low <= high").selectExpr("_l", "n", "k", "i", "size", "explode(sequence(low, high)) AS at")
+              .selectExpr("_l", "xxhash64(n, k, i, substring(_l, at + 1, size)) AS piece"))
+    return places.join(pieces, "piece").select("_l", "_r").distinct()
+
+
 def edit_join(left: DataFrame, left_col: str, right: DataFrame, right_col: str, threshold: float = 0.8,
               right_keep: list[str] | None = None) -> DataFrame:
-    """Pairs with ``1 - levenshtein / max(length) >= threshold`` (code points, case-sensitive).
+    """Pairs with ``1 - levenshtein / max(length) >= threshold`` (code points, case-sensitive); null and empty texts have none.
 
-    Exactness: such a pair shares at least ``ceil(threshold * |s|)`` characters
-    of each side (one edit removes at most one shared character), so each
-    string indexes only its ``|s| - ceil(threshold * |s|) + 1`` rarest
-    (character, occurrence) tokens and every qualifying pair shares a token.
+    ``threshold`` is above 0 and counts to three decimals.
     """
     right_keep = right_keep or []
-    lt = left.select(F.col(left_col).alias("_l")).distinct()
     rt = right.select(F.col(right_col).alias("_r"), *right_keep)
-    l_rows = _char_rows(lt, "_l", characters)
-    r_rows = _char_rows(rt.select("_r").distinct(), "_r", characters)
-    order = broadcast_if_small(_char_order(l_rows, r_rows))
-    scale = int(round(threshold * 1000))
-
-    def prefix(rows, name):
-        n = F.sum("_cnt").over(Window.partitionBy("_text").rowsBetween(Window.unboundedPreceding,
-                                                                        Window.unboundedFollowing))
-        rank = F.row_number().over(Window.partitionBy("_text").orderBy("_df", "_ch", "_occ"))
-        keep = F.col("_n") - F.expr(f"CAST(ceil(_n * {scale} / 1000.0) AS INT)") + 1
-        ranked = rows.join(order, "_ch").withColumn("_n", n).withColumn("_rank", rank)
-        return ranked.where(F.col("_rank") <= keep).select(F.col("_text").alias(name), "_ch", "_occ")
-
-    cand = prefix(l_rows, "_l").join(prefix(r_rows, "_r"), ["_ch", "_occ"]).select("_l", "_r").distinct()
-    lmax = F.greatest(F.length("_l"), F.length("_r"))
-    scored = (cand.where(1000 * F.abs(F.length("_l") - F.length("_r")) <= lmax * (1000 - scale))
-              .withColumn("_lev", F.levenshtein("_l", "_r")))
-    sim = 1 - F.col("_lev") / lmax
-    hits = scored.where(1000 * F.col("_lev") <= lmax * (1000 - scale)).withColumn("similarity", sim)
+    pairs = edit_candidates(left.select(F.col(left_col).alias("_l")).distinct(), rt.select("_r").distinct(), threshold)
+    longer = F.greatest(F.length("_l"), F.length("_r"))
+    hits = (pairs.withColumn("_lev", F.levenshtein("_l", "_r"))
+            .where(1000 * F.col("_lev") <= longer * (1000 - int(round(threshold * 1000))))
+            .withColumn("similarity", 1 - F.col("_lev") / longer))
     return hits.join(rt, "_r").select(F.col("_l").alias(left_col), *right_keep, F.col("_r").alias(right_col),
                                       "similarity")
 
 
+def cosine_candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (_l, _r) that can reach a cosine of ``threshold``, from character counts (_text, _ch, _cnt).
+
+    Characters are ordered from rare to common.  From the rarest character that two texts share, the product of the
+    lengths of the rest of both normalised vectors bounds their cosine.  So each text offers only the characters
+    from which on its own rest is long enough, and a meeting counts only if the product is.
+    """
+    order = broadcast_if_small(_char_order(left, right))
+    least = max(threshold - 1e-9, 0.0) ** 2
+    whole = Window.partitionBy("_text")
+    rest = whole.orderBy(F.col("_df").desc(), F.col("_ch").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def offered(counts, text, length):
+        square = F.col("_cnt") * F.col("_cnt")
+        return (counts.join(order, "_ch").withColumn(length, F.sum(square).over(rest) / F.sum(square).over(whole))
+                .where(F.col(length) >= least).select(F.col("_text").alias(text), "_ch", length))
+
+    return (offered(left, "_l", "_x").join(offered(right, "_r", "_y"), "_ch").where(F.col("_x") * F.col("_y") >= least)
+            .select("_l", "_r").distinct())
+
+
 def cosine_join(left: DataFrame, left_col: str, right: DataFrame, right_col: str, threshold: float = 0.95,
                 explode_chars=han_characters, alphabet: DataFrame | None = None) -> DataFrame:
     """Pairs whose character-count vectors have cosine >= ``threshold``.
 
-    Each left text indexes its rarest characters until the rest of its
-    normalised vector has norm below ``threshold``; by Cauchy-Schwarz a pair
-    sharing none of them scores below the threshold, so the candidate join
-    on those characters is exact.  Texts without a counted character form no pair.
+    Exact; texts without a counted character form no pair.
     ``alphabet`` (a one-column table of characters) restricts the counted
     characters further, for instance to those a legacy encoding can store.
     """
@@ -91,16 +111,7 @@ def cosine_join(left: DataFrame, left_col: str, right: DataFrame, right_col: str
     if alphabet is not None:
         allowed = broadcast_if_small(alphabet.select(F.col(alphabet.columns[0]).alias("_ch")).distinct())
         lc, rc = lc.join(allowed, "_ch", "left_semi"), rc.join(allowed, "_ch", "left_semi")
-    order = broadcast_if_small(_char_order(lc, rc))
-    norm = F.sqrt(F.sum(F.col("_cnt") * F.col("_cnt")).over(Window.partitionBy("_text")))
-    ln = lc.join(order, "_ch").withColumn("_norm", norm)
-    tail = F.sum(F.pow(F.col("_cnt") / F.col("_norm"), 2)).over(
-        Window.partitionBy("_text").orderBy(F.col("_df").desc(), F.col("_ch").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    margin = threshold - 1e-9
-    l_prefix = ln.withColumn("_tail", tail).where(F.col("_tail") >= margin * margin).select(
-        F.col("_text").alias("_l"), "_ch")
-    cand = l_prefix.join(rc.select(F.col("_text").alias("_r"), "_ch"), "_ch").select("_l", "_r").distinct()
+    cand = cosine_candidates(lc, rc, threshold)
     lvec = lc.select(F.col("_text").alias("_l"), "_ch", F.col("_cnt").alias("_a"))
     rvec = rc.select(F.col("_text").alias("_r"), "_ch", F.col("_cnt").alias("_b"))
     dots = (cand.join(lvec, "_l").join(rvec, ["_r", "_ch"])

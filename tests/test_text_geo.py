@@ -1,4 +1,6 @@
 import math
+import random
+from collections import Counter
 
 from driftline.operators import geo, text
 from driftline.operators.text import normalize_text
@@ -20,6 +22,44 @@ def test_edit_example(spark):
     assert any(r["a"] == "kitten" and abs(r["similarity"] - 4 / 7) < 1e-12 for r in low)
 
 
+def test_joins_equal_all_pairs_and_compare_few(spark):
+    """Made-up street addresses: numbers and letters changed, added and removed at random."""
+    rng = random.Random(5)
+    streets = ["".join(rng.choice("东南西北中山人民大学路街巷里") for _ in range(rng.randint(1, 14))) for _ in range(60)]
+
+    def changed(text):
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(["", "号", "甲", "😀"]) + text[at + rng.randint(0, 1):]
+        return text
+
+    names = [[*{"上海市" + changed(rng.choice(streets)) for _ in range(150)}, "", "路", None] for _ in range(2)]
+    left, right = (spark.createDataFrame([(n,) for n in x], f"{c} string") for x, c in zip(names, ("_l", "_r")))
+
+    def edits(x, y):
+        row = list(range(len(y) + 1))
+        for i, a in enumerate(x, 1):
+            before, row[0] = row[0], i
+            for j, b in enumerate(y, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (a != b))
+        return row[-1]
+
+    texts = [[t for t in x if t] for x in names]
+    for percent in (60, 80, 90):
+        want = {(x, y) for x in texts[0] for y in texts[1]
+                if 100 * edits(x, y) <= (100 - percent) * max(len(x), len(y))}
+        assert {(r[0], r[1]) for r in text.edit_join(left, "_l", right, "_r", percent / 100).collect()} == want
+    assert text.edit_candidates(left, right, 0.9).count() < len(texts[0]) * len(texts[1]) / 10
+
+    def cosine(x, y):
+        x, y = (Counter(c for c in t if "一" <= c <= "龥") for t in (x, y))
+        norms = math.sqrt(sum(n * n for n in x.values()) * sum(n * n for n in y.values()))
+        return sum(n * y[c] for c, n in x.items()) / norms if norms else 0
+
+    want = {(x, y) for x in texts[0] for y in texts[1] if cosine(x, y) >= 0.93}
+    assert {(r[0], r[1]) for r in text.cosine_join(left, "_l", right, "_r", 0.93).collect()} == want
+
+
 def test_normalize_escapes_and_full_width(spark):
     df = spark.createDataFrame([(1, r"中😀x\ty\nＡ１　！"), (2, None)], "id int, address string")
     got = {r["id"]: r["normalized"] for r in normalize_text(df, "address").collect()}
