@@ -101,6 +101,11 @@ def daily_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return daily.daily_latency_percentiles(_requests(spark, root))
 
 
+def hourly_worker_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Each worker's hours against its own past week, which shows trouble that fixed alarm limits miss."""
+    return daily.hourly_worker_baselines(_requests(spark, root))
+
+
 def incident_episodes(spark: SparkSession, root: str) -> DataFrame:
     """When each worker's trouble began and ended, how many calls it hit, and its commonest error."""
     return alerts.incident_episodes(alerts.incidents(_requests(spark, root)))
@@ -356,6 +361,19 @@ WHERE event_ts IS NOT NULL AND ends_with(host, '.node.example.internal')
 GROUP BY ALL
 """)
 
+HOURLY_WORKER_BASELINES_SQL = over_requests("""
+, h AS (
+    SELECT service, worker, CAST(floor(epoch(event_ts) / 3600) AS BIGINT) AS hour, count(*) AS requests,
+        avg(latency_ms) AS mean_ms, avg(CASE WHEN failed THEN 1.0 ELSE 0.0 END) AS fail_rate
+    FROM tr WHERE event_ts IS NOT NULL GROUP BY ALL
+)
+SELECT a.service, a.worker, to_timestamp(a.hour * 3600) AS hour, a.requests, a.mean_ms, a.fail_rate,
+    count(b.hour) AS baseline_hours, median(b.mean_ms) AS baseline_ms, median(b.fail_rate) AS baseline_fail_rate
+FROM h a LEFT JOIN h b ON b.service = a.service AND b.worker IS NOT DISTINCT FROM a.worker
+    AND b.hour BETWEEN a.hour - 168 AND a.hour - 1
+GROUP BY ALL
+""")
+
 INCIDENT_LOG_SQL = over_requests("""
 SELECT service, topic, "partition", "offset", event_ts,
     service || '_' || coalesce(log_id, topic || '-' || "partition" || '-' || "offset") AS function_mark,

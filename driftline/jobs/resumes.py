@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.operators import resume_history
 from driftline.operators import resumes as rs
 from driftline.session import new_work_dir
 from driftline.sinks import tables as sinks
@@ -124,6 +125,12 @@ def refresh_resume_store(spark: SparkSession, root: str, store: DataFrame | None
                           "resume_updated_at", "tags")
 
 
+def resume_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each resume message added, removed or edited, entry by entry, starting from the stored document."""
+    stored = rs.decode_archive(read_table(spark, root, "resume_store"))
+    return resume_history.change_history(read_messages(spark, table_path(root, "feed_messages")), stored)
+
+
 def resume_archive_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Stored resumes whose compressed document cannot be decoded, with the reason, for review."""
     return rs.undecodable(rs.decode_archive(read_table(spark, root, "resume_store")))

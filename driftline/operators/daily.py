@@ -141,6 +141,22 @@ def daily_service_health(requests: DataFrame, incidents: DataFrame, alarms: Data
                       F.coalesce("alarm_windows", F.lit(0)).alias("alarm_windows"))
 
 
+def hourly_worker_baselines(requests: DataFrame, past_hours: int = 168) -> DataFrame:
+    """Each worker's hourly latency and failure rate beside the medians of its hours in the ``past_hours`` before.
+
+    Hours without requests do not count.  The window reads hourly rows, not requests, so a busy worker costs no more.
+    """
+    hour = F.floor(F.unix_seconds("event_ts") / 3600)
+    hours = (requests.where(F.col("event_ts").isNotNull()).groupBy("service", "worker", hour.alias("_hour"))
+             .agg(F.count(F.lit(1)).alias("requests"), F.avg("latency_ms").alias("mean_ms"),
+                  (F.count_if("failed") / F.count(F.lit(1))).alias("fail_rate")))
+    past = Window.partitionBy("service", "worker").orderBy("_hour").rangeBetween(-past_hours, -1)
+    return hours.select(
+        "service", "worker", F.timestamp_seconds(F.col("_hour") * 3600).alias("hour"), "requests", "mean_ms", "fail_rate",
+        F.count(F.lit(1)).over(past).alias("baseline_hours"), F.percentile("mean_ms", 0.5).over(past).alias("baseline_ms"),
+        F.percentile("fail_rate", 0.5).over(past).alias("baseline_fail_rate"))
+
+
 def call_timing_stats(requests: DataFrame, block: int = 10_000) -> DataFrame:
     """Latency statistics and call rate per service, worker and block of ``block`` consecutive calls.
 

@@ -215,6 +215,18 @@ def resolve_lines(stations: DataFrame, aliases: DataFrame) -> DataFrame:
                       "metro_id")
 
 
+def line_positions(positions: DataFrame, near: DataFrame, lines: DataFrame) -> DataFrame:
+    """The positions (position_id, address) along each metro line, with the line's nearest station and how many are near.
+
+    Lines are matched once per address, then handed to all positions there.
+    """
+    known = lines.where(F.col("metro_id").isNotNull()).select("station_id", "metro_id").distinct()
+    nearest = F.min(F.struct("distance", "station_id")).alias("_near")
+    reach = (near.join(broadcast_if_small(known), "station_id").groupBy("address", "metro_id")
+             .agg(nearest, F.count_distinct("station_id").alias("stations")))
+    return positions.join(reach, "address").select("metro_id", "position_id", "_near.station_id", "_near.distance", "stations")
+
+
 def unmatched_lines(lines: DataFrame) -> DataFrame:
     """Line names with no id, for review: name, station and city."""
     return lines.where(F.col("metro_id").isNull()).select(F.col("line_name").alias("name"),
