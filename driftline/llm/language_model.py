@@ -19,7 +19,6 @@ BITS, PROBES = 10, 4  # per level of an n-gram
 SEGMENT_TOKENS = 1 << 20
 FLUSH_TOKENS = 1 << 22
 BLOCK_BYTES = 512 << 20
-CONTEXTS = -1  # the slice with the counts of single words as contexts
 
 
 def held_out(doc_id: int | None, folds: int, fold: int) -> bool:
@@ -68,7 +67,7 @@ class Filter:
         self.data = np.frombuffer(b"".join(segments), np.uint8)
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Estimated counts: levels are probed upwards until one is missing."""
+        """The least count of each gram's level, 0 if it has none: levels are probed upwards until one is missing."""
         out, at, level = np.zeros(len(grams)), np.arange(len(grams)), 1
         while len(at) and len(self.sizes):
             segment = part_of(grams[at], len(self.sizes))
@@ -76,18 +75,17 @@ class Filter:
             for hit in level_hits(grams[at], level, self.sizes[segment]):
                 there &= (self.data[start + (hit >> 3)] >> (hit & 7).astype(np.uint8) & 1).astype(bool)
             at = at[there]
-            out[at] = STEP ** (level - 0.5) if level > 1 else 1.0
+            out[at] = np.ceil(STEP ** (level - 1))
             level += 1
         return out
 
 
 class Block(NamedTuple):
-    """What scores the words of some slices: their exact counts and pairs, and all words as contexts."""
+    """What scores the words of some slices: their exact counts, and the pairs that end in them."""
 
     slices: int
     words: dict[int, tuple[np.ndarray, np.ndarray]]
     pairs: dict[int, Filter]
-    contexts: dict[int, Filter]
 
 
 class Model(NamedTuple):
@@ -106,8 +104,12 @@ def count_grams(texts: DataFrame, slices: int, segments: int, folds: int, fold:
             words, n = np.unique(tokens, return_counts=True)
             home = (words % np.uint64(slices)).astype(np.int32)
             yield home, np.ones(len(words), bool), words, n
-            for s in range(slices):
-                grams, n = np.unique(np.concatenate([p[t % np.uint64(slices) == s] for t, p in waiting]), return_counts=True)
+            home = (tokens % np.uint64(slices)).astype(np.uint16 if slices <= 1 << 16 else np.int64)
+            order, pairs = np.argsort(home, kind="stable"), np.concatenate([p for _, p in waiting])
+            cuts = np.flatnonzero(np.diff(home[order])) + 1
+            for at in np.split(order, cuts):
+                s = int(home[at[0]])
+                grams, n = np.unique(pairs[at], return_counts=True)
                 yield np.full(len(grams), s, np.int32), np.zeros(len(grams), bool), grams, n
 
         def rows():
@@ -155,14 +157,12 @@ def train(texts: DataFrame, folds: int, fold: int) -> Model:
         part, segment, word, gram, n = part[order], segment[order], word[order], gram[order].view(np.uint64), n[order]
         cuts = np.flatnonzero((np.diff(part) != 0) | (np.diff(segment) != 0) | np.diff(word)) + 1
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(gram)]):
-            made = [(int(part[a]), word[a], gram[a:b].tobytes() if word[a] else build_filter(gram[a:b], n[a:b]).tobytes(),
-                     n[a:b].tobytes() if word[a] else None)]
-            if word[a]:
-                made.append((CONTEXTS - int(part[a]), False, build_filter(gram[a:b], n[a:b]).tobytes(), None))
-            for s, exact, data, counts in made:
-                yield pa.RecordBatch.from_pylist([{
-                    "slice": s, "segment": int(segment[a]), "word": bool(exact), "data": data, "counts": counts,
-                    "n_words": b - a if exact else 0, "n_tokens": int(n[a:b].sum()) if exact else 0}], schema)
+            exact = bool(word[a])
+            yield pa.RecordBatch.from_pylist([{
+                "slice": int(part[a]), "segment": int(segment[a]), "word": exact,
+                "data": gram[a:b].tobytes() if exact else build_filter(gram[a:b], n[a:b]).tobytes(),
+                "counts": n[a:b].tobytes() if exact else None,
+                "n_words": b - a if exact else 0, "n_tokens": int(n[a:b].sum()) if exact else 0}], schema)
 
     schema = pa.schema([("slice", pa.int32()), ("segment", pa.int32()), ("word", pa.bool_()), ("data", pa.binary()),
                         ("counts", pa.binary()), ("n_words", pa.int64()), ("n_tokens", pa.int64())])
@@ -173,16 +173,9 @@ def train(texts: DataFrame, folds: int, fold: int) -> Model:
 
 def load_blocks(model: Model) -> Iterator[Block]:
     """The model in blocks of at most BLOCK_BYTES (or one slice), so that what is broadcast has a bound."""
-    def filters(rows) -> dict[int, Filter]:
-        found: dict[int, dict[int, bytes]] = {}
-        for r in rows:
-            found.setdefault(r.slice, {})[r.segment] = r.data
-        return {s: Filter([bytes(x.get(i, bytes(8))) for i in range(model.segments)]) for s, x in found.items()}
-
     table = model.table
-    sizes = {r.slice: r.size for r in table.where("slice >= 0").groupBy("slice").agg(
+    sizes = {r.slice: r.size for r in table.groupBy("slice").agg(
         F.sum(F.octet_length("data") + F.coalesce(F.octet_length("counts"), F.lit(0))).alias("size")).collect()}
-    contexts = {CONTEXTS - s: f for s, f in filters(table.where("slice < 0").toLocalIterator()).items()}
     groups, room = [[]], BLOCK_BYTES
     for s in range(model.slices):
         if groups[-1] and sizes.get(s, 0) > room:
@@ -191,13 +184,16 @@ def load_blocks(model: Model) -> Iterator[Block]:
         groups[-1].append(s)
         room -= sizes.get(s, 0)
     for group in groups:
-        mine = table.where(F.col("slice").isin(group))
-        words: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for s in group:
-            rows = sorted(mine.where((F.col("slice") == s) & F.col("word")).toLocalIterator(), key=lambda r: r.segment)
-            words[s] = (np.frombuffer(b"".join(r.data for r in rows), np.uint64),
-                        np.frombuffer(b"".join(r.counts for r in rows), np.int64))
-        yield Block(model.slices, words, filters(mine.where("NOT word").toLocalIterator()), contexts)
+        words: dict[int, dict[int, tuple[bytes, bytes]]] = {s: {} for s in group}
+        pairs: dict[int, dict[int, bytes]] = {s: {} for s in group}
+        for r in table.where(F.col("slice").between(group[0], group[-1])).toLocalIterator():
+            if r.word:
+                words[r.slice][r.segment] = r.data, r.counts
+            else:
+                pairs[r.slice][r.segment] = r.data
+        joined = lambda found, i, kind: np.frombuffer(b"".join(found[k][i] for k in sorted(found)), kind)
+        yield Block(model.slices, {s: (joined(w, 0, np.uint64), joined(w, 1, np.int64)) for s, w in words.items()},
+                    {s: Filter([bytes(p.get(i, bytes(8))) for i in range(model.segments)]) for s, p in pairs.items()})
 
 
 def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, prior: float = 2000.0) -> DataFrame:
@@ -206,8 +202,9 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, prior: float = 2
     Both learn from the documents whose crc32(doc_id) modulo ``folds`` is not ``fold``; ``held_out`` marks the others.
     Tokens are the words, A-Z lower-cased, and the end of the text.  ``base_score`` uses exact word counts with
     add-one smoothing.  ``score`` mixes that probability, weighted as ``prior`` observations, with the pair counts
-    that repeated probes of the log-frequency filter return.  The filter goes to the workers in blocks of bounded
-    size; every block adds the scores of its own words in one more pass over the texts.
+    that repeated probes of the log-frequency filter return.  A text's contexts are its own tokens, so each token brings
+    the numerator of its own probability and the denominator of the next one's.  So the model goes to the workers in
+    blocks of bounded size; every block adds the scores of its own words in one more pass over the texts.
 
     Null and blank texts have the end as their only token; rows without a doc_id are learned from; repeated rows count
     each time; an empty table gives an empty one.
@@ -227,16 +224,12 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, prior: float = 2
                 tokens, first = token_stream(hasher, raw)
                 known, place = np.unique(tokens, return_inverse=True)
                 home = (known % np.uint64(block.slices)).astype(np.int64)
-                seen, context = np.zeros(len(known)), np.zeros(len(known))
+                seen = np.zeros(len(known))
                 for s, (words, counts) in block.words.items():
                     own = np.flatnonzero(home == s)
                     if len(words):
                         at = np.minimum(np.searchsorted(words, known[own]), len(words) - 1)
                         seen[own] = np.where(words[at] == known[own], counts[at], 0)
-                for s, f in block.contexts.items():
-                    own = np.flatnonzero(home == s)
-                    context[own] = f.counts(known[own])
-                before = np.concatenate([[np.searchsorted(known, END)], place[:-1]])
                 grams, both = with_context(tokens), np.zeros(len(tokens))
                 homes = home[place]
                 for s, f in block.pairs.items():
@@ -244,7 +237,8 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, prior: float = 2
                     both[own] = f.counts(grams[own])
                 mine = np.isin(homes, list(block.words))
                 single = (seen[place] + 1) / (total + distinct + 1)
-                smooth = np.minimum(1, (both + prior * single) / (context[before] + prior))
+                both = np.minimum(both, seen[place])  # a pair is no more frequent than its word
+                smooth = (both + prior * single) / (seen[place] + prior)
                 add = lambda x: pa.array(np.add.reduceat(np.where(mine, x, 0), first))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("version"), add(np.ones(len(tokens), np.int64)),

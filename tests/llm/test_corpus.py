@@ -328,7 +328,7 @@ def test_archive_files_have_a_bound(spark, scratch, monkeypatch):
     assert warc.read_archives(spark, f"{scratch}/none").count() == 0
 
 
-def test_scores(docs, odd_docs):
+def test_scores(docs, odd_docs, monkeypatch):
     got = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
     tokens = {d: [*t.encode().lower().split(), None] for d, t in texts(docs).items()}
     out = {d: zlib.crc32(str(d).encode()) % 7 == 2 for d in tokens}
@@ -340,6 +340,17 @@ def test_scores(docs, odd_docs):
         assert (got[d].held_out, got[d].n_tokens, got[d].n_known, got[d].train_tokens) == (
             out[d], len(own), sum(count[w] > 0 for w in own), total)
     assert sum(got[d].score for d in got if out[d]) > sum(got[d].base_score for d in got if out[d])
+    pairs = Counter(p for d, own in tokens.items() if not out[d] for p in zip([None, *own], own))
+    for d, own in tokens.items():
+        score = sum(math.log10((pairs[u, w] + 2000 * (count[w] + 1) / (total + distinct + 1)) / (count[u] + 2000))
+                    for u, w in zip([None, *own], own))
+        # The filter rounds counts down, by less than one level, and takes a few unseen pairs for seen ones.
+        assert -math.log10(language_model.STEP) * len(own) <= got[d].score - score < 0.05 * len(own) + 1
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1 << 18)  # many slices, sent in several blocks
+    for r in language_model.score_texts(docs).collect():
+        assert r.n_tokens == got[r.doc_id].n_tokens and r.n_known == got[r.doc_id].n_known
+        assert math.isclose(r.base_score, got[r.doc_id].base_score, rel_tol=1e-9)
+        assert abs(r.score - got[r.doc_id].score) < 0.05 * r.n_tokens + 1
     rows = language_model.score_texts(odd_docs).collect()
     assert len(rows) == len(ODD) and {r.n_tokens for r in rows if r.doc_id in (1, 2, 3)} == {1}
 
