@@ -17,7 +17,6 @@ from driftline.llm.components import components
 HALF = 2  # min-hashes in one collection; a table key joins two collections
 DRAWS = 8  # different members that the buckets of one large group draw
 SLOTS = 1 << 20  # counters that tell common shingles from rare ones
-COUNTED = 100_000  # documents, about, whose shingles are counted
 MISSED = 1e-4  # accepted chance that a pair at the threshold shares no table key
 
 
@@ -292,8 +291,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                   .where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")))
     found = join_components(joined, confirm(open_pairs, sets, percent))
     apart = open_classes(members, found)
-    counts = shingle_counts(texts_of(docs, apart.sample(min(1.0, COUNTED / max(apart.count(), 1)), 5)), size)
-    rare = rare_shingles(texts_of(docs, apart), size, percent, counts)
+    texts = texts_of(docs, apart)
+    rare = rare_shingles(texts, size, percent, shingle_counts(texts, size))
     late = work_table(rare_candidates(rare, classes, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     found = join_components(found, confirm(late, shingle_table(docs, late, size), percent))
 

@@ -136,6 +136,15 @@ def test_near_duplicates_within_a_template(spark):
     assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table, size=3, percent=85).collect()} == want
 
 
+def test_near_duplicates_count_the_shingles_of_all_texts(docs, monkeypatch):
+    """Which shingles are rare is told by all texts still to compare, not by some of them."""
+    def refuse(*_, **__):
+        raise AssertionError("only some of the rows were read")
+
+    monkeypatch.setattr(type(docs), "sample", refuse)
+    assert near_dedup.near_duplicates(docs, 3, 85).count() == docs.count()
+
+
 def test_equal_bytes_of_packed_sketches(spark):
     rng = np.random.default_rng(3)
     x = rng.integers(0, 256, (200, 8), np.uint8)
