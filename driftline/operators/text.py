@@ -73,25 +73,33 @@ def edit_join(left: DataFrame, left_col: str, right: DataFrame, right_col: str,
                                       "similarity")
 
 
-def cosine_candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs (_l, _r) that can reach a cosine of ``threshold``, from character counts (_text, _ch, _cnt).
+def cosine_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (_l, _r, cosine) with a cosine of at least ``threshold``, from character counts (_text, _ch, _cnt).
 
     Characters are ordered from rare to common.  From the rarest character that two texts share, the product of the
     lengths of the rest of both normalised vectors bounds their cosine.  So each text offers only the characters
-    from which on its own rest is long enough, and a meeting counts only if the product is.
+    from which on its own rest is long enough, and a meeting counts only if the product is.  Every offer carries the
+    text's counts, so a pair is scored where it meets and only similar pairs are kept.
     """
     order = broadcast_if_small(_char_order(left, right))
     least = max(threshold - 1e-9, 0.0) ** 2
     whole = Window.partitionBy("_text")
     rest = whole.orderBy(F.col("_df").desc(), F.col("_ch").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def offered(counts, text, length):
+    def offered(counts, text, length, vector, norm):
         square = F.col("_cnt") * F.col("_cnt")
         return (counts.join(order, "_ch").withColumn(length, F.sum(square).over(rest) / F.sum(square).over(whole))
-                .where(F.col(length) >= least).select(F.col("_text").alias(text), "_ch", length))
+                .withColumn(norm, F.sqrt(F.sum(square).over(whole)))
+                .withColumn(vector, F.collect_list(F.struct("_ch", "_cnt")).over(whole))
+                .where(F.col(length) >= least).select(F.col("_text").alias(text), "_ch", length, vector, norm))
 
-    return (offered(left, "_l", "_x").join(offered(right, "_r", "_y"), "_ch").where(F.col("_x") * F.col("_y") >= least)
-            .select("_l", "_r").distinct())
+    x = offered(left, "_l", "_x", "_a", "_nl")
+    y = offered(right, "_r", "_y", "_b", "_nr").withColumn("_b", F.map_from_entries("_b"))
+    dot = F.aggregate("_a", F.lit(0).cast("bigint"), lambda total, e: total + e["_cnt"] * F.coalesce(
+        F.try_element_at(F.col("_b"), e["_ch"]), F.lit(0).cast("bigint")))
+    return (x.join(y, "_ch").where(F.col("_x") * F.col("_y") >= least)
+            .select("_l", "_r", (dot / (F.col("_nl") * F.col("_nr"))).alias("cosine"))
+            .where(F.col("cosine") >= threshold).distinct())
 
 
 def cosine_join(left: DataFrame, left_col: str, right: DataFrame, right_col: str, threshold: float = 0.95,
@@ -111,14 +119,4 @@ def cosine_join(left: DataFrame, left_col: str, right: DataFrame, right_col: str
     if alphabet is not None:
         allowed = broadcast_if_small(alphabet.select(F.col(alphabet.columns[0]).alias("_ch")).distinct())
         lc, rc = lc.join(allowed, "_ch", "left_semi"), rc.join(allowed, "_ch", "left_semi")
-    cand = cosine_candidates(lc, rc, threshold)
-    lvec = lc.select(F.col("_text").alias("_l"), "_ch", F.col("_cnt").alias("_a"))
-    rvec = rc.select(F.col("_text").alias("_r"), "_ch", F.col("_cnt").alias("_b"))
-    dots = (cand.join(lvec, "_l").join(rvec, ["_r", "_ch"])
-            .groupBy("_l", "_r").agg(F.sum(F.col("_a") * F.col("_b")).alias("_dot")))
-    lnorm = lc.groupBy(F.col("_text").alias("_l")).agg(F.sqrt(F.sum(F.col("_cnt") * F.col("_cnt"))).alias("_nl"))
-    rnorm = rc.groupBy(F.col("_text").alias("_r")).agg(F.sqrt(F.sum(F.col("_cnt") * F.col("_cnt"))).alias("_nr"))
-    scored = dots.join(lnorm, "_l").join(rnorm, "_r").withColumn(
-        "cosine", F.col("_dot") / (F.col("_nl") * F.col("_nr")))
-    return scored.where(F.col("cosine") >= threshold).select(
-        F.col("_l").alias(left_col), F.col("_r").alias(right_col), "cosine")
+    return cosine_pairs(lc, rc, threshold).select(F.col("_l").alias(left_col), F.col("_r").alias(right_col), "cosine")

@@ -101,3 +101,10 @@ def test_metro_lines_skip_empty_pieces(spark):
     al = spark.createDataFrame([("L1", 7, 5), ("L1", 7, 3)], "name string, city_id int, metro_id int")
     got = [(r["line_pos"], r["line_name"], r["metro_id"]) for r in geo.resolve_lines(st, al).orderBy("line_pos").collect()]
     assert got == [(0, "L1", 3), (1, "L2", None)]
+
+
+def test_cosine_pairs_are_scored_where_they_meet(spark):
+    """Texts that only share a character add no rows to a later join or grouping."""
+    texts = spark.createDataFrame([("中中文",), ("中文",), ("中国",)], "a string")
+    plan = text.cosine_join(texts, "a", texts.withColumnRenamed("a", "b"), "b", 0.9)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 3  # the order of the characters on each side, and the meeting
