@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 from driftline.functions.textfn import kv_map
 from driftline.operators import alerts, daily, metrics
 from driftline.operators import requests as rq
-from tests.helpers import messages
+from driftline.sources.tables import distinct_messages, read_messages
+from tests.helpers import as_set, messages
 
 
 def test_key_value_rules(spark):
@@ -111,3 +112,13 @@ def test_per_event_alerts_and_detail(spark):
     assert [r["offset"] for r in alerts.alert_each_failure(req).collect()] == [1000]
     detail = {r["offset"]: r["detail"] for r in alerts.alert_failure_with_detail(req).collect()}
     assert detail == {1004: '{"why":"x"}&z={"k":1}', 1005: None}
+
+
+def test_sorted_lines_are_the_requests_and_the_rejects(spark, sf001):
+    once = distinct_messages(read_messages(spark, f"{sf001}/log_messages.parquet"))
+    lines = rq.sorted_lines(once)
+    columns = [c for c in rq.TYPED_COLUMNS if c in lines.columns]
+    assert as_set(lines.where("reject_reason IS NULL").select(*columns)) == as_set(rq.typed_requests(once).select(*columns))
+    rejected = lines.where("reject_reason IS NOT NULL")
+    rejects = rq.reject_split(once)
+    assert as_set(rejected.select(*rejects.columns)) == as_set(rejects)
