@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from driftline.jobs import logs, streams
 from driftline.streaming import monitor as mon
@@ -66,3 +67,12 @@ def test_windowed_stream_flushes_open_windows(spark, sf001, scratch):
     for k in on_time:
         assert k in got and got[k].total_num == batch[k].total_num
         assert abs(got[k].avg_response_time - batch[k].avg_response_time) < 1e-9
+
+
+def test_a_restart_repeats_only_the_batch_that_failed(spark, sf001, scratch):
+    src, work = _split_by_arrival(os.path.join(sf001, "log_messages.parquet"), os.path.join(scratch, "in"), 3), os.path.join(scratch, "work")
+    with pytest.raises(Exception, match="injected failure"):
+        streams.run_service_monitor(spark, src, work, fail_at_batch=0, max_bytes=1)
+    tables = streams.run_service_monitor(spark, src, work, max_bytes=1)
+    assert {r.batch_id for r in spark.read.parquet(tables.window_sums).select("batch_id").distinct().collect()} == {0, 1, 2}
+    assert as_set(mon.traffic(spark, tables)) == as_set(logs.window_traffic(spark, sf001))
