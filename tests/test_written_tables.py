@@ -90,3 +90,9 @@ def test_monitor_mails_its_alarms(spark, sf001, scratch):
     tables = streams.run_service_monitor(spark, os.path.join(sf001, "log_messages.parquet"), scratch)
     alarms = [mon.slow_alarms(spark, tables), mon.failed_alarms(spark, tables), mon.bad_alarms(spark, tables)]
     assert sinks.read_outbox(spark, tables.outbox).count() == sum(a.count() for a in alarms) > 0
+
+
+def test_stored_requests_leave_out_lines_and_fields_that_no_report_reads(spark, sf001):
+    stored = logs._stored_requests(spark, sf001)
+    assert "value" not in stored.columns and stored.count() == logs.typed_requests(spark, sf001).count()
+    assert stored.where("fields IS NOT NULL AND NOT slow AND NOT failed AND status <> '0'").isEmpty()
