@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from driftline.llm.common import WordHasher, as_bytes, chunks
+from driftline.llm.common import WordHasher, as_bytes, chunks, each
 from driftline.llm.decontamination import SEPARATORS
 
 # Names that notices use for each license.  Where a version is part of the name, each version has its own entry.
@@ -169,6 +169,25 @@ def best_places(found: list[tuple[str, int, int, int, int]]) -> list[tuple[str,
     return [(name, n / size, first, last) for name, n, size, first, last in out]
 
 
+def rarest(words: np.ndarray, repeats: np.ndarray, needed: np.ndarray, counts: np.ndarray, missing: int) -> np.ndarray:
+    """Few ``words`` of a notice, by their ``counts`` in the texts, of which each place that holds the notice has one.
+
+    That is any ``needed`` word, or else more words (with their ``repeats`` in the notice) than the ``missing`` ones.
+    """
+    if len(needed):
+        return needed[[np.argmin(counts[needed])]]
+    order = np.argsort(counts[words], kind="stable")
+    return words[order[:np.searchsorted(np.cumsum(repeats[order]), missing, "right") + 1]]
+
+
+def within(places: np.ndarray, near: np.ndarray, width: int) -> np.ndarray:
+    """Indices of the sorted ``places`` less than ``width`` from one of ``near`` (sorted), each once."""
+    first, last = np.searchsorted(places, near - width, "right"), np.searchsorted(places, near + width)
+    first[1:] = np.maximum(first[1:], last[:-1])
+    rows, nth = each(last - first)
+    return first[rows] + nth
+
+
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, coverage: float = 0.8) -> DataFrame:
     """One row per place of a document that holds at least ``coverage`` of a notice or of a passage of a license text.
 
@@ -188,8 +207,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, covera
         templates = [(name, words, {i for i, w in enumerate(words) if exact and w not in common})
                      for name, text, exact in wanted if (words := split(text))]
         known = np.unique(np.array([w for _, words, _ in templates for w in words], np.uint64))
-        numbers = [np.unique(np.searchsorted(known, np.array(words, np.uint64)), return_counts=True)
-                   for _, words, _ in templates]
+        number = lambda words: np.unique(np.searchsorted(known, np.array(words, np.uint64)), return_counts=True)
+        numbers = [(*number(words), number([words[i] for i in must])[0]) for _, words, must in templates]
         marked = np.zeros(1 << 20, bool)
         marked[known >> np.uint64(44)] = True
         for batch, raw in chunks(batches):
@@ -200,24 +219,28 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, covera
             values = np.searchsorted(known, words[places])
             by_word = places[np.argsort(values, kind="stable")]
             bounds = np.cumsum([0, *np.bincount(values, minlength=len(known))])
-            present = np.diff(bounds) > 0
-            for (name, template, must), (own_numbers, own_counts) in zip(templates, numbers):
-                if not all(present[np.searchsorted(known, np.uint64(template[i]))] for i in must):
+            counts = np.diff(bounds)
+            for (name, template, must), (own_numbers, own_counts, needed) in zip(templates, numbers):
+                need, width = int(np.ceil(coverage * len(template))), len(template) * 5 // 4 + 1
+                rare = rarest(own_numbers, own_counts, needed, counts, len(template) - need)
+                near = np.sort(np.concatenate([by_word[bounds[w]:bounds[w + 1]] for w in rare.tolist()]))
+                if not len(near) or not counts[needed].all():
                     continue
                 member = np.zeros(len(known), bool)
                 member[own_numbers] = True
-                own = places[member[values]]
-                need, width = int(np.ceil(coverage * len(template))), len(template) * 5 // 4 + 1
+                around = within(places, near, width)
+                own = places[around[member[values[around]]]]
                 if len(own) < need:
                     continue
                 starts = own[:len(own) - need + 1][own[need - 1:] - own[:len(own) - need + 1] < width]
+                starts = starts[np.searchsorted(near, starts + width) > np.searchsorted(near, starts)]
                 if len(starts):  # how many words of the template each stretch holds, in any order
                     held = np.zeros(len(starts), np.int64)
-                    needed = {int(np.searchsorted(known, np.uint64(template[i]))) for i in must}
+                    required = set(needed.tolist())
                     for word, n in zip(own_numbers.tolist(), own_counts.tolist()):
                         at = by_word[bounds[word]:bounds[word + 1]]
                         here = np.searchsorted(at, starts + width) - np.searchsorted(at, starts)
-                        held += np.where(here > 0, np.minimum(here, n), -len(template) if word in needed else 0)
+                        held += np.where(here > 0, np.minimum(here, n), -len(template) if word in required else 0)
                     starts = starts[held >= need]
                 whole = -1  # end of the last place that holds all of the template without a gap
                 for start in starts.tolist():

@@ -104,3 +104,12 @@ def test_salvage_reads_all_records_of_a_gzip_member():
     assert ids(gzip.compress(records[0] + b"junk" + records[1]) + gzip.compress(records[2])) == ["0", "no version line", "1", "2"]
     assert ids(whole[:len(whole) // 2]) == ["0", "1", "gzip member without end"]
     assert ids(whole[:-8] + bytes(8)) == ["0", "1", "2", "3", "4", "damaged gzip member"]
+
+
+def test_license_notices_are_sought_near_their_rarest_words():
+    words, repeats, counts = np.array([0, 1, 3]), np.array([2, 1, 1]), np.array([9, 2, 7, 0])
+    found = lambda needed, missing: license_scan.rarest(words, repeats, np.array(needed, int), counts, missing).tolist()
+    assert found([], 0) == [3] and found([], 1) == [3, 1] and found([], 2) == [3, 1, 0] and found([0, 1], 2) == [1]
+    places = np.array(sorted(random.Random(5).sample(range(300), 90)))
+    near = places[[3, 4, 40, 88]]
+    assert license_scan.within(places, near, 9).tolist() == [i for i, p in enumerate(places) if min(abs(near - p)) < 9]
