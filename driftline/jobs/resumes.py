@@ -121,8 +121,7 @@ def refresh_resume_store(spark: SparkSession, root: str, store: DataFrame | None
     version = sinks.latest_version(spark, target)
     fresh = rs.refresh_store(read_messages(spark, table_path(root, "feed_messages")), store)
     written = spark.read.parquet(sinks.write_snapshot(fresh, target, 0 if version is None else version + 1))
-    return written.select("id", rs.inflate_documents(F.col("compress"))["document"].alias("document"), "source",
-                          "resume_updated_at", "tags")
+    return rs.with_documents(written).select("id", "document", "source", "resume_updated_at", "tags")
 
 
 def resume_change_history(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import re
 import zlib
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
@@ -352,6 +353,7 @@ def attach_sources(resumes: DataFrame, sources: DataFrame, limit: int = 1000) ->
 
 
 DECODED = StructType([StructField("document", StringType()), StructField("decode_status", StringType())])
+DECODED_ROWS = 256
 _HEX = re.compile(rb"(?:[0-9a-fA-F]{2})+")
 
 
@@ -377,9 +379,29 @@ def inflate_documents(blobs: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["document", "decode_status"])
 
 
+def decode_batches(batches, column: str):
+    """The ``batches`` with decoded documents in place of ``column``, at most ``DECODED_ROWS`` rows at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, DECODED_ROWS):
+            part = batch.slice(at, DECODED_ROWS)
+            found = [_inflate(blob) for blob in part.column(column).to_pylist()]
+            part = part.drop_columns([column])
+            for i, field in enumerate(DECODED):
+                part = part.append_column(field.name, pa.array([row[i] for row in found], pa.string()))
+            yield part
+
+
+def with_documents(store: DataFrame, column: str = "compress") -> DataFrame:
+    """``store`` with ``document`` and ``decode_status`` in place of ``column``.
+
+    A task's memory does not grow with the number of rows it is given.
+    """
+    kept = [field for field in store.schema if field.name != column]
+    return store.mapInArrow(lambda batches: decode_batches(batches, column), StructType([*kept, *DECODED]))
+
+
 def decode_archive(store: DataFrame, column: str = "compress") -> DataFrame:
-    return store.select("id", inflate_documents(F.col(column)).alias("_d")).select(
-        "id", "_d.document", "_d.decode_status")
+    return with_documents(store.select("id", column), column)
 
 
 @F.pandas_udf(BinaryType())
@@ -428,8 +450,8 @@ def undecodable(decoded: DataFrame) -> DataFrame:
 def export_resumes(store: DataFrame) -> DataFrame:
     """Resumes with their decoded document, a formatted update time ('0' when unknown) and seven tags."""
     tags = F.col("tags")
-    return store.select(
-        F.col("id").alias("resume_id"), inflate_documents(F.col("compress"))["document"].alias("resume_data"),
+    return with_documents(store.select("id", "compress", "resume_updated_at", "work_experience", "tags")).select(
+        F.col("id").alias("resume_id"), F.col("document").alias("resume_data"),
         F.coalesce(utc_text(F.col("resume_updated_at")), F.lit("0")).alias("resume_updated_at"), "work_experience",
         *[F.get_json_object(tags, f"$.{t}").alias(t) for t in EXPORTED_TAGS])
 

@@ -1,6 +1,8 @@
 import json
 import zlib
 
+import pyarrow as pa
+
 from driftline.operators import resumes as rs
 from tests.helpers import messages
 
@@ -54,6 +56,15 @@ def test_decode_archive_forms(spark):
     assert got == {1: ('{"a": 1}', "raw"), 2: ('{"a": 1}', "hex"), 3: ("", "null"), 4: (None, "failed")}
 
 
+def test_documents_are_decoded_a_few_at_a_time():
+    blobs = [zlib.compress(f'{{"a": {i}}}'.encode()) for i in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(1000)), "compress": blobs})
+    parts = list(rs.decode_batches([batch], "compress"))
+    assert max(p.num_rows for p in parts) == rs.DECODED_ROWS < 1000
+    assert pa.Table.from_batches(parts).to_pylist() == [
+        {"id": i, "document": f'{{"a": {i}}}', "decode_status": "raw"} for i in range(1000)]
+
+
 def test_tagger_results_latest_and_ok(spark):
     rows = [(1, "cv_workyear", '{"err_no":0,"results":126}', "2025-03-01 00:00:00"),
             (1, "cv_workyear", '{"err_no":0,"results":7}', "2025-03-02 00:00:00"),
