@@ -1,6 +1,8 @@
 """Physical-plan checks: pushed-down scans, one parse and no Python or Cartesian steps where none belong."""
 
 from driftline.jobs import geo, logs, text
+from driftline.operators import requests
+from driftline.sources.tables import read_messages, table_path
 
 
 def _plan(df):
@@ -16,6 +18,13 @@ def test_flagship_plan_is_jvm_only_with_pruned_scan(spark, sf001):
     assert plan.count("map_from_entries") == 1
 
 
+def test_request_typing_is_small_enough_to_be_compiled(spark, sf001):
+    # The JVM interprets methods of more than 8,000 bytes for ever.
+    lines = requests.parsed_lines(read_messages(spark, table_path(sf001, "log_messages"))).localCheckpoint()
+    spans = requests.type_fields(lines)._jdf.queryExecution().debug().codegenToSeq()
+    assert spans.size() and all(spans.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(spans.size()))
+
+
 def test_similarity_and_radius_joins_have_no_cartesian_product(spark, sf001):
     for df in (text.edit_similarity_join(spark, sf001), text.char_cosine_join(spark, sf001),
                geo.nearby_stations(spark, sf001), geo.match_region(spark, sf001)):
