@@ -93,7 +93,7 @@ class CallPool:
                 elif end is not None and time.monotonic() >= end:
                     del self.busy[calls]
                     self._end(calls, process)
-                    yield at, attempt, "timeout", f"no reply within {self.time_limit:g} s"
+                    yield at, attempt, "timeout", f"TimeoutError: no reply within {self.time_limit:g} s"
 
     def close(self) -> None:
         for calls, process in [*self.idle, *((c, p) for c, (p, *_) in self.busy.items())]:
