@@ -6,6 +6,7 @@ provider does not read pass through unchanged.  A call that fails becomes an ``o
 
 from __future__ import annotations
 
+import gc
 import multiprocessing
 import os
 import threading
@@ -28,6 +29,7 @@ def _serve(calls: Connection, make_provider, parent: int) -> None:
             time.sleep(2)
         os._exit(1)
 
+    gc.freeze()  # a collection that visits the parent's objects would copy the memory they share
     threading.Thread(target=leave_with_parent, daemon=True).start()
     call = make_provider()
     calls.send(("ready", None))
@@ -66,8 +68,11 @@ class CallPool:
         process.join()
         calls.close()
 
-    def attempts(self, todo: deque, values: list):
-        """(index, attempt, kind, reply) of each call as it ends; calls put into ``todo`` meanwhile are made too."""
+    def attempts(self, todo: deque, values: pa.Array):
+        """(index, attempt, kind, reply) of each call as it ends; calls put into ``todo`` meanwhile are made too.
+
+        Only the values of running calls are Python objects, so a child started meanwhile takes over little memory.
+        """
         while todo or self.busy:
             while todo and len(self.busy) < self.size:
                 if not self.idle:
@@ -76,7 +81,7 @@ class CallPool:
                 at, attempt = todo.popleft()
                 end = None if self.time_limit is None else time.monotonic() + self.time_limit
                 self.busy[calls] = (process, at, attempt, end)
-                calls.send(values[at])
+                calls.send(values[at].as_py())
             ends = [end for *_, end in self.busy.values() if end is not None]
             ready = wait(list(self.busy), max(0.0, min(ends) - time.monotonic()) if ends else None)
             for calls in list(self.busy):
@@ -124,7 +129,7 @@ def apply_provider(df: DataFrame, make_provider, input_col: str, attempts: int =
         pool = CallPool(make_provider, concurrent, time_limit)
         try:
             for batch in batches:
-                values = batch.column(input_col).to_pylist()
+                values = batch.column(input_col)
                 rows, todo = [None] * len(values), deque((i, 1) for i in range(len(values)))
                 for at, attempt, kind, reply in pool.attempts(todo, values):
                     outcome = judge(reply) if kind == "reply" else kind

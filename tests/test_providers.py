@@ -1,9 +1,12 @@
+import gc
 import os
 import time
+from collections import deque
 
+import pyarrow as pa
 import pytest
 
-from driftline.operators.providers import apply_provider
+from driftline.operators.providers import CallPool, apply_provider
 
 
 @pytest.mark.parametrize("retry_errors,flaky,bad", [(True, ("B", None, 3), 4), (False, (None, "TimeoutError: slow", 1), 1)])
@@ -57,3 +60,15 @@ def test_hanging_and_dying_calls_cost_their_time_and_leave_no_process(spark, scr
     assert got == {i: (str(i), "ok", 1) for i in range(60) if i not in (7, 20, 33)}
     started = os.listdir(scratch)
     assert len(started) >= 5 and not any(os.path.exists(f"/proc/{pid}") for pid in started)
+
+
+def test_children_leave_the_memory_they_share_alone():
+    def provider():
+        return lambda value: f"{value} {gc.get_freeze_count() > 0}"
+
+    pool = CallPool(provider, 2, 10.0)
+    try:
+        replies = sorted(reply for *_, reply in pool.attempts(deque([(0, 1), (1, 1)]), pa.array(["a", "b"])))
+    finally:
+        pool.close()
+    assert replies == ["a True", "b True"]
