@@ -122,3 +122,16 @@ def test_sorted_lines_are_the_requests_and_the_rejects(spark, sf001):
     rejected = lines.where("reject_reason IS NOT NULL")
     rejects = rq.reject_split(once)
     assert as_set(rejected.select(*rejects.columns)) == as_set(rejects)
+
+
+def test_plain_lines_are_typed_without_their_map(spark):
+    bodies = ["t=2025-03-05 10:00:01&f=a&w=b&s=0&r=5", "f=a&f=b&r=5&", "f=a&f=", "f=a&f=b=c", "f=a==", "f=a&&w=b", "ff=a&w=f", "f", "&",
+              "w=b&f=x\n", "f=汉&logid=7", "f=a&f"]
+    lines = rq.parsed_lines(messages(spark, [("tob", b) for b in bodies]))
+    got = {r["value"]: r for r in lines.select("value", "fields", "odd_fields", rq.line_has_fields().alias("any"), *[
+        rq.line_field(k).alias(f"_{k}") for k in rq.TYPED_FIELDS]).collect()}
+    assert {b for b in bodies if got[b]["odd_fields"] is None} == {
+        "t=2025-03-05 10:00:01&f=a&w=b&s=0&r=5", "f=a&f=b&r=5&", "ff=a&w=f", "w=b&f=x\n", "f=汉&logid=7"}
+    for r in got.values():
+        assert {k: r[f"_{k}"] for k in rq.TYPED_FIELDS} == {k: r["fields"].get(k) for k in rq.TYPED_FIELDS}
+        assert r["any"] == bool(r["fields"])
