@@ -63,19 +63,19 @@ def daily_endpoint_outcomes(requests: DataFrame) -> DataFrame:
 
 
 def daily_outcome_rollup(requests: DataFrame) -> DataFrame:
-    """Service, group and endpoint levels in one grouping-sets pass.
+    """Service, group and endpoint levels in one grouping-sets pass over the counts of each endpoint.
 
-    ``grouping_id`` tells a roll-up null from a real null controller or method.
+    The requests are counted once, so that the three levels repeat only those few counts.  ``grouping_id`` tells a roll-up null from a real null controller or method.
     """
     base = dated(requests).select(
-        "service", "day", group_name().alias("group_name"), "worker", "controller", "method",
-        success(F.col("status")).alias("_ok"), failure(F.col("service"), F.col("status")).alias("_bad"))
+        "service", "day", group_name().alias("group_name"), "worker", "controller", "method", "status").groupBy(
+        "service", "day", "group_name", "worker", "controller", "method").agg(*_outcome_aggs())
     sets = [[F.col("service"), F.col("day")],
             [F.col("service"), F.col("day"), F.col("group_name")],
             [F.col("service"), F.col("day"), F.col("worker"), F.col("controller"), F.col("method")]]
     agg = (base.groupingSets(sets, "service", "day", "group_name", "worker", "controller", "method")
            .agg(F.grouping_id().alias("_gid"),
-                F.count_if(F.col("_ok")).alias("success_num"), F.count_if(F.col("_bad")).alias("fail_num")))
+                F.sum("success_num").alias("success_num"), F.sum("fail_num").alias("fail_num")))
     level = (F.when(F.col("_gid") == 15, F.lit("service"))
              .when(F.col("_gid") == 7, F.lit("worker")).otherwise(F.lit("endpoint")))
     worker = F.when(F.col("_gid") == 7, F.col("group_name")).otherwise(F.col("worker"))

@@ -1,7 +1,7 @@
 """Physical-plan checks: pushed-down scans, one parse and no Python or Cartesian steps where none belong."""
 
 from driftline.jobs import geo, logs, text
-from driftline.operators import requests
+from driftline.operators import daily, requests
 from driftline.sources.tables import read_messages, table_path
 
 
@@ -25,6 +25,12 @@ def test_request_typing_is_small_enough_to_be_compiled(spark, sf001):
     assert spans.size() and all(spans.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(spans.size()))
 
 
+def test_daily_levels_repeat_the_counts_and_not_the_requests(spark, sf001):
+    lines = requests.sorted_lines(read_messages(spark, table_path(sf001, "log_messages"))).localCheckpoint()
+    below = _plan(daily.daily_outcome_rollup(lines)).split("Expand", 1)[1]
+    assert "HashAggregate" in below
+
+
 def test_similarity_and_radius_joins_have_no_cartesian_product(spark, sf001):
     for df in (text.edit_similarity_join(spark, sf001), text.char_cosine_join(spark, sf001),
                geo.nearby_stations(spark, sf001), geo.match_region(spark, sf001)):
