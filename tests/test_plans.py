@@ -1,7 +1,7 @@
 """Physical-plan checks: pushed-down scans, one parse and no Python or Cartesian steps where none belong."""
 
 from driftline.jobs import geo, logs, text
-from driftline.operators import daily, requests
+from driftline.operators import alerts, archive, daily, requests
 from driftline.sources.tables import read_messages, table_path
 
 
@@ -31,6 +31,12 @@ def test_daily_levels_repeat_the_counts_and_not_the_requests(spark, sf001):
     assert "HashAggregate" in below
 
 
+def test_fields_of_an_incident_are_parsed_once_for_its_cells(spark, sf001):
+    lines = requests.sorted_lines(read_messages(spark, table_path(sf001, "log_messages"))).localCheckpoint()
+    cells = archive.incident_cells(alerts.incidents(requests.with_fields(lines)))
+    assert _plan(cells).count("map_from_entries") == 1
+
+
 def test_similarity_and_radius_joins_have_no_cartesian_product(spark, sf001):
     for df in (text.edit_similarity_join(spark, sf001), text.char_cosine_join(spark, sf001),
                geo.nearby_stations(spark, sf001), geo.match_region(spark, sf001)):
