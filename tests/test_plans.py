@@ -3,6 +3,7 @@
 from driftline.jobs import geo, logs, text
 from driftline.operators import alerts, archive, daily, requests
 from driftline.sources.tables import read_messages, table_path
+from driftline.streaming import progress
 
 
 def _plan(df):
@@ -37,6 +38,12 @@ def test_fields_of_an_incident_are_parsed_once_for_its_cells(spark, sf001):
     assert _plan(cells).count("map_from_entries") == 1
 
 
+def test_offset_ranges_move_the_messages_once(spark, sf001):
+    # The other exchange moves the few runs that were found.
+    ranges = progress.message_ranges(read_messages(spark, table_path(sf001, "log_messages")))
+    assert _plan(ranges).count("Exchange hashpartitioning") == 2
+
+
 def test_similarity_and_radius_joins_have_no_cartesian_product(spark, sf001):
     for df in (text.edit_similarity_join(spark, sf001), text.char_cosine_join(spark, sf001),
                geo.nearby_stations(spark, sf001), geo.match_region(spark, sf001)):
